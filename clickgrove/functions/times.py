@@ -14,6 +14,7 @@ HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 
 _INSTANT = r"^\d{4}-\d\d-\d\d[ T]\d\d:\d\d:\d\d(?:\.\d+)?(?:Z|[+-]\d\d:\d\d)?\z"
+_UTC_NAMES = ("UTC", "Etc/UTC", "GMT", "Z", "+00:00")
 
 
 def parse_instant(text: Column | str) -> Column:
@@ -23,7 +24,12 @@ def parse_instant(text: Column | str) -> Column:
     """
     trimmed = F.trim(as_column(text))
     has_zone = trimmed.endswith("Z") | F.substring(trimmed, -6, 1).isin("+", "-")
-    zoned = F.when(has_zone, trimmed).otherwise(F.concat(trimmed, F.lit("Z")))
+    # Reading a zone costs more than all the rest, so it is only spelled out where the session's would be wrong.
+    zoned = (
+        F.when(F.current_timezone().isin(*_UTC_NAMES), F.rtrim(trimmed, F.lit("Z")))
+        .when(has_zone, trimmed)
+        .otherwise(F.concat(trimmed, F.lit("Z")))
+    )
     return F.when(trimmed.rlike(_INSTANT), zoned.try_cast("timestamp"))
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from clickgrove.functions.times import parse_instant, utc_month
+from clickgrove.operators.relational import compute_once
 
 TEXT_COLUMNS = ("profile_name", "source", "navigation_level", "webpage_url")
 
@@ -16,7 +17,7 @@ _SKETCH_LOG_SIZE = 14
 def parse_clicks(raw: DataFrame) -> DataFrame:
     """Add ``click_ts``, null for an invalid time, and turn empty text into null as a CSV file would."""
     text = {name: F.nullif(name, F.lit("")) for name in TEXT_COLUMNS}
-    return raw.withColumns({**text, "click_ts": parse_instant("click_utc_ts")})
+    return compute_once(raw, "click_ts", parse_instant("click_utc_ts")).withColumns(text)
 
 
 def clean_clicks(raw: DataFrame, observation: Observation | None = None) -> DataFrame:

@@ -74,7 +74,7 @@ def map_batches(
 def transform_groups(
     rows: DataFrame,
     keys: Sequence[str],
-    function: Callable[[pd.DataFrame], pd.DataFrame],
+    function: Callable[[pa.Table], pa.Table],
     schema: str,
     statistics: Mapping[str, Column] | None = None,
     max_rows: int = MAX_GROUP_ROWS,
@@ -88,13 +88,13 @@ def transform_groups(
     ship_package(rows.sparkSession)
     if statistics is None:
         _require_small_groups(rows, keys, max_rows)
-        return rows.groupBy(*keys).applyInPandas(lambda group: function(group), schema)
+        return rows.groupBy(*keys).applyInArrow(lambda group: function(group), schema)
 
     aggregates = [aggregate.alias(name) for name, aggregate in {**statistics, _SIZE: F.count("*")}.items()]
     summarized = join_summary(rows, rows.groupBy(*keys).agg(*aggregates), keys)
     slice_no = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), F.ceil(F.col(_SIZE) / max_rows))
     slices = summarized.withColumn(_SLICE, slice_no).drop(_SIZE).groupBy(*keys, _SLICE)
-    return slices.applyInPandas(lambda part: function(part.drop(columns=_SLICE)), schema)
+    return slices.applyInArrow(lambda part: function(part.drop_columns(_SLICE)), schema)
 
 
 def reduce_groups(

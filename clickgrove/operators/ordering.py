@@ -35,6 +35,11 @@ def label_ranges(rows: DataFrame, order_by: Sequence[Column | str]) -> DataFrame
     return ranged.withColumn(RANGE, F.spark_partition_id()).drop(_ORIGIN)
 
 
+def one_task_per_range(ranged: DataFrame) -> DataFrame:
+    """Prepare materialized ranges for a window over ``RANGE``. Hashing it would pile some ranges onto one task."""
+    return ranged.repartitionById(max(ranged.rdd.getNumPartitions(), 1), RANGE)
+
+
 def number_rows(rows: DataFrame, order_by: Sequence[Column | str]) -> tuple[DataFrame, int]:
     """Add ``row_no``, from 1 without gaps, and return the rows together with their count."""
     in_order = label_ranges(rows, order_by).sortWithinPartitions(*order_by)
@@ -72,7 +77,8 @@ def accumulate(
         added[f"{name}_total"] = F.coalesce(f"_total_{name}", F.sum(name).over(whole), F.lit(0))
     for name in maxima:
         added[f"{name}_before"] = F.greatest(F.max(name).over(earlier), f"_carried_{name}")
-    joined = join_null_safe(ranged, F.broadcast(_carry_over(ranged, by, sums, maxima)), piece, "left")
+    carried = F.broadcast(_carry_over(ranged, by, sums, maxima))
+    joined = join_null_safe(one_task_per_range(ranged), carried, piece, "left")
     return joined.withColumns(added).select(*rows.columns, *added)
 
 

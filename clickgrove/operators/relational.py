@@ -16,6 +16,15 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, tables)
 
 
+def compute_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a costly column such as a parse.
+
+    Spark pushes a filter on a plain column down by repeating the column's expression. It cannot do that through a
+    generator, so the value is produced by exploding an array of one.
+    """
+    return rows.withColumn(name, F.explode(F.array(value)))
+
+
 def top_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[Column | str], k: int) -> DataFrame:
     """The first ``k`` rows of every key, numbered by ``rank_no``.
 
@@ -42,7 +51,7 @@ def with_storable_names(rows: DataFrame) -> DataFrame:
     return rows.toDF(*distinct_storable_names(rows.columns))
 
 
-def spread(rows: DataFrame, key: str) -> DataFrame:
+def spread(rows: DataFrame) -> DataFrame:
     """Give every core a share of a stored input ahead of costly per-row work. Large inputs stay as they are."""
     n_cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows if rows.rdd.getNumPartitions() >= n_cores else rows.repartition(n_cores, key)
+    return rows if rows.rdd.getNumPartitions() >= n_cores else rows.repartition(n_cores)

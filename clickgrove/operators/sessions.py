@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from clickgrove.functions.times import MINUTE, period_no, seconds_between, utc_date, utc_hour
 from clickgrove.operators.joins import join_null_safe
-from clickgrove.operators.ordering import RANGE, earlier_rows, label_ranges
+from clickgrove.operators.ordering import RANGE, earlier_rows, label_ranges, one_task_per_range
 from clickgrove.sources.scratch import materialize
 
 # The navigation actions that get a count of their own, by feature name.
@@ -101,8 +101,9 @@ def sessionize(clicks: DataFrame, rule: SessionRule = DEFAULT_RULE) -> DataFrame
     ranged = materialize(label_ranges(clicks, ["profile_name", *in_time]))
     piece = Window.partitionBy(RANGE, "profile_name").orderBy(*in_time)
     n_opened = F.count_if(rule.opens_session("prev_ts", "click_ts")).over(piece)
+    carried = F.broadcast(_continued_profiles(ranged, rule))
     return (
-        join_null_safe(ranged, F.broadcast(_continued_profiles(ranged, rule)), [RANGE, "profile_name"], "left")
+        join_null_safe(one_task_per_range(ranged), carried, [RANGE, "profile_name"], "left")
         .withColumn("prev_ts", F.coalesce(F.lag("click_ts").over(piece), "carried_click"))
         .withColumn("gap_minutes", seconds_between("prev_ts", "click_ts") / MINUTE)
         .withColumn("session_idx", n_opened + F.coalesce("carried_idx", F.lit(0)))
@@ -216,9 +217,10 @@ def _had_playback() -> Column:
 
 
 def _clicks_of(clicks: DataFrame, sessions: DataFrame, until: Column, rule: SessionRule) -> DataFrame:
-    """Join sessions to their clicks, up to the cell that holds ``until``."""
+    """Join sessions to their clicks, up to the cell that holds ``until``. Both sides grow with the data."""
     cells = sessions.withColumn("cell", F.explode(F.sequence(rule.cell("first_click"), rule.cell(until))))
-    return join_null_safe(clicks.withColumn("cell", rule.cell("click_ts")), cells, ["profile_name", "cell"])
+    located = clicks.withColumn("cell", rule.cell("click_ts"))
+    return join_null_safe(located, cells.hint("merge"), ["profile_name", "cell"])
 
 
 def _continued_profiles(ranged: DataFrame, rule: SessionRule) -> DataFrame:

@@ -5,7 +5,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -74,7 +75,8 @@ def fare_statistics() -> dict[str, Column]:
     return {"fare_mean": F.avg("fare_amount"), "fare_spread": F.when(varies, F.stddev_pop("fare_amount"))}
 
 
-def standardize_fares(trips: pd.DataFrame) -> pd.DataFrame:
+def standardize_fares(trips: pa.Table) -> pa.Table:
     """A group function that replaces the ``fare_statistics`` columns by ``fare_zscore``."""
-    zscore = (trips["fare_amount"] - trips.pop("fare_mean")) / trips.pop("fare_spread")
-    return trips.assign(fare_zscore=zscore.mask(zscore.abs() < NOISE, 0.0))
+    zscore = pc.divide(pc.subtract(trips["fare_amount"], trips["fare_mean"]), trips["fare_spread"])
+    zscore = pc.if_else(pc.less(pc.abs(zscore), NOISE), 0.0, zscore)
+    return trips.drop_columns(["fare_mean", "fare_spread"]).append_column("fare_zscore", zscore)

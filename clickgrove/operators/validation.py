@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from clickgrove.functions.json_text import json_number, parse_object
 from clickgrove.functions.names import as_column, quoted
+from clickgrove.operators.relational import compute_once
 
 _FIELDS = "_fields"
 
@@ -19,8 +20,7 @@ def validate_requests(requests: DataFrame, limits: Mapping[str, tuple[float, flo
     Adds a column per field, holding its number even when out of range, then ``is_valid`` and ``reasons``: a
     comma-separated list such as 'sepal_width:missing,petal_width:out_of_range'. Takes a table or a stream.
     """
-    # Exploding a single element keeps later filters from being pushed down as more parses of the same body.
-    fields = F.explode(F.array(parse_object("body", ", ".join(f"{quoted(name)} string" for name in limits))))
+    fields = parse_object("body", ", ".join(f"{quoted(name)} string" for name in limits))
     numbers = {name: json_number(F.col(_FIELDS)[name]) for name in limits}
     faults = [
         F.when(F.col(_FIELDS)[name].isNull(), f"{name}:missing")
@@ -29,5 +29,5 @@ def validate_requests(requests: DataFrame, limits: Mapping[str, tuple[float, flo
         for name, (low, high) in limits.items()
     ]
     reasons = F.when(F.isnull(_FIELDS), "body:malformed").otherwise(F.concat_ws(",", *faults))
-    checked = requests.withColumn(_FIELDS, fields).withColumns(numbers).withColumn("reasons", reasons)
+    checked = compute_once(requests, _FIELDS, fields).withColumns(numbers).withColumn("reasons", reasons)
     return checked.withColumn("is_valid", F.col("reasons") == "").drop(_FIELDS)

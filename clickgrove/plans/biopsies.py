@@ -102,7 +102,7 @@ def biopsy_model_explanation(spark: SparkSession, data_dir: str, work_dir: str |
     split = _stratified(spark, data_dir)
     model = Model(_trainer(split).fit(ROUTINE_SETTINGS))
     background = explain.background_sample(split.train, "sample_id", model, SEED)
-    scored = score_binary(spread(split.test, "sample_id"), model)
+    scored = score_binary(spread(split.test), model)
     attributed = materialize(explain.attribute(scored, model, background=background))
     attributions = explain.per_feature(attributed, ["sample_id"], model)
     both_classes = "stack(2, 0, 0 - phi, 1 - base_value, 1, phi, base_value) AS (class_no, phi, base_value)"

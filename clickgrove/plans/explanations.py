@@ -44,7 +44,7 @@ def biopsy_background_attributions(spark: SparkSession, data_dir: str) -> DataFr
     model = ExportedModels(read_table(spark, data_dir, "forest_trees"), BIOPSY_MODEL).load()
     samples = read_table(spark, data_dir, "biopsy_samples").where(all_finite(BIOPSY_FEATURES))
     background = explain.background_sample(samples, "sample_id", model, SEED)
-    attributed = explain.attribute(spread(samples, "sample_id"), model, background=background)
+    attributed = explain.attribute(spread(samples), model, background=background)
     return explain.per_feature(attributed, ["sample_id"], model).selectExpr(
         "sample_id", "feature", "0 - phi AS phi_class0", "phi AS phi_class1", "base_value"
     )
@@ -53,4 +53,4 @@ def biopsy_background_attributions(spark: SparkSession, data_dir: str) -> DataFr
 def _attributed_sessions(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Model]:
     model = ExportedModels(read_table(spark, data_dir, "forest_trees"), PLAYBACK_MODEL).load()
     complete = snapshot(read_table(spark, data_dir, "scored_sessions"), "current").dropna(subset=SESSION_FEATURES)
-    return explain.attribute(spread(complete, "score_id"), model), model
+    return explain.attribute(spread(complete), model), model

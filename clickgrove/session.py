@@ -1,4 +1,4 @@
-"""Starting a Spark session and making this package importable on its executors."""
+"""Starting a Spark session, shipping this package to its executors, and running actions side by side."""
 
 from __future__ import annotations
 
@@ -6,9 +6,12 @@ import io
 import threading
 import weakref
 import zipfile
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 from clickgrove.sources.files import SharedPath
@@ -20,9 +23,15 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
+CONCURRENT_ACTIONS = 4
+
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
 _shipped_to = weakref.WeakSet()
 _shipping = threading.Lock()
 
@@ -33,6 +42,13 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def side_by_side(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+    """``action`` of each item, a few at a time, so that one's Spark jobs fill the gaps between another's."""
+    with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+    return [future.result() for future in running]
+
+
 def ship_package(spark: SparkSession) -> None:
     """Send this package to the executors, once per Spark context, so that they need no installation."""
     context = spark.sparkContext

@@ -7,6 +7,7 @@ import pytest
 
 from clickgrove.session import build_session
 from clickgrove.sources.workspace import Workspace
+from tests.awkward_tables import write_awkward_tables
 from tests.support import session_settings
 
 
@@ -41,6 +42,13 @@ def medium_dir(data_root):
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(spark, small_dir, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("awkward")
+    write_awkward_tables(spark, folder, Path(small_dir) / "forest_trees.parquet")
+    return str(folder)
+
+
 @pytest.fixture
 def workspace(spark, tmp_path):
     return Workspace(spark, str(tmp_path / "work"))

@@ -54,6 +54,7 @@ def run_sql(data_dir, sql):
 
 def assert_matches_sql(table, data_dir, sql):
     columns, expected = run_sql(data_dir, sql)
+    assert expected, "An empty result would prove nothing."
     assert table.columns == columns
     assert_same_rows(tuples(table), expected)
 

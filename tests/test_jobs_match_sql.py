@@ -17,6 +17,14 @@ def stated_results():
             yield pytest.param(job, sql, id=name)
 
 
-@pytest.mark.parametrize(("job", "sql"), list(stated_results()))
-def test_job_matches_its_sql(spark, medium_dir, as_if_large, job, sql):
+for_every_stated_result = pytest.mark.parametrize(("job", "sql"), list(stated_results()))
+
+
+@for_every_stated_result
+def test_on_the_sample_tables(spark, medium_dir, job, sql):
     assert_matches_sql(job(spark, medium_dir), medium_dir, sql)
+
+
+@for_every_stated_result
+def test_on_awkward_rows_in_many_partitions(spark, awkward_dir, as_if_large, job, sql):
+    assert_matches_sql(job(spark, awkward_dir), awkward_dir, sql)
