@@ -72,10 +72,11 @@ def _unpack(body: str) -> list[tuple]:
     records = document if isinstance(document, list) else [document]
     if not all(isinstance(record, dict) for record in records):
         return [(None, None, None, None, body)]
-    return [
-        (record_no, _integer(record.get("user_id"), 64), _text(record.get("category")), _integer(record.get("value"), 32), None)
-        for record_no, record in enumerate(records)
-    ]
+    return [(record_no, *_fields(record), None) for record_no, record in enumerate(records)]
+
+
+def _fields(record: dict) -> tuple:
+    return _integer(record.get("user_id"), 64), _text(record.get("category")), _integer(record.get("value"), 32)
 
 
 def _integer(value: object, n_bits: int) -> int | None:

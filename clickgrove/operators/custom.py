@@ -13,6 +13,8 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from clickgrove.operators.joins import join_summary
 from clickgrove.operators.ordering import accumulate
@@ -85,16 +87,22 @@ def transform_groups(
     computes them and adds them as columns, and a group of any size is handed over in slices of about
     ``max_rows``. Otherwise the function gets whole groups, and one beyond ``max_rows`` raises ``TooLarge``.
     """
+    result_schema = to_arrow_schema(StructType.fromDDL(schema))
+
+    def on_group(group: pa.Table) -> pa.Table:
+        result = function(group.select([name for name in group.column_names if name != _SLICE]))
+        return result.select(result_schema.names).cast(result_schema)
+
     ship_package(rows.sparkSession)
     if statistics is None:
         _require_small_groups(rows, keys, max_rows)
-        return rows.groupBy(*keys).applyInArrow(lambda group: function(group), schema)
+        return rows.groupBy(*keys).applyInArrow(on_group, schema)
 
     aggregates = [aggregate.alias(name) for name, aggregate in {**statistics, _SIZE: F.count("*")}.items()]
     summarized = join_summary(rows, rows.groupBy(*keys).agg(*aggregates), keys)
     slice_no = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), F.ceil(F.col(_SIZE) / max_rows))
     slices = summarized.withColumn(_SLICE, slice_no).drop(_SIZE).groupBy(*keys, _SLICE)
-    return slices.applyInArrow(lambda part: function(part.drop_columns(_SLICE)), schema)
+    return slices.applyInArrow(on_group, schema)
 
 
 def reduce_groups(
@@ -132,7 +140,8 @@ def central_values(rows: DataFrame, keys: Sequence[str], column: str, keep: int
     n_central = F.least(F.expr("n_before + n"), F.col("n_total") - n_trimmed) - F.greatest("n_before", n_trimmed)
     n_copies = F.when(F.col("n_total") == 0, 1).otherwise(F.greatest(n_central, F.lit(0))).cast("int")
     copies = F.explode(F.array_repeat(column, "n_copies")).alias(column)
-    return materialize(ranked.withColumn("n_copies", n_copies).select(*keys, F.col("n_total").alias("n_values"), copies))
+    central = ranked.withColumn("n_copies", n_copies).select(*keys, F.col("n_total").alias("n_values"), copies)
+    return materialize(central)
 
 
 def _require_small_groups(rows: DataFrame, keys: Sequence[str], max_rows: int) -> None:

@@ -1,4 +1,4 @@
-"""A cheap screen for numeric drift over many periods. It sorts nothing and shuffles only bin counts."""
+"""Cheap, binned views of numeric drift. They sort nothing and shuffle only the counts of bins."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickgrove.functions.numbers import finite_or_null
+from clickgrove.functions.numbers import finite_or_null, is_finite, ratio
 from clickgrove.operators.relational import melt
 
 
@@ -38,6 +38,35 @@ def approximate_ks(
     return _largest_gaps(counts, period)
 
 
+def paired_histograms(reference: DataFrame, current: DataFrame, columns: Sequence[str], n_bins: int) -> DataFrame:
+    """Per column and non-empty bin, each side's count and share. Equal bins span the values of both sides."""
+
+    def cells(side: DataFrame, is_reference: bool) -> DataFrame:
+        return melt(side, [], columns).where(is_finite("value")).withColumn("is_reference", F.lit(is_reference))
+
+    both = cells(reference, True).unionByName(cells(current, False))
+    spans = both.groupBy("column_name").agg(
+        F.min("value").alias("low"), ((F.max("value") - F.min("value")) / n_bins).alias("width")
+    )
+    bin_no = F.least(F.floor(ratio(F.expr("value - low"), F.col("width"))), F.lit(n_bins - 1)).cast("int")
+    # The spans are one row per listed column.
+    bins = both.join(F.broadcast(spans), "column_name").groupBy("column_name", "low", "width", bin_no.alias("bin_no"))
+    counts = bins.agg(
+        F.count_if("is_reference").alias("n_reference"), F.count_if(~F.col("is_reference")).alias("n_current")
+    )
+    in_column = Window.partitionBy("column_name")
+    return counts.select(
+        "column_name",
+        "bin_no",
+        F.expr("low + bin_no * width AS bin_start"),
+        F.expr("low + (bin_no + 1) * width AS bin_end"),
+        "n_reference",
+        "n_current",
+        ratio(F.col("n_reference"), F.sum("n_reference").over(in_column)).alias("reference_share"),
+        ratio(F.col("n_current"), F.sum("n_current").over(in_column)).alias("current_share"),
+    )
+
+
 def _edges(cuts: Sequence[float]) -> list[float]:
     """Edges that give every cut a bin holding just that value. Zero is added, since there must be a cut."""
     distinct = {0.0, *cuts}

@@ -66,28 +66,26 @@ class IncrementalSessions:
 
     def _update(self, exports: list[Version]) -> None:
         """Bring the table from all but the last of ``exports`` to all of them."""
-        spans = materialize(self._renumber(sessions.click_spans(self._clicks(exports[-1:]), self._rule)))
-        moved = spans.where(~F.col("is_touched") & (F.col("session_idx") != F.col("stored_idx")))
-        touched_spans = spans.where("is_touched")
-        touched = sessions.merge_spans(touched_spans)
-        since_micros = touched_spans.agg(F.unix_micros(F.min("first_click"))).first()[0]
+        spans = materialize(self._affected_spans(sessions.click_spans(self._clicks(exports[-1:]), self._rule)))
+        touched = sessions.merge_spans(spans.where("is_touched"))
+        since_micros = spans.where("is_touched").agg(F.unix_micros(F.min("first_click"))).first()[0]
         changed = (
             sessions.describe_sessions(self._clicks(exports, since_micros), touched, self._rule)
             .unionByName(touched.where(~sessions.precedes_playback("first_click")), allowMissingColumns=True)
-            .unionByName(moved, allowMissingColumns=True)
+            .unionByName(spans.where("NOT is_touched AND session_idx != stored_idx"), allowMissingColumns=True)
             .withColumn("session_id", sessions.session_id())
         )
         # Numbers have no gaps, so joining sessions frees exactly the ids at the end of a profile.
-        freed = spans.where(F.col("stored_idx") > F.col("n_sessions"))
-        self._table.upsert(changed, exports[-1].number, deleted_keys=freed)
+        self._table.upsert(changed, exports[-1].number, deleted_keys=spans.where("stored_idx > n_sessions"))
 
-    def _renumber(self, new_spans: DataFrame) -> DataFrame:
-        """Number the new spans together with the stored sessions of their profiles."""
-        stored = join_null_safe(self._table.read(), new_spans.select("profile_name"), ["profile_name"], "left_semi")
-        spans = stored.withColumnRenamed("session_idx", "stored_idx").unionByName(new_spans, allowMissingColumns=True)
-        return sessions.number_spans(spans, self._rule).withColumns(
-            {
-                "is_touched": F.bool_or(F.isnull("stored_idx")).over(Window.partitionBy(*SESSION_KEY)),
-                "n_sessions": F.max("session_idx").over(Window.partitionBy("profile_name")),
-            }
-        )
+    def _affected_spans(self, new_spans: DataFrame) -> DataFrame:
+        """The new spans, numbered, with the stored sessions that they touch or give another number."""
+        profiles = new_spans.select("profile_name")
+        stored = join_null_safe(self._table.read(), profiles, ["profile_name"], "left_semi")
+        stored = stored.withColumnRenamed("session_idx", "stored_idx")
+        spans = sessions.number_spans(stored.unionByName(new_spans, allowMissingColumns=True), self._rule)
+        marks = {
+            "is_touched": F.bool_or(F.isnull("stored_idx")).over(Window.partitionBy(*SESSION_KEY)),
+            "n_sessions": F.max("session_idx").over(Window.partitionBy("profile_name")),
+        }
+        return spans.withColumns(marks).where("is_touched OR session_idx != stored_idx")

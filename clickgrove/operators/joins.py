@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+import math
+from collections.abc import Hashable, Mapping, Sequence
+from dataclasses import dataclass, field
 from functools import reduce
 from operator import and_
 
@@ -42,27 +43,32 @@ def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str]) -> Da
 
 @dataclass(frozen=True)
 class HotKeys:
-    """Join keys whose rows are spread over ``n_salts`` tasks each, by copying their rows on the other side."""
+    """Join keys whose rows are spread over several tasks, at the price of copying their rows on the other side.
 
-    keys: tuple = ()
-    n_salts: int = 1
+    ``n_salts`` tells over how many; the key None stands for null.
+    """
+
+    n_salts: Mapping[Hashable, int] = field(default_factory=dict)
 
     @classmethod
-    def of(cls, rows: DataFrame, key: str, n_keys: int = 64) -> HotKeys:
-        """The ``n_keys`` most frequent values of ``key``. Any other value holds under 1/n_keys of the rows."""
-        counts = rows.where(F.col(key).isNotNull()).groupBy(key).count()
-        busiest = counts.orderBy(F.desc("count"), key).limit(n_keys).collect()
-        return cls(tuple(row[key] for row in busiest), rows.sparkSession.sparkContext.defaultParallelism)
+    def of(cls, rows: DataFrame, key: str) -> HotKeys:
+        """Find the keys that fill over half of an average shuffle partition: at most two per partition."""
+        n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        rows_per_salt = max(rows.count() / (2 * n_partitions), 1)
+        hot = rows.groupBy(key).count().where(F.col("count") > rows_per_salt)
+        return cls({value: math.ceil(size / rows_per_salt) for value, size in hot.collect()})
 
     def salt(self, key: str, *varying: Column | str) -> Column:
-        """For the skewed side: a salt drawn from ``varying`` for hot and null keys, and 0 for the others."""
-        is_hot = F.col(key).isNull() | F.col(key).isin(*self.keys)
-        return F.when(is_hot, F.pmod(F.hash(*varying), F.lit(self.n_salts))).otherwise(0)
+        """For the skewed side: one of the key's salts, drawn from ``varying``."""
+        return F.pmod(F.hash(*varying), self._count(key))
 
     def every_salt(self, key: str) -> Column:
-        """For the other side: one row per salt that the key can have."""
-        last_salt = F.when(F.col(key).isin(*self.keys), self.n_salts - 1).otherwise(0)
-        return F.explode(F.sequence(F.lit(0), last_salt))
+        """For the other side: one row per salt of the key. Null matches nothing, so it gets none."""
+        return F.explode(F.when(F.isnotnull(key), F.sequence(F.lit(0), self._count(key) - 1)))
+
+    def _count(self, key: str) -> Column:
+        cases = [F.when(F.col(key).eqNullSafe(F.lit(value)), n_salts) for value, n_salts in self.n_salts.items()]
+        return F.coalesce(*cases, F.lit(1))
 
 
 def join_skewed(

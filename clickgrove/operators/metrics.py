@@ -85,16 +85,17 @@ def is_low_auc(min_auc: float = MIN_AUC) -> Column:
 
 def precision_recall_curve(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Precision and recall of "``proba`` at or above ``threshold``" at every distinct score."""
-    per_score = _rankable(scored).groupBy(*by, F.col("proba").alias("threshold")).agg(*_class_counts())
-    running = accumulate(per_score, by, [F.desc("threshold")], sums=["n_positive", "n_negative"])
-    tp, fp = F.expr("n_positive_before + n_positive"), F.expr("n_negative_before + n_negative")
-    return running.select(
-        *by,
-        "threshold",
-        tp.alias("tp"),
-        fp.alias("fp"),
-        ratio(tp, tp + fp).alias("precision"),
-        ratio(tp, F.col("n_positive_total")).alias("recall"),
+    tp, fp = F.col("tp"), F.col("fp")
+    return _curve(scored, by, precision=ratio(tp, tp + fp), recall=ratio(tp, F.col("n_positive_total")))
+
+
+def roc_curve(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The true and false positive rates of "``proba`` at or above ``threshold``" at every distinct score."""
+    return _curve(
+        scored,
+        by,
+        true_positive_rate=ratio(F.col("tp"), F.col("n_positive_total")),
+        false_positive_rate=ratio(F.col("fp"), F.col("n_negative_total")),
     )
 
 
@@ -218,6 +219,13 @@ def _class_counts() -> list[Column]:
     ]
 
 
+def _curve(scored: DataFrame, by: Sequence[str], **rates: Column) -> DataFrame:
+    per_score = _rankable(scored).groupBy(*by, F.col("proba").alias("threshold")).agg(*_class_counts())
+    running = accumulate(per_score, by, [F.desc("threshold")], sums=["n_positive", "n_negative"])
+    counted = running.selectExpr("*", "n_positive_before + n_positive AS tp", "n_negative_before + n_negative AS fp")
+    return counted.withColumns(rates).select(*by, "threshold", "tp", "fp", *rates)
+
+
 def _pool_wins(blocks: DataFrame, by: Sequence[str], ascending: str, totals: Sequence[str] = ()) -> DataFrame:
     """Merge blocks of ascending scores: a block's positives also beat the negatives of all lower blocks."""
     negatives_below = F.coalesce(F.sum("n_negative").over(earlier_rows(by, [ascending])), F.lit(0)).cast("double")

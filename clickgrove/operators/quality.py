@@ -69,6 +69,21 @@ def approximate_profile(
     return profiles.select(*by, F.inline("profiles"))
 
 
+def text_fill(rows: DataFrame, by: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Per group and text column: how many values are null, empty and filled, and the filled share."""
+    counts = [
+        F.struct(
+            F.lit(name).alias("column_name"),
+            F.count_if(F.isnull(name)).alias("n_null"),
+            F.count_if(F.col(name) == "").alias("n_empty"),
+            F.count_if(F.col(name) != "").alias("n_filled"),
+        )
+        for name in columns
+    ]
+    per_column = rows.groupBy(*by).agg(F.array(*counts).alias("counts")).select(*by, F.inline("counts"))
+    return per_column.withColumn("filled_share", F.expr("try_divide(n_filled, n_null + n_empty + n_filled)"))
+
+
 def _quantile(share: float) -> Column:
     """The linearly interpolated quantile, as an aggregate over distinct values with their running counts."""
 

@@ -46,7 +46,7 @@ def with_running_total(sales: DataFrame) -> DataFrame:
     """
     moment = ["product_id", "event_ts"]
     timed = sales.where(F.isnotnull("event_ts"))
-    instants = timed.groupBy(*moment).agg(F.sum("amount").alias("sold"))
-    running = accumulate(instants.withColumn("any", F.isnotnull("sold")), ["product_id"], ["event_ts"], ["sold"], ["any"])
-    total = F.when(F.col("any") | F.col("any_before"), F.expr("sold_before + coalesce(sold, 0)"))
+    instants = timed.groupBy(*moment).agg(F.sum("amount").alias("sold")).withColumn("has_amount", F.isnotnull("sold"))
+    running = accumulate(instants, ["product_id"], ["event_ts"], sums=["sold"], maxima=["has_amount"])
+    total = F.expr("if(has_amount OR has_amount_before, sold_before + coalesce(sold, 0), NULL)")
     return join_null_safe(timed, running.select(*moment, total.alias("running_total")), moment)

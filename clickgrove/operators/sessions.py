@@ -74,6 +74,16 @@ def session_features(clicks: DataFrame, rule: SessionRule = DEFAULT_RULE) -> Dat
     return describe_sessions(clicks, find_sessions(clicks, rule), rule).select(*rule.feature_columns)
 
 
+def usable_sessions(clicks: DataFrame, rule: SessionRule = DEFAULT_RULE) -> DataFrame:
+    """The id, start and target of the rows of ``session_features``. These need no second look at the clicks."""
+    usable = find_sessions(clicks, rule).where(precedes_playback("first_click"))
+    return usable.select(
+        session_id().alias("session_id"),
+        F.col("first_click").alias("session_start"),
+        _had_playback().alias("had_playback"),
+    )
+
+
 def session_targets(clicks: DataFrame, rule: SessionRule = DEFAULT_RULE) -> DataFrame:
     """Every session with its first playback, and how many of its clicks come before that."""
     members = _clicks_of(clicks.drop("source"), find_sessions(clicks, rule), F.col("last_click"), rule)

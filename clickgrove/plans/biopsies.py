@@ -5,7 +5,6 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 from dataclasses import asdict
-from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -75,11 +74,11 @@ def biopsy_adaptive_search(
     trials = experiment.adaptive_search("biopsy_search", SEARCH_SPACE, n_trials, SEED, trials_at_once=4)
     standings = ranked(trials)
     _keep(workspace, experiment, "biopsy_search", standings[:n_kept])
-    leaders = accumulate(trials, lambda leader, trial: ranked([leader, trial])[0])
-    rows = [
-        _trial_row(trial, split, trial_no=trial_no, best_so_far=leader.metrics["roc_auc"], rank_no=standings.index(trial) + 1)
-        for trial_no, (trial, leader) in enumerate(zip(trials, leaders))
-    ]
+    rows = []
+    for trial_no, trial in enumerate(trials):
+        best_so_far = ranked(trials[: trial_no + 1])[0].metrics["roc_auc"]
+        rank_no = standings.index(trial) + 1
+        rows.append(_trial_row(trial, split, trial_no=trial_no, best_so_far=best_so_far, rank_no=rank_no))
     settings = typed(FOREST_PARAMETERS, "int")
     return from_rows(spark, rows, f"trial_no int, {settings}, {_SIZES}, {_QUALITY}, best_so_far double, rank_no int")
 
@@ -106,12 +105,13 @@ def biopsy_model_explanation(spark: SparkSession, data_dir: str, work_dir: str |
     attributed = materialize(explain.attribute(scored, model, background=background))
     attributions = explain.per_feature(attributed, ["sample_id"], model)
     both_classes = "stack(2, 0, 0 - phi, 1 - base_value, 1, phi, base_value) AS (class_no, phi, base_value)"
-    Workspace(spark, work_dir).replace_table(ATTRIBUTIONS_TABLE, attributions.selectExpr("sample_id", "feature", both_classes))
+    per_class = attributions.selectExpr("sample_id", "feature", both_classes)
+    Workspace(spark, work_dir).replace_table(ATTRIBUTIONS_TABLE, per_class)
 
     rebuilt = F.aggregate("phi", "base_value", lambda total, phi: total + phi)
     worst_gap = attributed.agg(F.max(F.abs(rebuilt - F.col("proba")))).first()[0]
-    features = explain.impurity_importance(model.forest.to_trees(spark)).join(explain.summarize(attributions), "feature")
-    return features.select(
+    importances = explain.impurity_importance(model.forest.to_trees(spark))
+    return importances.join(explain.summarize(attributions), "feature").select(
         "feature",
         F.col("n_rows").alias("n_explained"),
         "importance",

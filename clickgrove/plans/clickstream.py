@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 
 from clickgrove.operators import clicks, sessions, splits
 from clickgrove.operators.incremental_sessions import IncrementalSessions
+from clickgrove.operators.quality import text_fill
 from clickgrove.operators.sessions import DEFAULT_RULE, SessionRule
 from clickgrove.sources.click_csv import read_click_csv, write_click_csv
+from clickgrove.sources.scratch import materialize
 from clickgrove.sources.small import collect_bounded
 from clickgrove.sources.tables import CLICK_COLUMNS, read_table
 from clickgrove.sources.versions import VersionedFolder
@@ -53,6 +55,11 @@ def clickstream_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return clicks.audit_exports(read_table(spark, data_dir, "clickstream"))
 
 
+def clickstream_column_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell how well each export fills each column, to spot one that is safe to drop or that has gone blank."""
+    return text_fill(read_table(spark, data_dir, "clickstream"), ["export_no"], CLICK_COLUMNS)
+
+
 def distinct_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove whole-row duplicates from the raw click log, whichever export delivered them."""
     return read_table(spark, data_dir, "clickstream").select(*CLICK_COLUMNS).distinct()
@@ -88,8 +95,7 @@ def session_gap_sensitivity(
 
 def session_temporal_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the oldest 80% of the sessions to training and the rest to testing."""
-    split = split_by_time(features_of(read_table(spark, data_dir, "clickstream")).select(*_SPLIT_COLUMNS))
-    return split.rows
+    return split_by_time(sessions.usable_sessions(_clean_clicks(spark, data_dir))).rows
 
 
 def session_class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,9 +104,6 @@ def session_class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     return balance.withColumnRenamed("n_rows", "n_sessions")
 
 
-_SPLIT_COLUMNS = ("session_id", "session_start", "had_playback")
-
-
 def features_of(raw_clicks: DataFrame) -> DataFrame:
     """The session features of raw clicks, without storing them."""
     return sessions.session_features(clicks.clean_clicks(raw_clicks))
@@ -119,9 +122,10 @@ def export_clicks(workspace: Workspace, data_dir: str) -> str:
 
 
 def build_feature_table(workspace: Workspace, csv_path: str, rule: SessionRule = DEFAULT_RULE) -> DataFrame:
-    """Replace the feature table from click CSV files. The reported counts ride along with the one write."""
+    """Replace the feature table from click CSV files, which are parsed once. The reported counts cost no pass."""
     cleaning, result = Observation(), Observation()
-    features = sessions.session_features(clicks.clean_clicks(read_click_csv(workspace.spark, csv_path), cleaning), rule)
+    cleaned = materialize(clicks.clean_clicks(read_click_csv(workspace.spark, csv_path), cleaning))
+    features = sessions.session_features(cleaned, rule)
     counts = [F.count_if(F.col("had_playback") == target).alias(f"class_{target}") for target in (0, 1)]
     stored = workspace.replace_table(FEATURE_TABLE, features.observe(result, *counts))
     n_without, n_with = result.get.values()

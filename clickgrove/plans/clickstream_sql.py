@@ -1,5 +1,7 @@
 """The results of the clickstream jobs in DuckDB SQL, with one plain window per profile."""
 
+from clickgrove.sources.tables import CLICK_COLUMNS
+
 _PARSED_CLICKS = r"""
     SELECT export_no, nullif(profile_name, '') AS profile_name, nullif(source, '') AS source,
            nullif(navigation_level, '') AS navigation_level, nullif(webpage_url, '') AS webpage_url,
@@ -24,6 +26,17 @@ CLICKSTREAM_LOAD_AUDIT = f"""
     GROUP BY export_no
 """
 
+CLICKSTREAM_COLUMN_FILL = " UNION ALL ".join(
+    f"""
+    SELECT export_no, '{name}' AS column_name, count(*) - count({name}) AS n_null,
+           count(*) FILTER ({name} = '') AS n_empty, count(nullif({name}, '')) AS n_filled,
+           n_filled / count(*) AS filled_share
+    FROM clickstream
+    GROUP BY export_no
+    """
+    for name in CLICK_COLUMNS
+)
+
 DISTINCT_CLICKS = "SELECT DISTINCT * EXCLUDE (export_no) FROM clickstream"
 
 # DuckDB maps one letter to one letter, so the letters whose capital is longer are spelled out first.

@@ -33,6 +33,11 @@ def attribution_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return explain.summarize(session_attributions(spark, data_dir)).withColumnRenamed("n_rows", "n_sessions")
 
 
+def attribution_dependence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trace how each feature's push towards a playback changes with the feature's value."""
+    return explain.dependence(session_attributions(spark, data_dir)).withColumnRenamed("n_rows", "n_sessions")
+
+
 def attribution_waterfall(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lay out each session's attributions, largest first, as a path from the base value to its probability."""
     attributed, model = _attributed_sessions(spark, data_dir)

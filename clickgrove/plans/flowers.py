@@ -132,7 +132,8 @@ def registered_model(forest_trees: DataFrame) -> Model:
 
 def answer_columns(model: Model) -> list:
     """What every answer to a request tells, with a flat probability column per species."""
-    return ["request_id", "prediction", "prediction_label", "confidence", *scoring.probability_columns(model.class_names)]
+    probabilities = scoring.probability_columns(model.class_names)
+    return ["request_id", "prediction", "prediction_label", "confidence", *probabilities]
 
 
 def _usable_samples(spark: SparkSession, data_dir: str) -> DataFrame:

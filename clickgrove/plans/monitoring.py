@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from clickgrove.functions.times import utc_date, utc_week
 from clickgrove.ml.runs import RunLog
 from clickgrove.operators import drift, metrics
-from clickgrove.operators.drift_screen import approximate_ks
+from clickgrove.operators.drift_screen import approximate_ks, paired_histograms
 from clickgrove.sources.scratch import materialize
 from clickgrove.sources.tables import SESSION_FEATURES, read_table
 from clickgrove.sources.workspace import Workspace
@@ -56,6 +56,12 @@ def numeric_drift_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return approximate_ks(reference, current, [*SESSION_FEATURES, "proba"], "session_day")
 
 
+def drift_histograms(spark: SparkSession, data_dir: str, n_bins: int = 10) -> DataFrame:
+    """Show where each numeric column has moved: both snapshots' histograms over the same bins."""
+    numeric_columns = [name for name in MONITORED_COLUMNS if name != "source"]
+    return paired_histograms(*_snapshots(spark, data_dir), numeric_columns, n_bins)
+
+
 def performance_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set five quality metrics of the two snapshots side by side. A drop may be drift, or just overfitting."""
     return metrics.performance_shift(*_snapshots(spark, data_dir))
@@ -80,6 +86,11 @@ def precision_recall_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.precision_recall_curve(read_table(spark, data_dir, "scored_sessions"), ["snapshot_name"])
 
 
+def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each snapshot's true and false positive rates at every distinct score, to choose a threshold by."""
+    return metrics.roc_curve(read_table(spark, data_dir, "scored_sessions"), ["snapshot_name"])
+
+
 def roc_auc_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the ROC AUC per snapshot and logged model in one pass, for logs too large to rank."""
     return metrics.approximate_roc_auc(read_table(spark, data_dir, "scored_sessions"), ["snapshot_name", "run_name"])

@@ -61,6 +61,12 @@ PRECISION_RECALL_CURVE = """
     WINDOW at_or_above AS (PARTITION BY snapshot_name ORDER BY proba DESC)
 """
 
+ROC_CURVE = f"""
+    SELECT snapshot_name, threshold, tp, fp, recall AS true_positive_rate,
+           coalesce(fp / nullif(max(fp) OVER (PARTITION BY snapshot_name), 0), 0) AS false_positive_rate
+    FROM ({PRECISION_RECALL_CURVE})
+"""
+
 WEEKLY_AUC_ALERTS = f"""
     WITH dated AS (SELECT *, {_WEEK} AS week_start FROM scored_sessions)
     SELECT run_name, week_start, n_positive, n_negative, n_rows - n_positive - n_negative AS n_skipped, roc_auc,
@@ -95,6 +101,23 @@ _CELLS = " UNION ALL ".join(
     ]
 )
 
+DRIFT_HISTOGRAMS = f"""
+    WITH sides AS (SELECT *, 0 AS span FROM scored_sessions WHERE snapshot_name IN ('reference', 'current')),
+    binned AS (
+        SELECT *, min(x) OVER in_column AS low, (max(x) OVER in_column - low) / 10 AS width,
+               if(width = 0, 0, least(floor((x - low) / width), 9))::INT AS bin_no
+        FROM ({_CELLS}) WHERE x IS NOT NULL
+        WINDOW in_column AS (PARTITION BY column_name)
+    )
+    SELECT column_name, bin_no, low + bin_no * width AS bin_start, low + (bin_no + 1) * width AS bin_end,
+           count(*) FILTER (snapshot_name = 'reference') AS n_reference,
+           count(*) FILTER (snapshot_name = 'current') AS n_current,
+           coalesce(n_reference / nullif(sum(n_reference) OVER (PARTITION BY column_name), 0), 0) AS reference_share,
+           coalesce(n_current / nullif(sum(n_current) OVER (PARTITION BY column_name), 0), 0) AS current_share
+    FROM binned
+    GROUP BY column_name, bin_no, low, width
+"""
+
 # The chi-square tail is integrated by Simpson's rule over the root of the statistic, where the density is smooth.
 _CHI_SQUARE_TAIL = """
     list_sum([

@@ -6,6 +6,9 @@ from clickgrove.plans.clickstream_sql import CLICKSTREAM_SESSION_FEATURES
 from clickgrove.plans.monitoring_sql import binary_quality
 from clickgrove.sources.tables import SESSION_FEATURES
 
+_MEAN_SHARES = ", ".join(f"avg(node.class_counts[{no + 1}] / list_sum(node.class_counts)) AS p{no}" for no in range(3))
+_NUMBER_TOKENS = " ".join(f"WHEN '{name}' THEN coalesce({name}::VARCHAR, 'NaN')" for name in SESSION_FEATURES)
+
 
 def forest(name: str, version: int | None = None) -> str:
     """The trees of one registered version, by default the latest."""
@@ -35,8 +38,7 @@ def class_shares(rows: str, key: str, features: Sequence[str], trees: str, sourc
                       <= threshold, left_child, right_child)
             FROM walk JOIN splits USING (tree_id, node_no) JOIN inputs USING ({key})
         )
-        SELECT {key}, model_version,
-               {", ".join(f"avg(node.class_counts[{no + 1}] / list_sum(node.class_counts)) AS p{no}" for no in range(3))}
+        SELECT {key}, model_version, {_MEAN_SHARES}
         FROM walk JOIN tree_nodes USING (tree_id, node_no)
         WHERE node.feature_no < 0
         GROUP BY ALL
@@ -76,8 +78,7 @@ REGISTERED_VERSION_COMPARISON = f"""
 SESSION_SPLIT_PAYLOADS = f"""
     WITH numbered AS (
         SELECT score_id, feature_names, (row_number() OVER (ORDER BY score_id) - 1) // 200 AS request_no,
-               [CASE name {" ".join(f"WHEN '{name}' THEN coalesce({name}::VARCHAR, 'NaN')" for name in SESSION_FEATURES)}
-                     ELSE if(name = 'source_' || replace(source, ' ', '_'), '1', '0') END
+               [CASE name {_NUMBER_TOKENS} ELSE if(name = 'source_' || replace(source, ' ', '_'), '1', '0') END
                 FOR name IN feature_names] AS tokens
         FROM {_CURRENT}, (SELECT DISTINCT feature_names FROM {forest("playback")})
     )

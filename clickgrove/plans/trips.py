@@ -33,7 +33,9 @@ ZONE_SUMMARY_MODEL = """
 """
 
 
-def trip_categories(spark: SparkSession, data_dir: str, zips: Sequence[int] = FIRST_ZIPS, year: int = 2025) -> DataFrame:
+def trip_categories(
+    spark: SparkSession, data_dir: str, zips: Sequence[int] = FIRST_ZIPS, year: int = 2025
+) -> DataFrame:
     """Select one year's mid-distance, higher-fare trips of some zips, and label each long or short."""
     return trips.categorize(named_table(spark, data_dir, "taxi_trips"), zips, year)
 
@@ -54,10 +56,11 @@ def first_trips_preview(spark: SparkSession, data_dir: str, n_rows: int = 100) -
 def zone_summary_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish one SQL model of trips and mean distance per zip as two views, each for its own list of zips."""
     named_table(spark, data_dir, "taxi_trips")
-    return union_all(
-        publish_view(spark, name, ZONE_SUMMARY_MODEL, trips="taxi_trips", zips=zips).select(F.lit(name).alias("view_name"), "*")
-        for name, zips in {"zones_first": FIRST_ZIPS, "zones_second": SECOND_ZIPS}.items()
-    )
+    views = {
+        name: publish_view(spark, name, ZONE_SUMMARY_MODEL, trips="taxi_trips", zips=zips)
+        for name, zips in [("zones_first", FIRST_ZIPS), ("zones_second", SECOND_ZIPS)]
+    }
+    return union_all(rows.select(F.lit(name).alias("view_name"), "*") for name, rows in views.items())
 
 
 def zone_extracts_union(
@@ -76,7 +79,8 @@ def trip_zip_visits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trip_quality_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile distances and fares per pickup zip, with approximate quartiles and the outliers they imply."""
-    return approximate_profile(read_table(spark, data_dir, "taxi_trips"), ["pickup_zip"], ["trip_distance", "fare_amount"])
+    rides = read_table(spark, data_dir, "taxi_trips")
+    return approximate_profile(rides, ["pickup_zip"], ["trip_distance", "fare_amount"])
 
 
 def trip_distance_custom_functions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Callable
+from contextlib import closing
 from dataclasses import dataclass
 from typing import Any
 
@@ -36,32 +38,36 @@ class SharedPath:
         names = (status.getPath().getName() for status in file_system.listStatus(path))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
-    def write_new(self, content: bytes) -> None:
-        """Create this file. It is written under a hidden name first, so readers see all of it or nothing."""
+    def create(self, write: Callable[[SharedPath], None]) -> None:
+        """Have ``write`` fill a hidden draft, then give that this name, so readers see all of it or nothing."""
+        draft = SharedPath(self.spark, self.uri.rpartition("/")[0]) / f".draft-{uuid.uuid4().hex}"
+        write(draft)
         file_system, path = self._resolve()
-        draft = self._hadoop_path(path.getParent(), f".{uuid.uuid4().hex}")
-        stream = file_system.create(draft, False)
-        try:
-            stream.write(content)
-        finally:
-            stream.close()
-        if file_system.exists(path) or not file_system.rename(draft, path):
+        if file_system.exists(path) or not file_system.rename(draft._resolve()[1], path):
             raise FileExistsError(f"{self.uri} exists already; is another job writing here?")
 
+    def write_new(self, content: bytes) -> None:
+        self.create(lambda draft: draft._write(content))
+
     def write_json(self, value: Any) -> None:
         self.write_new(json.dumps(value).encode())
 
     def read_json(self) -> Any:
         file_system, path = self._resolve()
-        stream = file_system.open(path)
-        try:
+        with closing(file_system.open(path)) as stream:
             return json.loads(bytes(stream.readAllBytes()))
-        finally:
-            stream.close()
 
-    def _hadoop_path(self, *parts):
-        return getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(*parts)
+    def read_or_create_json(self, make_value: Callable[[], Any]) -> Any:
+        """The value in this file. The first caller settles it for all later ones."""
+        if not self.exists():
+            self.write_json(make_value())
+        return self.read_json()
+
+    def _write(self, content: bytes) -> None:
+        file_system, path = self._resolve()
+        with closing(file_system.create(path, False)) as stream:
+            stream.write(content)
 
     def _resolve(self):
-        path = self._hadoop_path(self.uri)
+        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.uri)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path

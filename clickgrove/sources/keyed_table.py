@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from clickgrove.functions.names import quoted
 from clickgrove.operators.joins import join_null_safe
 from clickgrove.operators.relational import first_per_key, union_all
 from clickgrove.sources.small import from_rows
@@ -22,22 +23,23 @@ class KeyedTable:
     """A Parquet snapshot plus the few batches of changes that came after it.
 
     An upsert writes only its own rows, so its cost follows the batch and not the table. Once ``max_pending``
-    batches wait, the next upsert folds them into a new snapshot. Batches carry ascending numbers, and a
-    number that has been applied is ignored: a replayed batch changes nothing.
+    batches wait, they are folded into a new snapshot. Batches carry ascending numbers, and a number that has been
+    applied is ignored: a replayed batch changes nothing.
     """
 
     def __init__(self, workspace: Workspace, name: str, schema: str, keys: Sequence[str], max_pending: int = 8):
+        """Open the table, creating it empty if the workspace has none of this name."""
         self.name = name
         self.keys = list(keys)
         self._spark = workspace.spark
         self._schema = schema
-        self._fields = StructType.fromDDL(schema).fields
+        self._types = {field.name: field.dataType.simpleString() for field in StructType.fromDDL(schema)}
         self._max_pending = max_pending
         self._versions = VersionedFolder(workspace.root / "keyed_tables" / name)
-        self._definition = {"columns": [field.simpleString() for field in self._fields], "keys": self.keys}
-        latest = self._versions.latest()
-        if latest and latest.note["definition"] != self._definition:
-            raise ValueError(f"Table {name!r} was created as {latest.note['definition']}.")
+        definition = {"columns": self._types, "primary_key": self.keys}
+        created_as = (self._versions.folder / "definition.json").read_or_create_json(lambda: definition)
+        if created_as != definition:
+            raise ValueError(f"Table {name!r} was created as {created_as}.")
 
     def last_batch(self) -> int | None:
         """The number of the last batch applied, if any."""
@@ -46,8 +48,8 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The current rows, one per key."""
-        layers = [self._scan(version) for version in self._live_versions()]
-        return self._fold(layers) if layers else from_rows(self._spark, [], self._schema)
+        live = self._live_versions()
+        return self._fold(live) if live else from_rows(self._spark, [], self._schema)
 
     def publish(self) -> DataFrame:
         """Make the current rows queryable under the table's name in this session, and return them."""
@@ -67,13 +69,12 @@ class KeyedTable:
         if deleted_keys is not None:
             removals = deleted_keys.select(*self.keys, F.lit(True).alias(_DELETED))
             batch = batch.unionByName(removals, allowMissingColumns=True)
-        batch = batch.select(*(F.col(field.name).cast(field.dataType) for field in self._fields), _DELETED)
-        n_pending = len(live)
-        if n_pending > self._max_pending:
-            batch = self._fold([*map(self._scan, live), batch]).withColumn(_DELETED, F.lit(False))
-            n_pending = 0
-        note = {"batch_no": batch_no, "n_pending": n_pending, "definition": self._definition}
-        self._versions.add(batch.write.parquet, note)
+        casts = (f"CAST({quoted(name)} AS {data_type})" for name, data_type in self._types.items())
+        batch = batch.selectExpr(*casts, _DELETED)
+        live.append(self._versions.add(batch.write.parquet, {"batch_no": batch_no, "n_pending": len(live)}))
+        if len(live) > self._max_pending:
+            snapshot = self._fold(live).withColumn(_DELETED, F.lit(False))
+            self._versions.add(snapshot.write.parquet, {"batch_no": batch_no, "n_pending": 0})
         return True
 
     def _live_versions(self) -> list[Version]:
@@ -87,8 +88,8 @@ class KeyedTable:
     def _scan(self, version: Version) -> DataFrame:
         return self._spark.read.schema(f"{self._schema}, {_DELETED} boolean").parquet(version.data_uri)
 
-    def _fold(self, layers: list[DataFrame]) -> DataFrame:
-        rows, *batches = layers
+    def _fold(self, versions: list[Version]) -> DataFrame:
+        rows, *batches = map(self._scan, versions)
         if batches:
             changes = union_all(batch.withColumn(_AGE, F.lit(age)) for age, batch in enumerate(batches[::-1]))
             untouched = join_null_safe(rows, changes.select(*self.keys), self.keys, "left_anti")

@@ -39,7 +39,7 @@ def closed_windows(sales: DataFrame, lateness_minutes: int = LATENESS_MINUTES) -
 def sales_after_activity(
     activity: DataFrame,
     sales: DataFrame,
-    hot_users: HotKeys = HotKeys(),
+    hot_users: HotKeys,
     within_minutes: int = FOLLOW_UP_MINUTES,
     lateness_minutes: int = LATENESS_MINUTES,
 ) -> DataFrame:

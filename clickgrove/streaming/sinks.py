@@ -44,9 +44,15 @@ class FileOutput:
         return self.workspace.spark.read.schema(self.stream.schema).parquet(self.uri)
 
 
-def upsert_into(changes: DataFrame, workspace: Workspace, table: KeyedTable) -> DataStreamWriter:
+def upsert_into(aggregate: DataFrame, workspace: Workspace, table: KeyedTable) -> DataStreamWriter:
     """Keep a keyed table equal to a streaming aggregate, writing only the groups that each batch changes."""
-    return checkpointed(changes, workspace, table.name).outputMode("update").foreachBatch(table.upsert)
+
+    def store(changes: DataFrame, batch_id: int) -> None:
+        if not table.upsert(changes, batch_id):
+            # The table has this batch already, but Spark commits a batch's state only by computing its rows.
+            changes.write.format("noop").mode("append").save()
+
+    return checkpointed(aggregate, workspace, table.name).outputMode("update").foreachBatch(store)
 
 
 def replace_table(aggregate: DataFrame, workspace: Workspace, name: str) -> DataStreamWriter:

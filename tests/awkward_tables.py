@@ -92,7 +92,8 @@ def _tuning_runs(chance):
         status = chance.choice(["FINISHED"] * 4 + ["finished", "KILLED"])
         parameters = [chance.choice([None, 1, 2, 3]) for _ in range(4)]
         measures = [chance.choice([*NOT_NUMBERS, 0.7, 0.7, 0.8, 0.9, 0.75]) for _ in range(3)]
-        yield run_id, chance.choice([1, chance.randrange(50)]), chance.randrange(9), started, status, *parameters, *measures
+        search_id = chance.choice([1, chance.randrange(50)])
+        yield run_id, search_id, chance.randrange(9), started, status, *parameters, *measures
 
 
 def _sale_events(chance):
@@ -100,7 +101,8 @@ def _sale_events(chance):
         happened = utc("2025-03-14 22:00:00") + timedelta(seconds=30 * chance.randrange(120))
         arrived = happened + timedelta(seconds=chance.choice([-3600, -1, 0, 1, 5, 599, 600, 630, 659, 660, 4000]))
         amount = chance.choice([None, None, -5, 0, 7, 7, 3_000_000_000])
-        sale = (chance.randrange(300), chance.choice([None] + [happened] * 20), *chance.choices([None, 1, 1, 2, 3], k=2))
+        user_and_product = chance.choices([None, 1, 1, 2, 3], k=2)
+        sale = (chance.randrange(300), chance.choice([None] + [happened] * 20), *user_and_product)
         yield from [(*sale, amount, arrived)] * chance.choice([1, 1, 2])
 
 

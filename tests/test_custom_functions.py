@@ -64,11 +64,12 @@ def test_with_statistics_a_hot_group_arrives_in_slices(amounts):
         amounts, ["key"], describe, "key string, total bigint, n bigint", {"total": F.count("*")}, max_rows=100
     )
     assert max(row["n"] for row in records(slices)) < 150
-    assert_same_rows(tuples(slices.groupBy("key", "total").sum("n")), [("hot", 900, 900), ("small", 5, 5), (None, 95, 95)])
+    sizes = slices.groupBy("key", "total").sum("n")
+    assert_same_rows(tuples(sizes), [("hot", 900, 900), ("small", 5, 5), (None, 95, 95)])
 
 
 def test_an_aggregate_sees_each_whole_group(amounts):
-    spans = custom.reduce_groups(amounts, ["key"], "span", lambda values: values.max() - values.min(), "amount", "double")
+    spans = custom.reduce_groups(amounts, ["key"], "span", lambda group: group.max() - group.min(), "amount", "double")
     assert_same_rows(tuples(spans), tuples(amounts.groupBy("key").agg(F.max("amount") - F.min("amount"))))
     with pytest.raises(TooLarge):
         custom.reduce_groups(amounts, ["key"], "span", pd.Series.max, "amount", "double", max_rows=100)

@@ -63,7 +63,8 @@ def test_requests_are_rejected_with_every_reason(spark):
         '{"x": "Infinity", "y": 1e999}': (None, math.inf, "x:not_number,y:out_of_range"),
         '{"x": NaN, "y": 1}': (None, None, "body:malformed"),
     }
-    checked = validate_requests(from_rows(spark, [(body,) for body in cases], "body string"), dict.fromkeys("xy", (0, 10)))
+    requests = from_rows(spark, [(body,) for body in cases], "body string")
+    checked = validate_requests(requests, dict.fromkeys("xy", (0, 10)))
     assert tuples(checked.select("x", "y", "reasons")) == list(cases.values())
 
 

@@ -75,7 +75,8 @@ def test_the_approximate_auc_job_counts_exactly(spark, request, tables):
     quality = monitoring_sql.binary_quality("scored_sessions", "snapshot_name, run_name")
     _, exact = run_sql(
         data_dir,
-        f"SELECT snapshot_name, run_name, n_positive, n_negative, roc_auc FROM ({quality}) WHERE n_positive + n_negative > 0",
+        f"""SELECT snapshot_name, run_name, n_positive, n_negative, roc_auc
+            FROM ({quality}) WHERE n_positive + n_negative > 0""",
     )
     estimated = {row[:4]: row[4] for row in tuples(monitoring.roc_auc_approx(spark, data_dir))}
     assert estimated == pytest.approx({row[:4]: row[4] for row in exact}, abs=0.005)

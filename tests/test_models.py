@@ -79,7 +79,7 @@ class TestTraining:
 
     def test_every_setting_is_honoured_and_covered_forests_are_not_grown(self, examples, monkeypatch):
         grown, grow = [], ForestTrainer._grow
-        monkeypatch.setattr(ForestTrainer, "_grow", lambda self, settings: grown.append(settings) or grow(self, settings))
+        monkeypatch.setattr(ForestTrainer, "_grow", lambda self, asked: grown.append(asked) or grow(self, asked))
         trainer = ForestTrainer(examples, ["key"], FEATURES, "target", seed=1)
         wanted = [ForestSettings(3, 2), SMALL, replace(SMALL, min_samples_split=300), ForestSettings(2, 4, 2, 90)]
         forests = trainer.fit_all(wanted)
@@ -134,7 +134,8 @@ class TestModelStore:
 
     def test_versions_accumulate_unless_a_token_repeats(self, spark, tmp_path, forest):
         store = ModelStore(spark, tmp_path)
-        saved = [store.save(Model(forest, facts={"n": n}), token).version for n, token in enumerate([None, "a", "a", "b"])]
+        tokens = [None, "a", "a", "b"]
+        saved = [store.save(Model(forest, facts={"n": n}), token).version for n, token in enumerate(tokens)]
         assert saved == [1, 2, 2, 3]
         assert (store.load(2).facts, store.load().facts) == ({"n": 1}, {"n": 3})
 

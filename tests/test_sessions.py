@@ -70,7 +70,8 @@ def test_the_gap_must_be_positive():
 def test_the_feature_job_reports_its_counts_and_replaces_its_table(spark, small_dir, caplog):
     with caplog.at_level(logging.INFO, "clickgrove"):
         features = clickstream.clickstream_session_features(spark, small_dir)
-    _, [(n_dropped,)] = run_sql(small_dir, f"SELECT sum(n_invalid_time) FROM ({clickstream_sql.CLICKSTREAM_LOAD_AUDIT})")
+    audit = clickstream_sql.CLICKSTREAM_LOAD_AUDIT
+    _, [(n_dropped,)] = run_sql(small_dir, f"SELECT sum(n_invalid_time) FROM ({audit})")
     assert f"Dropped {n_dropped} clicks" in caplog.text
     assert f"Stored {features.count()} sessions: {features.where('had_playback = 1').count()} with" in caplog.text
     assert spark.table(clickstream.FEATURE_TABLE).count() == features.count()

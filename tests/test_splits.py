@@ -37,7 +37,8 @@ def test_a_holdout_depends_on_the_seed_and_not_on_the_layout(spark):
 
 
 def test_strata_get_their_quotas_even_when_tiny_or_null(spark):
-    rows = spark.range(104).selectExpr("id", "CASE WHEN id < 70 THEN 0 WHEN id < 95 THEN 1 WHEN id = 95 THEN 2 END AS y")
+    label = "CASE WHEN id < 70 THEN 0 WHEN id < 95 THEN 1 WHEN id = 95 THEN 2 END AS y"
+    rows = spark.range(104).selectExpr("id", label)
     split = splits.split_stratified(rows, "id", "y", 0.25, seed=42)
     assert Counter(row["y"] for row in records(split.test)) == {0: 18, 1: 6, None: 2}
     assert set(tuples(split.rows.select("y", "class_test_rows"))) == {(0, 18), (1, 6), (2, 0), (None, 2)}
