@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -83,22 +84,35 @@ class Forest:
     def n_nodes(self) -> int:
         return len(self.feature_no)
 
+    @cached_property
     def class_shares(self) -> np.ndarray:
         return self.class_counts / self.class_counts.sum(axis=1, keepdims=True)
 
+    @cached_property
+    def depth(self) -> int:
+        level, depth = self.roots, 0
+        while len(level := self.children[level[self.feature_no[level] != LEAF]].ravel()):
+            depth += 1
+        return depth
+
     def probabilities(self, inputs: np.ndarray) -> np.ndarray:
-        """Rows by classes, for ``inputs`` of rows by features."""
+        """Rows by classes, for ``inputs`` of rows by features. All rows descend a tree together."""
         cells, row_start = inputs.ravel(), np.arange(len(inputs)) * inputs.shape[1]
-        children, shares = self.children.ravel(), self.class_shares()
-        total = np.zeros((len(inputs), shares.shape[1]))
-        for root in self.roots:
-            node = np.full(len(inputs), root)
-            while (feature := self.feature_no.take(node)).max(initial=LEAF) > LEAF:
-                child = children.take(2 * node + (cells.take(row_start + feature) > self.threshold.take(node)))
-                node = np.where(child == LEAF, node, child)
-            total += shares.take(node, axis=0)
+        feature, threshold, following = self._branches
+        total = np.zeros((len(inputs), self.class_counts.shape[1]))
+        for branch in 2 * self.roots:
+            for _ in range(self.depth):
+                goes_right = cells.take(row_start + feature.take(branch)) > threshold.take(branch)
+                branch = following.take(branch + goes_right)
+            total += self.class_shares.take(branch >> 1, axis=0)
         return total / self.n_trees
 
+    @cached_property
+    def _branches(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Two entries per node, left and right: the test, and the next node's left entry. A leaf leads to itself."""
+        following = np.where(self.children == LEAF, np.arange(self.n_nodes)[:, None], self.children)
+        return self.feature_no.clip(0).astype(np.intp).repeat(2), self.threshold.repeat(2), 2 * following.ravel()
+
     def cut(self, n_trees: int, max_depth: int, min_split_rows: int) -> Forest:
         """The first ``n_trees`` trees, ended at ``max_depth`` and at nodes with too few rows to be split."""
         may_split = (self.feature_no != LEAF) & (self.class_counts.sum(axis=1) >= min_split_rows)

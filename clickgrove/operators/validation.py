@@ -29,5 +29,6 @@ def validate_requests(requests: DataFrame, limits: Mapping[str, tuple[float, flo
         for name, (low, high) in limits.items()
     ]
     reasons = F.when(F.isnull(_FIELDS), "body:malformed").otherwise(F.concat_ws(",", *faults))
-    checked = compute_once(requests, _FIELDS, fields).withColumns(numbers).withColumn("reasons", reasons)
+    parsed = compute_once(requests, _FIELDS, fields).withColumns(numbers)
+    checked = compute_once(parsed, "reasons", reasons)
     return checked.withColumn("is_valid", F.col("reasons") == "").drop(_FIELDS)

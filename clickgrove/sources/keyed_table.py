@@ -70,7 +70,7 @@ class KeyedTable:
             removals = deleted_keys.select(*self.keys, F.lit(True).alias(_DELETED))
             batch = batch.unionByName(removals, allowMissingColumns=True)
         casts = (f"CAST({quoted(name)} AS {data_type})" for name, data_type in self._types.items())
-        batch = batch.selectExpr(*casts, _DELETED)
+        batch = batch.selectExpr(*casts, _DELETED).hint("rebalance")
         live.append(self._versions.add(batch.write.parquet, {"batch_no": batch_no, "n_pending": len(live)}))
         if len(live) > self._max_pending:
             snapshot = self._fold(live).withColumn(_DELETED, F.lit(False))

@@ -26,18 +26,20 @@ def checkpointed(stream: DataFrame, workspace: Workspace, name: str) -> DataStre
 
 @dataclass(frozen=True)
 class FileOutput:
-    """A folder of Parquet files that a stream appends to."""
+    """A folder of Parquet files that a stream appends to, with a subfolder per value of ``partition_by``."""
 
     stream: DataFrame
     workspace: Workspace
     name: str
+    partition_by: Sequence[str] = ()
 
     @property
     def uri(self) -> str:
         return (self.workspace.root / "outputs" / self.name).uri
 
     def writer(self) -> DataStreamWriter:
-        return checkpointed(self.stream, self.workspace, self.name).format("parquet").option("path", self.uri)
+        writer = checkpointed(self.stream, self.workspace, self.name).partitionBy(*self.partition_by)
+        return writer.format("parquet").option("path", self.uri)
 
     def read(self) -> DataFrame:
         """The rows committed so far. Files of an interrupted batch are not among them."""

@@ -50,13 +50,6 @@ def stumps(spark):
     return from_rows(spark, [tree(1, "source_Smart_TV", [3, 1]), tree(2, "x", [2, 2])], SCHEMAS["forest_trees"])
 
 
-def depth_of(forest):
-    level, depth = forest.roots, 0
-    while len(level := forest.children[level[forest.feature_no[level] != LEAF]].ravel()):
-        depth += 1
-    return depth
-
-
 def assert_same_forest(left, right):
     np.testing.assert_equal(asdict(left), asdict(right))
 
@@ -88,7 +81,7 @@ class TestTraining:
         for settings, fitted in zip(wanted, forests):
             sizes, is_leaf = fitted.class_counts.sum(axis=1), fitted.feature_no == LEAF
             assert fitted.n_trees == settings.n_estimators
-            assert 0 < depth_of(fitted) <= settings.max_depth
+            assert 0 < fitted.depth <= settings.max_depth
             assert sizes[~is_leaf].min() >= settings.min_samples_split
             assert sizes[is_leaf].min() >= settings.min_samples_leaf
             assert (sizes[fitted.children[~is_leaf]].sum(axis=1) == sizes[~is_leaf]).all()
