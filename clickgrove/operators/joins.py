@@ -11,6 +11,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clickgrove.session import SHUFFLE_PARTITIONS
 from clickgrove.sources.scratch import materialize
 
 MAX_BROADCAST_BYTES = 64 * 2**20
@@ -53,7 +54,7 @@ class HotKeys:
     @classmethod
     def of(cls, rows: DataFrame, key: str) -> HotKeys:
         """Find the keys that fill over half of an average shuffle partition: at most two per partition."""
-        n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        n_partitions = int(rows.sparkSession.conf.get(SHUFFLE_PARTITIONS))
         rows_per_salt = max(rows.count() / (2 * n_partitions), 1)
         hot = rows.groupBy(key).count().where(F.col("count") > rows_per_salt)
         return cls({value: math.ceil(size / rows_per_salt) for value, size in hot.collect()})

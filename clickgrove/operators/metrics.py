@@ -135,15 +135,13 @@ def confusion_matrix(cells: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     seen = cells.select(F.explode(F.array("actual", "predicted"))).distinct()
     classes = F.lit([row[0] for row in collect_bounded(seen, MAX_MATRIX_CLASSES, "classes")])
     classes = classes.cast(f"array<{cells.schema['actual'].dataType.simpleString()}>")
-    filled = F.map_from_entries(F.collect_list(F.struct(F.struct("actual", "predicted"), "n_rows")))
-    square = (
-        cells.groupBy(*by)
-        .agg(filled.alias("filled"))
+    zeros = (
+        cells.select(*by, F.lit(0).alias("n_rows"))
+        .distinct()
         .withColumn("actual", F.explode(classes))
         .withColumn("predicted", F.explode(classes))
     )
-    n_rows = F.coalesce(F.try_element_at("filled", F.struct("actual", "predicted")), F.lit(0))
-    return square.select(*by, "actual", "predicted", n_rows.alias("n_rows"))
+    return cells.unionByName(zeros).groupBy(*by, "actual", "predicted").agg(F.sum("n_rows").alias("n_rows"))
 
 
 def classification_report(cells: DataFrame, by: Sequence[str] = (), class_names: Sequence[str] = ()) -> DataFrame:

@@ -35,9 +35,16 @@ def label_ranges(rows: DataFrame, order_by: Sequence[Column | str]) -> DataFrame
     return ranged.withColumn(RANGE, F.spark_partition_id()).drop(_ORIGIN)
 
 
-def one_task_per_range(ranged: DataFrame) -> DataFrame:
-    """Prepare materialized ranges for a window over ``RANGE``. Hashing it would pile some ranges onto one task."""
-    return ranged.repartitionById(max(ranged.rdd.getNumPartitions(), 1), RANGE)
+def join_carried(ranged: DataFrame, carried: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Prepare materialized ranges for a window over ``RANGE`` and ``by``, adding what earlier ranges carry over.
+
+    ``carried`` is broadcast, so it may only have rows for groups that reach beyond a range: at most two per range.
+    Each range gets a task of its own, where hashing would pile some onto the same task.
+    """
+    n_ranges = max(ranged.rdd.getNumPartitions(), 1)
+    if n_ranges == 1:
+        carried = carried.where(F.lit(False))
+    return join_null_safe(ranged.repartitionById(n_ranges, RANGE), F.broadcast(carried), [RANGE, *by], "left")
 
 
 def number_rows(rows: DataFrame, order_by: Sequence[Column | str]) -> tuple[DataFrame, int]:
@@ -68,8 +75,7 @@ def accumulate(
     or null if there is none. Rows tied in ``order_by`` follow each other in an arbitrary order.
     """
     ranged = materialize(label_ranges(rows, [*by, *order_by]))
-    piece = [RANGE, *by]
-    earlier = earlier_rows(piece, order_by)
+    earlier = earlier_rows([RANGE, *by], order_by)
     whole = earlier.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     added = {}
     for name in sums:
@@ -77,8 +83,7 @@ def accumulate(
         added[f"{name}_total"] = F.coalesce(f"_total_{name}", F.sum(name).over(whole), F.lit(0))
     for name in maxima:
         added[f"{name}_before"] = F.greatest(F.max(name).over(earlier), f"_carried_{name}")
-    carried = F.broadcast(_carry_over(ranged, by, sums, maxima))
-    joined = join_null_safe(one_task_per_range(ranged), carried, piece, "left")
+    joined = join_carried(ranged, _carry_over(ranged, by, sums, maxima), by)
     return joined.withColumns(added).select(*rows.columns, *added)
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from clickgrove.functions.times import MINUTE, period_no, seconds_between, utc_date, utc_hour
 from clickgrove.operators.joins import join_null_safe
-from clickgrove.operators.ordering import RANGE, earlier_rows, label_ranges, one_task_per_range
+from clickgrove.operators.ordering import RANGE, earlier_rows, join_carried, label_ranges
 from clickgrove.sources.scratch import materialize
 
 # The navigation actions that get a count of their own, by feature name.
@@ -111,9 +111,8 @@ def sessionize(clicks: DataFrame, rule: SessionRule = DEFAULT_RULE) -> DataFrame
     ranged = materialize(label_ranges(clicks, ["profile_name", *in_time]))
     piece = Window.partitionBy(RANGE, "profile_name").orderBy(*in_time)
     n_opened = F.count_if(rule.opens_session("prev_ts", "click_ts")).over(piece)
-    carried = F.broadcast(_continued_profiles(ranged, rule))
     return (
-        join_null_safe(one_task_per_range(ranged), carried, [RANGE, "profile_name"], "left")
+        join_carried(ranged, _continued_profiles(ranged, rule), ["profile_name"])
         .withColumn("prev_ts", F.coalesce(F.lag("click_ts").over(piece), "carried_click"))
         .withColumn("gap_minutes", seconds_between("prev_ts", "click_ts") / MINUTE)
         .withColumn("session_idx", n_opened + F.coalesce("carried_idx", F.lit(0)))

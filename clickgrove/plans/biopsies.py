@@ -59,7 +59,7 @@ def biopsy_grid_search(spark: SparkSession, data_dir: str, work_dir: str | None
     workspace, split = Workspace(spark, work_dir), _stratified(spark, data_dir)
     experiment = Experiment(_trainer(split), split.test, RunLog(workspace))
     trials = experiment.grid_search("biopsy_grid", [ForestSettings(*pair) for pair in GRID])
-    _keep(workspace, experiment, "biopsy_grid", trials)
+    _save_models(workspace, "biopsy_grid", trials)
     rows = [_trial_row(trial, split, is_best=trial is ranked(trials)[0]) for trial in trials]
     counts = typed(metrics.CONFUSION_COUNTS, "bigint")
     return from_rows(spark, rows, f"n_estimators int, max_depth int, {_SIZES}, {counts}, {_QUALITY}, is_best boolean")
@@ -71,9 +71,11 @@ def biopsy_adaptive_search(
     """Tune a forest over trials that earlier results steer, rank them, and save the best with their reports."""
     workspace, split = Workspace(spark, work_dir), _stratified(spark, data_dir)
     experiment = Experiment(_trainer(split), split.test, RunLog(workspace))
-    trials = experiment.adaptive_search("biopsy_search", SEARCH_SPACE, n_trials, SEED, trials_at_once=4)
+    trials = experiment.adaptive_search(
+        "biopsy_search", SEARCH_SPACE, n_trials, SEED, trials_at_once=4, n_reported=n_kept
+    )
     standings = ranked(trials)
-    _keep(workspace, experiment, "biopsy_search", standings[:n_kept])
+    _save_models(workspace, "biopsy_search", standings[:n_kept])
     rows = []
     for trial_no, trial in enumerate(trials):
         best_so_far = ranked(trials[: trial_no + 1])[0].metrics["roc_auc"]
@@ -167,8 +169,7 @@ def _trainer(split: Split) -> ForestTrainer:
     return ForestTrainer(split.train, ["sample_id"], BIOPSY_FEATURES, "target", SEED)
 
 
-def _keep(workspace: Workspace, experiment: Experiment, search: str, trials: Sequence[Trial]) -> None:
-    experiment.store_reports(f"{search}_reports", trials)
+def _save_models(workspace: Workspace, search: str, trials: Sequence[Trial]) -> None:
     for trial in trials:
         model = Model(trial.forest, facts={"settings": asdict(trial.settings), **trial.metrics})
         ModelStore.registered(workspace, f"{search}_{trial.name}").save(model)

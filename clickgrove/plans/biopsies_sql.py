@@ -12,7 +12,7 @@ BIOPSY_REGISTERED_SCORES = f"""
 BIOPSY_FEATURE_VECTORS = f"""
     SELECT sample_id, [{", ".join(BIOPSY_FEATURES)}] AS features, target
     FROM biopsy_samples
-    WHERE {" AND ".join(f"NOT isnan({name})" for name in BIOPSY_FEATURES)}
+    WHERE list_count(features) = len(features) AND NOT list_contains(features, 'nan'::DOUBLE)
 """
 
 BIOPSY_DATA_QUALITY = f"""

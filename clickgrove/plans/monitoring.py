@@ -26,8 +26,14 @@ ALERT_TABLE = "auc_alerts"
 
 
 def monitoring_report(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Store one report on the two snapshots: drift per column, the dataset's verdict and the change in quality."""
-    return store_report(Workspace(spark, work_dir), *_snapshots(spark, data_dir), MONITORED_COLUMNS)
+    """Store one report on the two snapshots: drift per column, the dataset's verdict and the change in quality.
+
+    The snapshots are first stored as tables of their own, so the report stays reproducible as the log grows.
+    """
+    workspace = Workspace(spark, work_dir)
+    for table, rows in zip(SNAPSHOT_TABLES.values(), _snapshots(spark, data_dir)):
+        workspace.replace_table(table, rows.select(*MONITORED_COLUMNS))
+    return report_on_snapshots(workspace, MONITORED_COLUMNS)
 
 
 def numeric_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,12 +127,11 @@ def snapshot(scored: DataFrame, name: str) -> DataFrame:
 
 
 def report_on_snapshots(workspace: Workspace, columns: Sequence[str]) -> DataFrame:
-    """``store_report`` for the two snapshot tables that training left in the workspace."""
-    return store_report(workspace, *map(workspace.table, SNAPSHOT_TABLES.values()), columns)
-
+    """Compare the workspace's two snapshot tables, store the report and log a run that points to it.
 
-def store_report(workspace: Workspace, reference: DataFrame, current: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Write the report's sections 'column', 'dataset' and 'performance', and log a run that points to it."""
+    The report has the sections 'column', 'dataset' and 'performance'.
+    """
+    reference, current = map(workspace.table, SNAPSHOT_TABLES.values())
     sizes = {"n_reference": reference.count(), "n_current": current.count()}
     log.info("Comparing %(n_current)d current rows with %(n_reference)d reference rows.", sizes)
     per_column = materialize(drift.column_drift(reference, current, columns))

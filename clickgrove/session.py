@@ -15,7 +15,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 from clickgrove.sources.files import SharedPath
-from clickgrove.sources.scratch import new_scratch_folder
+from clickgrove.sources.scratch import new_scratch_path
 
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -27,6 +27,7 @@ DEFAULT_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 CONCURRENT_ACTIONS = 4
 
 Item = TypeVar("Item")
@@ -57,7 +58,7 @@ def ship_package(spark: SparkSession) -> None:
             return
         package = Path(__file__).parent
         if package.is_dir():
-            archive = SharedPath(spark, new_scratch_folder(spark)) / f"{package.name}-executors.zip"
+            archive = SharedPath(spark, f"{new_scratch_path(spark)}.zip")
             archive.write_new(_zipped(package))
             context.addPyFile(archive.uri)
         _shipped_to.add(context)

@@ -42,9 +42,12 @@ class SharedPath:
         """Have ``write`` fill a hidden draft, then give that this name, so readers see all of it or nothing."""
         draft = SharedPath(self.spark, self.uri.rpartition("/")[0]) / f".draft-{uuid.uuid4().hex}"
         write(draft)
-        file_system, path = self._resolve()
-        if file_system.exists(path) or not file_system.rename(draft._resolve()[1], path):
-            raise FileExistsError(f"{self.uri} exists already; is another job writing here?")
+        draft.move_to(self)
+
+    def move_to(self, target: SharedPath) -> None:
+        file_system, path = target._resolve()
+        if file_system.exists(path) or not file_system.rename(self._resolve()[1], path):
+            raise FileExistsError(f"{target.uri} exists already; is another job writing here?")
 
     def write_new(self, content: bytes) -> None:
         self.create(lambda draft: draft._write(content))

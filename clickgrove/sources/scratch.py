@@ -21,7 +21,7 @@ def shared_folder(spark: SparkSession) -> str:
     return configured or context.getCheckpointDir()
 
 
-def new_scratch_folder(spark: SparkSession) -> str:
+def new_scratch_path(spark: SparkSession) -> str:
     """A path in the shared folder that nothing else uses."""
     return f"{shared_folder(spark).rstrip('/')}/clickgrove-{uuid.uuid4().hex}"
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from clickgrove.sources.files import SharedPath
-from clickgrove.sources.scratch import new_scratch_folder
+from clickgrove.sources.scratch import new_scratch_path
 from clickgrove.sources.versions import Version, VersionedFolder
 
 
@@ -15,7 +15,7 @@ class Workspace:
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
-        self.root = SharedPath(spark, str(root) if root else new_scratch_folder(spark))
+        self.root = SharedPath(spark, str(root) if root else new_scratch_path(spark))
 
     def replace_table(self, name: str, rows: DataFrame) -> DataFrame:
         """Store ``rows`` as the new content of table ``name`` and return them as read back.

@@ -6,12 +6,14 @@ The stored sinks are exactly-once: after a restart from their checkpoint they ne
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from clickgrove.session import SHUFFLE_PARTITIONS
 from clickgrove.sources.keyed_table import KeyedTable
 from clickgrove.sources.workspace import Workspace
 from clickgrove.streaming.sources import Replay
@@ -53,6 +55,7 @@ def upsert_into(aggregate: DataFrame, workspace: Workspace, table: KeyedTable) -
         if not table.upsert(changes, batch_id):
             # The table has this batch already, but Spark commits a batch's state only by computing its rows.
             changes.write.format("noop").mode("append").save()
+        table.publish()
 
     return checkpointed(aggregate, workspace, table.name).outputMode("update").foreachBatch(store)
 
@@ -75,25 +78,55 @@ def preview_in_memory(stream: DataFrame, name: str, max_rows: int = 1_000) -> Da
 
 def drain(*writers: DataStreamWriter) -> None:
     """Run the writers side by side on everything that is available now, then stop them."""
-    queries: list[StreamingQuery] = []
-    try:
-        for writer in writers:
-            queries.append(writer.trigger(availableNow=True).start())
+    with _running(_start(writer.trigger(availableNow=True)) for writer in writers) as queries:
         for query in queries:
             query.awaitTermination()
-    finally:
-        for query in queries:
-            query.stop()
 
 
 def run_every(writer: DataStreamWriter, interval: str = POLL_INTERVAL) -> StreamingQuery:
     """Start a writer that looks for new input on a timer until the caller stops it."""
-    return writer.trigger(processingTime=interval).start()
+    return _start(writer.trigger(processingTime=interval))
 
 
 def replay(logs: Sequence[Replay], *writers: DataStreamWriter) -> None:
     """Make each delivery of the logs in turn, restarting the writers from their checkpoints to drain it."""
-    for delivery_no in range(len(logs[0].deliveries)):
+    for delivery_no in range(logs[0].n_deliveries):
         for log in logs:
             log.deliver(delivery_no)
         drain(*writers)
+
+
+def replay_on_timer(log: Replay, *writers: DataStreamWriter, interval: str = POLL_INTERVAL) -> None:
+    """Make each delivery of a log in turn, to writers that keep running and look for files on a timer."""
+    with _running(run_every(writer, interval) for writer in writers) as queries:
+        for delivery_no in range(log.n_deliveries):
+            log.deliver(delivery_no)
+            for query in queries:
+                query.processAllAvailable()
+
+
+def _start(writer: DataStreamWriter) -> StreamingQuery:
+    """Start a query. A local session that leaves the number of shuffle partitions open gets one per core.
+
+    Spark never merges a stream's partitions, and would write 200 state files per batch and operator on one machine.
+    """
+    spark = SparkSession.active()
+    if spark.conf.get(SHUFFLE_PARTITIONS, None) or not spark.sparkContext.master.startswith("local"):
+        return writer.start()
+    spark.conf.set(SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
+    try:
+        return writer.start()
+    finally:
+        spark.conf.unset(SHUFFLE_PARTITIONS)
+
+
+@contextmanager
+def _running(starting: Iterable[StreamingQuery]) -> Iterator[list[StreamingQuery]]:
+    """The queries, all of which are stopped afterwards, also if one of them fails to start."""
+    queries = []
+    try:
+        queries.extend(starting)
+        yield queries
+    finally:
+        for query in queries:
+            query.stop()

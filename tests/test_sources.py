@@ -72,7 +72,7 @@ class TestScratch:
         rows = scratch.materialize(spark.range(3))
         assert set(folder.glob("*/rdd-*")) - before
         assert rows.count() == 3
-        assert scratch.new_scratch_folder(spark).startswith(str(folder))
+        assert scratch.new_scratch_path(spark).startswith(str(folder))
 
     def test_a_cluster_never_falls_back_to_a_local_folder(self):
         with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

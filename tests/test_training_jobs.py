@@ -45,14 +45,14 @@ class TestPlayback:
         runs = runs_by_name(workspace)
         assert {runs[trial["run_name"]].parent_id for trial in trials} == {runs["playback_search"].run_id}
         assert runs["final_best_model"].metrics["roc_auc"] == final["roc_auc"]
-        reports = {name: spark.read.parquet(uri) for name, uri in runs["final_model_reports"].artifacts.items()}
+        reports = {name: spark.read.parquet(uri) for name, uri in runs["final_best_model"].artifacts.items()}
         assert reports["confusion_matrix"].agg(F.sum("n_rows")).first()[0] == len(sessions) - n_train
         assert reports["classification_report"].where("label = '1'").first().f1 == pytest.approx(final["f1"])
         assert ModelStore.registered(workspace, playback.MODEL_NAME).load().forest.n_trees == final["n_estimators"]
 
         reference, current = map(spark.table, monitoring.SNAPSHOT_TABLES.values())
         assert (reference.columns, reference.count()) == (current.columns, n_train)
-        attributions = spark.read.parquet(runs["final_model_attributions"].artifacts["attributions"])
+        attributions = workspace.table(playback.ATTRIBUTIONS_TABLE)
         rebuilt = attributions.groupBy("session_id").agg(F.sum("phi") + F.max("base_value"))
         assert dict(tuples(rebuilt)) == pytest.approx(dict(tuples(current.select("session_id", "proba"))), abs=1e-7)
 
@@ -176,8 +176,8 @@ class TestBiopsies:
         assert min(row["roc_auc"] for row in rows) >= 0.93
         assert [row for row in rows if row["is_best"]] == [max(rows, key=lambda row: row["roc_auc"])]
         runs = runs_by_name(workspace)
-        assert sum(run.parent_id == runs["biopsy_grid"].run_id for run in runs.values()) == 4
-        assert spark.read.parquet(runs["biopsy_grid_reports"].artifacts["confusion_matrix"]).count() == 16
+        assert sum(run.parent_id == runs["biopsy_grid"].run_id for run in runs.values()) == len(runs) - 1 == 4
+        assert spark.read.parquet(runs["trial_0"].artifacts["confusion_matrix"]).count() == 16
         saved = ModelStore.registered(workspace, "biopsy_grid_trial_2").load()
         assert (saved.forest.n_trees, saved.feature_names) == (150, BIOPSY_FEATURES)
 
