@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Hashable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
@@ -53,11 +54,14 @@ class HotKeys:
 
     @classmethod
     def of(cls, rows: DataFrame, key: str) -> HotKeys:
-        """Find the keys that fill over half of an average shuffle partition: at most two per partition."""
+        """Find the keys that fill over half of an average shuffle partition: at most two per partition.
+
+        Each gets enough salts to fall below that, as a power of two, so that many keys share few cases.
+        """
         n_partitions = int(rows.sparkSession.conf.get(SHUFFLE_PARTITIONS))
         rows_per_salt = max(rows.count() / (2 * n_partitions), 1)
         hot = rows.groupBy(key).count().where(F.col("count") > rows_per_salt)
-        return cls({value: math.ceil(size / rows_per_salt) for value, size in hot.collect()})
+        return cls({value: 2 ** math.ceil(math.log2(size / rows_per_salt)) for value, size in hot.collect()})
 
     def salt(self, key: str, *varying: Column | str) -> Column:
         """For the skewed side: one of the key's salts, drawn from ``varying``."""
@@ -68,8 +72,11 @@ class HotKeys:
         return F.explode(F.when(F.isnotnull(key), F.sequence(F.lit(0), self._count(key) - 1)))
 
     def _count(self, key: str) -> Column:
-        cases = [F.when(F.col(key).eqNullSafe(F.lit(value)), n_salts) for value, n_salts in self.n_salts.items()]
-        return F.coalesce(*cases, F.lit(1))
+        alike = defaultdict(list)
+        for value, n_salts in self.n_salts.items():
+            alike[n_salts].append(value)
+        cases = [F.when(F.col(key).isin(*values), n_salts) for n_salts, values in alike.items()]
+        return F.coalesce(*cases, F.when(F.isnull(key), self.n_salts.get(None)), F.lit(1))
 
 
 def join_skewed(

@@ -226,7 +226,11 @@ def _had_playback() -> Column:
 
 
 def _clicks_of(clicks: DataFrame, sessions: DataFrame, until: Column, rule: SessionRule) -> DataFrame:
-    """Join sessions to their clicks, up to the cell that holds ``until``. Both sides grow with the data."""
+    """Join sessions to their clicks, up to the cell that holds ``until``.
+
+    Both sides grow with the data, so neither is broadcast. The cell spreads a hot profile over many keys, and
+    should a single cell be hot, adaptive execution splits its partition.
+    """
     cells = sessions.withColumn("cell", F.explode(F.sequence(rule.cell("first_click"), rule.cell(until))))
     located = clicks.withColumn("cell", rule.cell("click_ts"))
     return join_null_safe(located, cells.hint("merge"), ["profile_name", "cell"])

@@ -2,21 +2,19 @@
 
 from __future__ import annotations
 
-import io
 import threading
+import uuid
 import weakref
 import zipfile
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkFiles, inheritable_thread_target
 from pyspark.sql import SparkSession
 
-from clickgrove.sources.files import SharedPath
-from clickgrove.sources.scratch import new_scratch_path
-
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -43,6 +41,25 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str | None]) -> Iterator[None]:
+    """Change settings for the length of a ``with`` block. None unsets one."""
+
+    def apply(values: Mapping[str, str | None]) -> None:
+        for key, value in values.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+    before = {key: spark.conf.get(key, None) for key in settings}
+    apply(settings)
+    try:
+        yield
+    finally:
+        apply(before)
+
+
 def side_by_side(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """``action`` of each item, a few at a time, so that one's Spark jobs fill the gaps between another's."""
     with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:
@@ -51,22 +68,17 @@ def side_by_side(spark: SparkSession, action: Callable[[Item], Result], items: I
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Send this package to the executors, once per Spark context, so that they need no installation."""
-    context = spark.sparkContext
+    """Send this package to the executors, once per Spark context, so that they need no installation.
+
+    The archive lies among the application's own files, from where Spark also serves executors that join later.
+    """
+    context, package = spark.sparkContext, Path(__file__).parent
     with _shipping:
-        if context in _shipped_to:
+        if context in _shipped_to or not package.is_dir():
             return
-        package = Path(__file__).parent
-        if package.is_dir():
-            archive = SharedPath(spark, f"{new_scratch_path(spark)}.zip")
-            archive.write_new(_zipped(package))
-            context.addPyFile(archive.uri)
+        path = Path(SparkFiles.getRootDirectory()) / f"{package.name}-{uuid.uuid4().hex}.zip"
+        with zipfile.ZipFile(path, "w", strict_timestamps=False) as archive:
+            for module in sorted(package.rglob("*.py")):
+                archive.write(module, module.relative_to(package.parent))
+        context.addPyFile(str(path))
         _shipped_to.add(context)
-
-
-def _zipped(package: Path) -> bytes:
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for module in sorted(package.rglob("*.py")):
-            archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    return content.getvalue()

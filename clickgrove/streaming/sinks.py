@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from clickgrove.session import SHUFFLE_PARTITIONS
+from clickgrove.session import SHUFFLE_PARTITIONS, session_settings
 from clickgrove.sources.keyed_table import KeyedTable
 from clickgrove.sources.workspace import Workspace
 from clickgrove.streaming.sources import Replay
@@ -78,22 +78,24 @@ def preview_in_memory(stream: DataFrame, name: str, max_rows: int = 1_000) -> Da
 
 def drain(*writers: DataStreamWriter) -> None:
     """Run the writers side by side on everything that is available now, then stop them."""
-    with _running(_start(writer.trigger(availableNow=True)) for writer in writers) as queries:
+    with _running(writer.trigger(availableNow=True).start() for writer in writers) as queries:
         for query in queries:
             query.awaitTermination()
 
 
 def run_every(writer: DataStreamWriter, interval: str = POLL_INTERVAL) -> StreamingQuery:
     """Start a writer that looks for new input on a timer until the caller stops it."""
-    return _start(writer.trigger(processingTime=interval))
+    return writer.trigger(processingTime=interval).start()
 
 
 def replay(logs: Sequence[Replay], *writers: DataStreamWriter) -> None:
     """Make each delivery of the logs in turn, restarting the writers from their checkpoints to drain it."""
-    for delivery_no in range(logs[0].n_deliveries):
-        for log in logs:
-            log.deliver(delivery_no)
-        drain(*writers)
+    spark = logs[0].stream.sparkSession
+    with session_settings(spark, _state_partitions(spark)):
+        for delivery_no in range(logs[0].n_deliveries):
+            for log in logs:
+                log.deliver(delivery_no)
+            drain(*writers)
 
 
 def replay_on_timer(log: Replay, *writers: DataStreamWriter, interval: str = POLL_INTERVAL) -> None:
@@ -105,19 +107,14 @@ def replay_on_timer(log: Replay, *writers: DataStreamWriter, interval: str = POL
                 query.processAllAvailable()
 
 
-def _start(writer: DataStreamWriter) -> StreamingQuery:
-    """Start a query. A local session that leaves the number of shuffle partitions open gets one per core.
+def _state_partitions(spark: SparkSession) -> dict[str, str]:
+    """One shuffle partition per core, for a local session that leaves their number open.
 
     Spark never merges a stream's partitions, and would write 200 state files per batch and operator on one machine.
     """
-    spark = SparkSession.active()
     if spark.conf.get(SHUFFLE_PARTITIONS, None) or not spark.sparkContext.master.startswith("local"):
-        return writer.start()
-    spark.conf.set(SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
-    try:
-        return writer.start()
-    finally:
-        spark.conf.unset(SHUFFLE_PARTITIONS)
+        return {}
+    return {SHUFFLE_PARTITIONS: str(spark.sparkContext.defaultParallelism)}
 
 
 @contextmanager

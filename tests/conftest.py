@@ -5,20 +5,25 @@ from pathlib import Path
 
 import pytest
 
-from clickgrove.session import build_session
+from clickgrove.session import build_session, session_settings
 from clickgrove.sources.workspace import Workspace
 from tests.awkward_tables import write_awkward_tables
-from tests.support import session_settings
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """One local session. Its zone is far from UTC, so that any dependence on the zone shows."""
+    """One local session.
+
+    Its zone is far from UTC, so that any dependence on the zone shows. Shuffles are not compressed, so that a few
+    thousand copies of a row already make a partition look skewed.
+    """
     settings = {
         "spark.driver.memory": "6g",
         "spark.log.level": "ERROR",
         "spark.ui.showConsoleProgress": "false",
-        "spark.sql.shuffle.partitions": "8",
+        "spark.shuffle.compress": "false",
+        "spark.sql.shuffle.partitions": "4",
+        "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
@@ -57,6 +62,10 @@ def workspace(spark, tmp_path):
 @pytest.fixture
 def as_if_large(spark):
     """Have Spark plan small data as it would large data: in many partitions, and with no automatic broadcast."""
-    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
     with session_settings(spark, settings):
         yield

@@ -1,7 +1,6 @@
 """Helpers for building small tables and comparing results."""
 
 import math
-from contextlib import contextmanager
 from datetime import datetime, timezone
 from pathlib import Path
 
@@ -15,21 +14,6 @@ def utc(text):
     return datetime.fromisoformat(text).replace(tzinfo=timezone.utc)
 
 
-@contextmanager
-def session_settings(spark, settings):
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 def records(table):
     """A DataFrame's rows as dicts, with times as UTC instants."""
     return table.toArrow().to_pylist()

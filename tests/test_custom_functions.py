@@ -9,8 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from clickgrove.operators import custom
+from clickgrove.session import session_settings
 from clickgrove.sources.small import TooLarge, from_rows
-from tests.support import assert_same_rows, physical_plan, records, session_settings, tuples
+from tests.support import assert_same_rows, physical_plan, records, tuples
 
 
 @pytest.fixture

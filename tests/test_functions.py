@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from clickgrove.functions import names, numbers, times
 from clickgrove.functions.distributions import chi_square_tail, kolmogorov_tail
 from clickgrove.functions.json_text import parse_object, parse_objects
+from clickgrove.session import session_settings
 from clickgrove.sources.small import from_rows
-from tests.support import session_settings, tuples, utc
+from tests.support import tuples, utc
 
 
 def evaluate(spark, expression, values, data_type="string"):

@@ -4,8 +4,12 @@ import re
 
 import pytest
 
+from clickgrove.operators.clicks import TEXT_COLUMNS
+from clickgrove.operators.sales import with_running_total
+from clickgrove.operators.sessions import session_features
 from clickgrove.plans import biopsies, clickstream, explanations, flowers, ingest, monitoring, sales, trips
-from tests.support import physical_plan, session_settings
+from clickgrove.session import session_settings
+from tests.support import physical_plan
 
 
 @pytest.fixture
@@ -70,3 +74,34 @@ def test_attributions_are_computed_once_and_laid_out_without_a_window(plan_of):
 )
 def test_nothing_passes_through_one_task_or_a_cross_join(plan_of, job):
     assert not re.search("SinglePartition|CartesianProduct|NestedLoopJoin", plan_of(job))
+
+
+def burst(spark, *columns):
+    """Rows of which a third are copies with ``n`` 0, while the others all differ."""
+    numbers = spark.range(0, 60_000, numPartitions=12).selectExpr("if(id % 3 = 0, 0, id) AS n")
+    return numbers.selectExpr(*columns)
+
+
+def features_of_a_burst(spark):
+    texts = [f"string(n) AS {name}" for name in TEXT_COLUMNS]
+    return session_features(burst(spark, *texts, "timestamp_seconds(n) AS click_ts"))
+
+
+def running_totals_of_a_burst(spark):
+    return with_running_total(burst(spark, "n AS product_id", "timestamp_seconds(n) AS event_ts", "1 AS amount"))
+
+
+@pytest.mark.parametrize("make_result", [features_of_a_burst, running_totals_of_a_burst])
+def test_a_burst_of_copies_is_split_where_it_is_joined(spark, make_result):
+    scaled_down = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
+    }
+    with session_settings(spark, scaled_down):
+        result = make_result(spark)
+        result.toArrow()
+        assert "SortMergeJoin(skew=true)" in physical_plan(result)
