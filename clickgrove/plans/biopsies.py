@@ -19,7 +19,7 @@ from clickgrove.ml.training import ForestSettings, ForestTrainer
 from clickgrove.ml.tuning import Experiment, Trial, ranked
 from clickgrove.operators import drift, metrics
 from clickgrove.operators.encoding import assemble_features
-from clickgrove.operators.payloads import encode_inputs
+from clickgrove.operators.payloads import batch_in_order, encode_inputs
 from clickgrove.operators.quality import exact_profile
 from clickgrove.operators.relational import spread
 from clickgrove.operators.splits import Split, split_stratified
@@ -144,12 +144,12 @@ def biopsy_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def biopsy_inputs_payloads(spark: SparkSession, data_dir: str, by_column: bool = True) -> DataFrame:
     """Encode the samples as bounded JSON requests whose inputs are listed by column or, if not, by row."""
-    samples = read_table(spark, data_dir, "biopsy_samples")
+    samples = batch_in_order(read_table(spark, data_dir, "biopsy_samples").drop("target"), "sample_id")
     return encode_inputs(samples, "sample_id", BIOPSY_FEATURES, by_column=by_column).select(
         "request_no",
         "n_rows",
-        F.array_min("row_ids").alias("first_sample_id"),
-        F.array_max("row_ids").alias("last_sample_id"),
+        F.array_min("request_rows.sample_id").alias("first_sample_id"),
+        F.array_max("request_rows.sample_id").alias("last_sample_id"),
         "payload",
     )
 

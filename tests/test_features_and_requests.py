@@ -16,7 +16,12 @@ from clickgrove.sources.tables import BIOPSY_FEATURES, SCHEMAS, read_table
 from tests.awkward_tables import UNREADABLE_BODIES
 from tests.support import assert_same_rows, records, tuples
 
-EXCHANGES = "row_ids array<int>, response string"
+
+def decoded(spark, exchanges):
+    """Decode responses that are given with the ids of their requests' rows."""
+    rows = [([(row_id,) for row_id in row_ids], response) for row_ids, response in exchanges]
+    table = from_rows(spark, rows, "request_rows array<struct<id int>>, response string")
+    return tuples(payloads.decode_responses(table))
 
 
 def test_a_merge_replaces_inserts_keeps_and_refuses(spark, workspace):
@@ -87,7 +92,8 @@ def test_payloads_are_cut_in_key_order_in_all_three_forms(spark):
     rows = from_rows(spark, [(9, None, -math.inf), (2, 1, 0.5), (5, 2, math.nan)], 'id int, `a"b` bigint, c double')
 
     def encoded(encode, **options):
-        return [row["payload"] for row in records(encode(rows, "id", ['a"b', "c"], 2, **options).orderBy("request_no"))]
+        requests = encode(payloads.batch_in_order(rows, "id", size=2), "id", ['a"b', "c"], **options)
+        return [row["payload"] for row in records(requests.orderBy("request_no"))]
 
     assert encoded(payloads.encode_split) == [
         '{"dataframe_split":{"index":[2,5],"columns":["a\\"b","c"],"data":[[1,0.5],[2,NaN]]}}',
@@ -113,11 +119,10 @@ def test_biopsy_payloads_read_back_exactly(spark, request, as_if_large, tables):
 def test_responses_are_paired_by_position(spark):
     exchanges = [([7, 8], '{"predictions": [null, 1]}'), ([], '{"predictions": []}')]
     exchanges += [([9], '{"probabilities": [0.25], "predictions": [0]}')]
-    decoded = payloads.decode_responses(from_rows(spark, exchanges, EXCHANGES))
-    assert tuples(decoded) == [(0, 7, None, None), (1, 8, 1, None), (0, 9, 0, 0.25)]
+    assert decoded(spark, exchanges) == [(0, 7, None, None), (1, 8, 1, None), (0, 9, 0, 0.25)]
 
 
 @pytest.mark.parametrize("response", ['{"predictions": [1]}', '{"predictions": [1, 0, 1]}', '{"error": "busy"}', None])
 def test_a_response_of_another_length_fails(spark, response):
     with pytest.raises(Exception, match="A request of 2 rows"):
-        payloads.decode_responses(from_rows(spark, [([7, 8], response)], EXCHANGES)).collect()
+        decoded(spark, [([7, 8], response)])

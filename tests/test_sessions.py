@@ -77,13 +77,15 @@ def test_the_feature_job_reports_its_counts_and_replaces_its_table(spark, small_
     assert spark.table(clickstream.FEATURE_TABLE).count() == features.count()
 
 
-def test_monthly_reach_is_estimated_within_five_percent(spark, medium_dir):
+@pytest.mark.parametrize("tables", ["medium_dir", "awkward_dir"])
+def test_monthly_reach_is_estimated_within_five_percent(spark, request, tables):
+    data_dir = request.getfixturevalue(tables)
     _, exact = run_sql(
-        medium_dir,
+        data_dir,
         f"""SELECT date_trunc('month', click_ts)::DATE, navigation_level, count(*), count(DISTINCT profile_name),
                    count(DISTINCT webpage_url) FROM ({clickstream_sql.CLICKSTREAM_CLEAN}) GROUP BY ALL""",
     )
-    estimated = {row[:3]: row[3:] for row in tuples(clickstream.action_reach_approx(spark, medium_dir))}
+    estimated = {row[:3]: row[3:] for row in tuples(clickstream.action_reach_approx(spark, data_dir))}
     assert estimated == {row[:3]: pytest.approx(row[3:], rel=0.05) for row in exact}
 
 

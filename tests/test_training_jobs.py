@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from clickgrove.ml.registry import ModelNotFound, ModelStore
 from clickgrove.ml.runs import RunLog
 from clickgrove.ml.scoring import score_classes
+from clickgrove.operators import searches
 from clickgrove.operators.metrics import QUALITY_METRICS, binary_quality
 from clickgrove.plans import biopsies, end_to_end, flowers, monitoring, playback, retraining, streams
 from clickgrove.plans.clickstream_sql import SESSION_TEMPORAL_SPLIT
@@ -192,7 +193,8 @@ class TestBiopsies:
         assert [row["rank_no"] for row in standings] == list(range(1, 21))
         kept = {f"biopsy_search_trial_{row['trial_no']}" for row in standings[:3]}
         assert set((workspace.root / "models").names()) == kept
-        assert sum(name.startswith("trial_") for name in runs_by_name(workspace)) == 20
+        logged = searches.history(RunLog(workspace).trials()).select("trial_no", "objective", "best_so_far")
+        assert sorted(tuples(logged)) == [(row["trial_no"], row["roc_auc"], row["best_so_far"]) for row in rows]
 
     def test_two_sides_of_a_shuffle_do_not_drift(self, spark, medium_dir, workspace):
         report = biopsies.biopsy_drift_report(spark, medium_dir, workspace.root.uri)
