@@ -77,7 +77,7 @@ class ModelStore:
         return cls(workspace.spark, (workspace.root / "models" / name).uri)
 
     def versions(self) -> list[int]:
-        return self._versions.numbers()
+        return list(self._versions.numbers())
 
     def save(self, model: Model, once_per: str | None = None) -> Model:
         """Store ``model`` as the next version, keeping the older ones, and return it with its number.

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import asdict
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,6 +33,9 @@ class IncrementalSessions:
         self._spark = workspace.spark
         self._rule = rule
         self._archive = VersionedFolder(workspace.root / "click_archives" / name)
+        built_with = (self._archive.folder / "rule.json").read_or_create_json(lambda: asdict(rule))
+        if built_with != asdict(rule):
+            raise ValueError(f"The sessions of {name!r} follow another rule: {built_with}.")
         schema = (
             "session_id string, profile_name string, session_idx bigint, source string, "
             "first_click timestamp, last_click timestamp, first_playback_ts timestamp, "

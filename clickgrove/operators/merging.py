@@ -19,6 +19,10 @@ FAULT_COUNTS = ("n_null_keys", "n_repeated_keys", "n_too_long")
 MAX_BATCHES = 100_000
 
 
+class BatchRefused(ValueError):
+    """A batch would have broken the constraints of a feature table."""
+
+
 @dataclass(frozen=True)
 class FeatureSchema:
     """A feature table's columns, its non-null primary key, and the most code points a text column may hold."""
@@ -56,6 +60,12 @@ class FeatureTable:
         self.schema = schema
         self.stored = KeyedTable(workspace, name, schema.columns, [schema.key])
 
+    def merge(self, rows: DataFrame) -> None:
+        """Insert or replace ``rows`` as the next batch. Any fault raises ``BatchRefused`` and changes nothing."""
+        batch_no = (self.stored.last_batch() or 0) + 1
+        if refused := self.merge_batches(rows.withColumn("batch_no", F.lit(batch_no))):
+            raise BatchRefused(f"Table {self.stored.name!r} refused a batch with {refused[batch_no]}.")
+
     def merge_batches(self, writes: DataFrame) -> dict[int, dict[str, int]]:
         """Merge ``writes`` in ascending ``batch_no`` and return the faults of each refused batch.
 

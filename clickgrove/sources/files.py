@@ -14,7 +14,7 @@ from pyspark.sql import SparkSession
 
 @dataclass(frozen=True)
 class SharedPath:
-    """A location on a Hadoop file system. It can be listed, read and created, but never overwritten."""
+    """A location on a Hadoop file system. It can be read and created, but never overwritten."""
 
     spark: SparkSession
     uri: str
@@ -30,14 +30,6 @@ class SharedPath:
         file_system, path = self._resolve()
         file_system.mkdirs(path)
 
-    def names(self) -> list[str]:
-        """The sorted names in this folder, without hidden ones. A missing folder is empty."""
-        file_system, path = self._resolve()
-        if not file_system.exists(path):
-            return []
-        names = (status.getPath().getName() for status in file_system.listStatus(path))
-        return sorted(name for name in names if not name.startswith(("_", ".")))
-
     def create(self, write: Callable[[SharedPath], None]) -> None:
         """Have ``write`` fill a hidden draft, then give that this name, so readers see all of it or nothing."""
         draft = SharedPath(self.spark, self.uri.rpartition("/")[0]) / f".draft-{uuid.uuid4().hex}"

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from typing import Any
@@ -27,8 +28,12 @@ class VersionedFolder:
 
     folder: SharedPath
 
-    def numbers(self) -> list[int]:
-        return sorted(int(name.removesuffix(".json")) for name in (self.folder / "versions").names())
+    def numbers(self) -> range:
+        """Versions count from 1 without gaps, so a bisection finds the last. A stream may leave very many."""
+        beyond = 1
+        while self._entry(beyond).exists():
+            beyond *= 2
+        return range(1, bisect_left(range(beyond), True, beyond // 2 + 1, key=lambda n: not self._entry(n).exists()))
 
     def get(self, number: int) -> Version:
         entry = self._entry(number).read_json()
@@ -40,7 +45,7 @@ class VersionedFolder:
 
     def add(self, write: Callable[[str], None], note: Mapping[str, Any]) -> Version:
         """Call ``write`` with a new folder, then publish that folder as the next version."""
-        number = max(self.numbers(), default=0) + 1
+        number = len(self.numbers()) + 1
         data = f"data/{number}-{uuid.uuid4().hex[:12]}"
         write((self.folder / data).uri)
         self._entry(number).write_json({"data": data, "note": note})

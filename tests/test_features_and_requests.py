@@ -8,7 +8,7 @@ import pytest
 
 from clickgrove.operators import payloads
 from clickgrove.operators.encoding import OneHot
-from clickgrove.operators.merging import FeatureTable
+from clickgrove.operators.merging import BatchRefused, FeatureTable
 from clickgrove.operators.validation import validate_requests
 from clickgrove.plans import biopsies, flowers, ingest, sales, serving
 from clickgrove.sources.small import TooLarge, from_rows
@@ -34,6 +34,16 @@ def test_a_merge_replaces_inserts_keeps_and_refuses(spark, workspace):
         assert_same_rows(tuples(table.stored.read()), [(1000, 0, "a"), (1001, 1, None), (1002, 2, "0.9")])
 
 
+def test_merging_twice_changes_nothing_and_a_faulty_batch_raises(spark, workspace):
+    table = FeatureTable(workspace, "features", sales.CUSTOMER_SCHEMA)
+    rows = [(1001, 1, "1.2"), (1002, 2, "0.9")]
+    for _ in range(2):
+        table.merge(from_rows(spark, rows, table.schema.columns))
+    with pytest.raises(BatchRefused, match="n_repeated_keys"):
+        table.merge(from_rows(spark, [(1001, 5, "x"), (1001, 6, "y")], table.schema.columns))
+    assert_same_rows(tuples(table.stored.read()), rows)
+
+
 def test_refused_batches_are_reported(spark, awkward_dir, caplog):
     with caplog.at_level(logging.WARNING, "clickgrove"):
         merged = sales.customer_feature_merge(spark, awkward_dir)

@@ -91,7 +91,9 @@ class TestTraining:
         fitted = ForestTrainer(examples.where("target = 0"), ["key"], FEATURES, "target", seed=1).fit(SMALL)
         assert fitted.probabilities(np.zeros((1, 2))).tolist() == [[1.0, 0.0]]
 
-    def test_no_rows_are_an_error(self, examples):
+    def test_no_rows_or_incomplete_ones_are_an_error(self, examples):
+        with pytest.raises(ValueError, match="2 training rows lack"):
+            ForestTrainer(examples.withColumn("x", F.expr("if(key < 2, NULL, x)")), ["key"], FEATURES, "target", seed=1)
         with pytest.raises(ValueError, match="no rows"):
             ForestTrainer(examples.limit(0), ["key"], FEATURES, "target", seed=1)
 

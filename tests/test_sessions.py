@@ -3,7 +3,6 @@
 import logging
 
 import pytest
-from pyspark.sql import functions as F
 
 from clickgrove.operators import sessions
 from clickgrove.operators.clicks import clean_clicks
@@ -121,4 +120,9 @@ class TestIncrementalSessions:
         resumed.apply(7, export)
         resumed.apply(7, export)
         assert resumed.applied_exports() == [7]
-        assert tuples(resumed.read().select("session_id", F.col("n_clicks"))) == [("a_1", 1)]
+        assert tuples(resumed.read().select("session_id", "n_clicks")) == [("a_1", 1)]
+
+    def test_the_rule_cannot_change_under_stored_sessions(self, workspace):
+        IncrementalSessions(workspace, "features")
+        with pytest.raises(ValueError, match="another rule"):
+            IncrementalSessions(workspace, "features", SessionRule(gap_minutes=45))

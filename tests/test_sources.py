@@ -12,6 +12,7 @@ from clickgrove.sources.keyed_table import KeyedTable
 from clickgrove.sources.small import TooLarge, collect_bounded, from_rows
 from clickgrove.sources.sql_models import publish_view
 from clickgrove.sources.tables import CLICK_COLUMNS, SCHEMAS, read_table
+from clickgrove.sources.versions import VersionedFolder
 from clickgrove.sources.workspace import Workspace
 from tests.support import assert_same_rows, tuples
 
@@ -65,6 +66,14 @@ def test_sql_models_bind_their_values(spark):
     assert tuples(spark.table("chosen")) == [(3,), (1,)]
 
 
+def test_versions_count_up_and_the_latest_is_found(workspace):
+    versions = VersionedFolder(workspace.root / "notes")
+    assert (list(versions.numbers()), versions.latest()) == ([], None)
+    for number in range(1, 19):
+        versions.add(lambda _folder: None, {"said": number})
+        assert (versions.numbers(), versions.latest().note) == (range(1, number + 1), {"said": number})
+
+
 class TestScratch:
     def test_checkpoints_go_to_the_configured_folder(self, spark):
         folder = Path(spark.conf.get(scratch.SHARED_FOLDER_SETTING))

@@ -4,6 +4,7 @@ import math
 import re
 import uuid
 from datetime import date, datetime, timezone
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -192,7 +193,7 @@ class TestBiopsies:
         standings = sorted(rows, key=lambda row: -row["roc_auc"])
         assert [row["rank_no"] for row in standings] == list(range(1, 21))
         kept = {f"biopsy_search_trial_{row['trial_no']}" for row in standings[:3]}
-        assert set((workspace.root / "models").names()) == kept
+        assert {folder.name for folder in Path(workspace.root.uri, "models").iterdir()} == kept
         logged = searches.history(RunLog(workspace).trials()).select("trial_no", "objective", "best_so_far")
         assert sorted(tuples(logged)) == [(row["trial_no"], row["roc_auc"], row["best_so_far"]) for row in rows]
 
