@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from clickgrove.operators import sessions
 from clickgrove.operators.clicks import TEXT_COLUMNS, clean_clicks
-from clickgrove.operators.joins import join_null_safe
+from clickgrove.operators.joins import MAX_BROADCAST_BYTES, join_null_safe
 from clickgrove.operators.sessions import DEFAULT_RULE, SESSION_KEY, SessionRule
 from clickgrove.sources.keyed_table import KeyedTable
 from clickgrove.sources.scratch import materialize
@@ -20,6 +20,9 @@ from clickgrove.sources.workspace import Workspace
 # Times are archived as plain numbers, for which Parquet always keeps the statistics that skip old files.
 _ARCHIVE_SCHEMA = f"{typed(TEXT_COLUMNS, 'string')}, click_micros bigint"
 
+# A profile's cell is broadcast as a hash of 8 bytes.
+MAX_BROADCAST_CELLS = MAX_BROADCAST_BYTES // 8
+
 
 class IncrementalSessions:
     """After every export, ``read`` gives what ``session_features`` would give for all exports so far.
@@ -38,7 +41,7 @@ class IncrementalSessions:
             raise ValueError(f"The sessions of {name!r} follow another rule: {built_with}.")
         schema = (
             "session_id string, profile_name string, session_idx bigint, source string, "
-            "first_click timestamp, last_click timestamp, first_playback_ts timestamp, "
+            "first_click timestamp, last_click timestamp, first_playback_ts timestamp, n_clicks_total bigint, "
             f"{typed(rule.count_columns, 'bigint')}, session_start timestamp, session_end timestamp, "
             "session_duration_sec bigint, hour_of_day int, day_of_week int, had_playback int"
         )
@@ -71,11 +74,12 @@ class IncrementalSessions:
 
     def _update(self, exports: list[Version]) -> None:
         """Bring the table from all but the last of ``exports`` to all of them."""
-        spans = materialize(self._affected_spans(sessions.click_spans(self._clicks(exports[-1:]), self._rule)))
+        new_clicks = self._clicks(exports[-1:])
+        spans = materialize(self._affected_spans(sessions.click_spans(new_clicks, self._rule)))
         touched = sessions.merge_spans(spans.where("is_touched"))
-        since_micros = spans.where("is_touched").agg(F.unix_micros(F.min("first_click"))).first()[0]
+        clicks = self._with_old_clicks(new_clicks, exports[:-1], spans.where("is_touched AND stored_idx IS NOT NULL"))
         changed = (
-            sessions.describe_sessions(self._clicks(exports, since_micros), touched, self._rule)
+            sessions.describe_sessions(clicks, touched, self._rule)
             .unionByName(touched.where(~sessions.precedes_playback("first_click")), allowMissingColumns=True)
             .unionByName(spans.where("NOT is_touched AND session_idx != stored_idx"), allowMissingColumns=True)
             .withColumn("session_id", sessions.session_id())
@@ -83,6 +87,23 @@ class IncrementalSessions:
         # Numbers have no gaps, so joining sessions frees exactly the ids at the end of a profile.
         self._table.upsert(changed, exports[-1].number, deleted_keys=spans.where("stored_idx > n_sessions"))
 
+    def _with_old_clicks(self, new_clicks: DataFrame, exports: list[Version], reopened: DataFrame) -> DataFrame:
+        """Add at least those clicks of ``exports`` that the ``reopened`` sessions are described by.
+
+        As long as these sessions have few enough cells to broadcast, all other old clicks are dropped as they are
+        read. Otherwise, or where two hashes collide, they only drop out when clicks are joined to their sessions.
+        """
+        cells = sessions.cells_until_playback(reopened, self._rule)
+        n_cells, since_micros = cells.agg(F.count("*"), F.unix_micros(F.min("first_click"))).first()
+        if not n_cells:
+            return new_clicks
+        old_clicks = self._clicks(exports, since_micros)
+        if n_cells <= MAX_BROADCAST_CELLS:
+            wanted = F.broadcast(cells.select(F.xxhash64("profile_name", "cell").alias("wanted")))
+            is_wanted = F.xxhash64("profile_name", self._rule.cell("click_ts")) == F.col("wanted")
+            old_clicks = old_clicks.join(wanted, is_wanted, "left_semi")
+        return new_clicks.unionByName(old_clicks)
+
     def _affected_spans(self, new_spans: DataFrame) -> DataFrame:
         """The new spans, numbered, with the stored sessions that they touch or give another number."""
         profiles = new_spans.select("profile_name")

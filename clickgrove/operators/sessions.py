@@ -4,7 +4,7 @@ One profile, or one session, may hold a large share of all clicks, so neither is
 Time is cut into *cells* no longer than the inactivity gap: a profile's clicks in one cell always share a
 session. Clicks are first reduced to *spans*, one per profile, cell and source. A profile's spans are bounded by
 the calendar however often it clicks, and only they pass through the window that numbers sessions. Clicks then
-find their session by a join on profile and cell.
+find their session by a join on cell and profile, and a large session is counted in *slices*.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clickgrove.functions.times import MINUTE, period_no, seconds_between, utc_date, utc_hour
+from clickgrove.functions.times import DAY, MINUTE, period_no, seconds_between, utc_date, utc_hour
 from clickgrove.operators.joins import join_null_safe
 from clickgrove.operators.ordering import RANGE, earlier_rows, join_carried, label_ranges
 from clickgrove.sources.scratch import materialize
@@ -32,6 +32,9 @@ COUNTED_ACTIONS = {
 
 SESSION_KEY = ("profile_name", "session_idx")
 
+# A session gets one slice per so many clicks, which bounds the sets of distinct pages and actions in a slice.
+CLICKS_PER_SLICE = 10_000
+
 
 @dataclass(frozen=True)
 class SessionRule:
@@ -86,9 +89,9 @@ def usable_sessions(clicks: DataFrame, rule: SessionRule = DEFAULT_RULE) -> Data
 
 def session_targets(clicks: DataFrame, rule: SessionRule = DEFAULT_RULE) -> DataFrame:
     """Every session with its first playback, and how many of its clicks come before that."""
-    members = _clicks_of(clicks.drop("source"), find_sessions(clicks, rule), F.col("last_click"), rule)
-    counted = members.groupBy(*SESSION_KEY, "first_click", "first_playback_ts").agg(
-        F.count("*").alias("n_clicks_total"), F.count_if(precedes_playback("click_ts")).alias("n_clicks_before")
+    members = _clicks_of(clicks, find_sessions(clicks, rule), rule)
+    counted = members.groupBy(*SESSION_KEY, "first_click", "first_playback_ts", "n_clicks_total").agg(
+        F.count_if(precedes_playback("click_ts")).alias("n_clicks_before")
     )
     return counted.select(
         session_id().alias("session_id"),
@@ -149,8 +152,17 @@ def gap_sensitivity(clicks: DataFrame, gaps_minutes: Sequence[int], goal: str =
     return spans.withColumns(starts).agg(F.array(*counts).alias("counts")).select(F.inline("counts"))
 
 
+def mark_newcomers(features: DataFrame, n_days: int) -> DataFrame:
+    """Add ``is_newcomer``: the session starts less than ``n_days`` after the first of its profile in ``features``.
+
+    A profile has at most one session per cell, so even the busiest is a small group here.
+    """
+    first_start = F.min("session_start").over(Window.partitionBy("profile_name"))
+    return features.withColumn("is_newcomer", seconds_between(first_start, "session_start") < n_days * DAY)
+
+
 def find_sessions(clicks: DataFrame, rule: SessionRule) -> DataFrame:
-    """Every session's number, first and last click, first playback and opening source."""
+    """Every session's number, size, first and last click, first playback and opening source."""
     return merge_spans(number_spans(click_spans(clicks, rule), rule))
 
 
@@ -161,6 +173,7 @@ def click_spans(clicks: DataFrame, rule: SessionRule, apart_by: Sequence[str] =
         F.min("click_ts").alias("first_click"),
         F.max("click_ts").alias("last_click"),
         F.min(playback_ts).alias("first_playback_ts"),
+        F.count("*").alias("n_clicks_total"),
     )
     return spans.drop("cell")
 
@@ -181,25 +194,14 @@ def merge_spans(numbered: DataFrame) -> DataFrame:
         F.min("first_click").alias("first_click"),
         F.max("last_click").alias("last_click"),
         F.min("first_playback_ts").alias("first_playback_ts"),
+        F.sum("n_clicks_total").alias("n_clicks_total"),
     )
 
 
 def describe_sessions(clicks: DataFrame, sessions: DataFrame, rule: SessionRule) -> DataFrame:
     """Add the features to those of ``sessions`` that have clicks before their first playback."""
-    usable = sessions.where(precedes_playback("first_click"))
-    members = _clicks_of(clicks.drop("source"), usable, F.coalesce("first_playback_ts", "last_click"), rule)
-    action = F.col("navigation_level")
-    described = (
-        members.where(precedes_playback("click_ts"))
-        .groupBy(*sessions.columns)
-        .agg(
-            F.count("*").alias("n_clicks"),
-            F.count_distinct(action).alias("n_distinct_actions"),
-            F.count_distinct("webpage_url").alias("n_distinct_urls"),
-            *(F.count_if(action == value).alias(name) for name, value in rule.counted_actions.items()),
-            F.max("click_ts").alias("session_end"),
-        )
-    )
+    members = _clicks_of(clicks, sessions.where(precedes_playback("first_click")), rule)
+    described = _count_clicks(members.where(precedes_playback("click_ts")), sessions.columns, rule)
     return described.withColumns(
         {
             "session_id": session_id(),
@@ -212,6 +214,12 @@ def describe_sessions(clicks: DataFrame, sessions: DataFrame, rule: SessionRule)
     )
 
 
+def cells_until_playback(sessions: DataFrame, rule: SessionRule) -> DataFrame:
+    """One row per session and ``cell``, from its start to its first playback or, without one, to its end."""
+    last_cell = rule.cell(F.coalesce("first_playback_ts", "last_click"))
+    return sessions.withColumn("cell", F.explode(F.sequence(rule.cell("first_click"), last_cell)))
+
+
 def session_id() -> Column:
     """``<profile>_<number>``, or the number alone for the null profile."""
     return F.concat_ws("_", *SESSION_KEY)
@@ -225,15 +233,45 @@ def _had_playback() -> Column:
     return F.isnotnull("first_playback_ts").cast("int")
 
 
-def _clicks_of(clicks: DataFrame, sessions: DataFrame, until: Column, rule: SessionRule) -> DataFrame:
-    """Join sessions to their clicks, up to the cell that holds ``until``.
+def _clicks_of(clicks: DataFrame, sessions: DataFrame, rule: SessionRule) -> DataFrame:
+    """Join sessions to the clicks in their ``cells_until_playback``.
 
     Both sides grow with the data, so neither is broadcast. The cell spreads a hot profile over many keys, and
     should a single cell be hot, adaptive execution splits its partition.
     """
-    cells = sessions.withColumn("cell", F.explode(F.sequence(rule.cell("first_click"), rule.cell(until))))
-    located = clicks.withColumn("cell", rule.cell("click_ts"))
-    return join_null_safe(located, cells.hint("merge"), ["profile_name", "cell"])
+    located = clicks.drop("source").withColumn("cell", rule.cell("click_ts"))
+    return join_null_safe(located, cells_until_playback(sessions, rule).hint("merge"), ["cell", "profile_name"])
+
+
+def _count_clicks(members: DataFrame, session_columns: Sequence[str], rule: SessionRule) -> DataFrame:
+    """The rule's counts and ``session_end`` per session.
+
+    Every page and every action belongs to one slice of its session, so the slices' distinct counts add up. A click
+    goes to the slices of both. Most sessions have a single slice, and each of their cells is shuffled as one row.
+    """
+    n_slices = F.ceil(F.col("n_clicks_total") / CLICKS_PER_SLICE)
+    url_slice, action_slice = F.col("url_slice"), F.col("action_slice")
+    both_slices = F.when(url_slice == action_slice, F.array(url_slice)).otherwise(F.array(url_slice, action_slice))
+    sliced = members.withColumns(
+        {
+            "url_slice": F.pmod(F.xxhash64("webpage_url"), n_slices),
+            "action_slice": F.pmod(F.xxhash64("navigation_level"), n_slices),
+        }
+    ).withColumn("slice", F.explode(both_slices))
+    owns_url = F.col("slice") == url_slice
+    action = F.when(F.col("slice") == action_slice, F.col("navigation_level"))
+    counts = {
+        "n_clicks": F.count_if(owns_url),
+        "n_distinct_actions": F.size(F.collect_set(action)),
+        "n_distinct_urls": F.size(F.collect_set(F.when(owns_url, F.col("webpage_url")))),
+        **{name: F.count_if(action == value) for name, value in rule.counted_actions.items()},
+    }
+    slices = sliced.groupBy(*session_columns, "slice").agg(
+        *(count.alias(name) for name, count in counts.items()), F.max("click_ts").alias("session_end")
+    )
+    return slices.groupBy(*session_columns).agg(
+        *(F.sum(name).alias(name) for name in counts), F.max("session_end").alias("session_end")
+    )
 
 
 def _continued_profiles(ranged: DataFrame, rule: SessionRule) -> DataFrame:

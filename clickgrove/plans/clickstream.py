@@ -26,11 +26,18 @@ MAX_EXPORTS = 10_000
 
 
 def clickstream_session_features(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None, gap_minutes: int = DEFAULT_RULE.gap_minutes
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    csv_path: str | None = None,
+    gap_minutes: int = DEFAULT_RULE.gap_minutes,
 ) -> DataFrame:
-    """Turn the click log, by way of its CSV export, into the stored table of leakage-free session features."""
+    """Turn click CSV files into the stored table of leakage-free session features.
+
+    Clicks come from the files at ``csv_path``, or else from an export of the click log.
+    """
     workspace = Workspace(spark, work_dir)
-    return build_feature_table(workspace, export_clicks(workspace, data_dir), SessionRule(gap_minutes))
+    return build_feature_table(workspace, csv_path or export_clicks(workspace, data_dir), SessionRule(gap_minutes))
 
 
 def session_features_incremental(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:

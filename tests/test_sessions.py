@@ -4,14 +4,16 @@ import logging
 
 import pytest
 
-from clickgrove.operators import sessions
+from clickgrove.operators import incremental_sessions, sessions
 from clickgrove.operators.clicks import clean_clicks
 from clickgrove.operators.incremental_sessions import IncrementalSessions
 from clickgrove.operators.sessions import SessionRule
 from clickgrove.plans import clickstream, clickstream_sql
+from clickgrove.sources.click_csv import HEADERS
 from clickgrove.sources.keyed_table import KeyedTable
 from clickgrove.sources.small import from_rows
-from tests.support import assert_same_rows, run_sql, tuples
+from clickgrove.sources.tables import read_table
+from tests.support import assert_matches_sql, assert_same_rows, run_sql, tuples
 
 
 def raw_clicks(spark, *clicks):
@@ -61,6 +63,20 @@ def test_gap_goal_and_counted_actions_can_be_chosen(boundary_clicks):
     ]
 
 
+def test_counts_stay_exact_when_sessions_are_sliced(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(sessions, "CLICKS_PER_SLICE", 2)
+    features = clickstream.features_of(read_table(spark, small_dir, "clickstream"))
+    assert_matches_sql(features, small_dir, clickstream_sql.CLICKSTREAM_SESSION_FEATURES)
+
+
+def test_the_feature_job_takes_the_callers_csv_files(spark, tmp_path):
+    # A made-up export.
+    lines = [",".join(HEADERS), "a,TV,search,,u1,2024-01-07 10:00:00", "a,TV,playback,,u2,2024-01-07 10:40:00"]
+    (tmp_path / "clicks.csv").write_text("\n".join(lines))
+    features = clickstream.clickstream_session_features(spark, "unused", csv_path=str(tmp_path), gap_minutes=45)
+    assert tuples(features.select("session_id", "n_clicks", "had_playback")) == [("a_1", 1, 1)]
+
+
 def test_the_gap_must_be_positive():
     with pytest.raises(ValueError, match="positive"):
         SessionRule(gap_minutes=0)
@@ -106,6 +122,14 @@ class TestIncrementalSessions:
             so_far += clicks
             assert_same_rows(tuples(table.read()), tuples(clickstream.features_of(raw_clicks(spark, *so_far))))
 
+    def test_old_clicks_are_found_when_their_cells_are_too_many_to_broadcast(self, spark, workspace, monkeypatch):
+        monkeypatch.setattr(incremental_sessions, "MAX_BROADCAST_CELLS", 0)
+        first, second = self.EXPORTS["three sessions"], self.EXPORTS["a bridge joins two"]
+        table = IncrementalSessions(workspace, "features")
+        table.apply(1, raw_clicks(spark, *first))
+        table.apply(2, raw_clicks(spark, *second))
+        assert_same_rows(tuples(table.read()), tuples(clickstream.features_of(raw_clicks(spark, *first, *second))))
+
     def test_an_export_applies_once_despite_a_stop_and_a_second_offer(self, spark, workspace, monkeypatch):
         export = raw_clicks(spark, ("a", "10:00:00", "search", "u1"))
 
