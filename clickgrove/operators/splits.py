@@ -18,6 +18,9 @@ TRAIN = "train"
 TEST = "test"
 
 MAX_CLASSES = 100
+MAX_RANKED_ROWS = 1_000_000
+
+_DRAW_BITS = 64
 _HISTOGRAM_BITS = 12
 
 
@@ -92,28 +95,36 @@ def _split_by_quota(rows: DataFrame, key: str, label: Column, test_share: float,
     """
     draw = _draw([key], seed)
     ticket = F.struct(draw.alias("draw"), F.col(key).alias("key"))
-    tickets = rows.select(
-        label.alias("label"), F.shiftright(draw, 64 - _HISTOGRAM_BITS).alias("bucket"), ticket.alias("ticket")
-    )
-    histograms = defaultdict(dict)
-    cells = tickets.groupBy("label", "bucket").count()
-    for value, bucket, size in collect_bounded(cells, MAX_CLASSES << _HISTOGRAM_BITS, "class buckets"):
-        histograms[value][bucket] = size
-
+    tickets = rows.select(label.alias("label"), ticket.alias("ticket"))
+    histograms = _histograms(tickets, _HISTOGRAM_BITS)
     sizes = {value: sum(histogram.values()) for value, histogram in histograms.items()}
     n_rows = sum(sizes.values())
     n_test = math.ceil(_exact(test_share) * n_rows)
     quotas = class_quotas(sizes, n_test)
-    last_places = {value: _locate(quota, histograms[value]) for value, quota in quotas.items() if quota}
+    last_ranks = {value: quota for value, quota in quotas.items() if quota}
+    last_tickets = _tickets_at(tickets, last_ranks, histograms, _HISTOGRAM_BITS)
     marked = rows.withColumns(
         {
-            "split_name": _side(ticket <= _per_class(label, _tickets_at(tickets, last_places))),
+            "split_name": _side(ticket <= _per_class(label, last_tickets)),
             "class_test_rows": _per_class(label, quotas).cast("bigint"),
         }
     )
     return Split(marked, n_rows - n_test, n_test)
 
 
+def _bucket(n_bits: int) -> Column:
+    return F.shiftright("ticket.draw", _DRAW_BITS - n_bits)
+
+
+def _histograms(tickets: DataFrame, n_bits: int) -> dict[Hashable, dict[int, int]]:
+    """Per class, how many draws share each value of their ``n_bits`` leading bits."""
+    histograms = defaultdict(dict)
+    cells = tickets.groupBy("label", _bucket(n_bits)).count()
+    for value, bucket, size in collect_bounded(cells, MAX_CLASSES << _HISTOGRAM_BITS, "class buckets"):
+        histograms[value][bucket] = size
+    return histograms
+
+
 def _locate(rank: int, histogram: Mapping[int, int]) -> tuple[int, int]:
     """The bucket that holds the row of this 1-based rank, and the row's place within it."""
     for bucket in sorted(histogram):
@@ -123,14 +134,19 @@ def _locate(rank: int, histogram: Mapping[int, int]) -> tuple[int, int]:
     raise ValueError("The rank exceeds the number of rows.")
 
 
-def _tickets_at(tickets: DataFrame, places: Mapping[Hashable, tuple[int, int]]) -> dict[Hashable, Column]:
-    """Per class, as a literal, the ticket at the given bucket and place."""
-    label = F.col("label")
-    found = (
-        tickets.where(F.col("bucket") == _per_class(label, {value: at[0] for value, at in places.items()}))
-        .withColumn("place", F.row_number().over(Window.partitionBy("label", "bucket").orderBy("ticket")))
-        .where(F.col("place") == _per_class(label, {value: at[1] for value, at in places.items()}))
-    )
+def _tickets_at(
+    tickets: DataFrame, ranks: Mapping[Hashable, int], histograms: Mapping[Hashable, Mapping[int, int]], n_bits: int
+) -> dict[Hashable, Column]:
+    """Per class, as a literal, the ticket of the given rank. A bucket too large for one task is divided again."""
+    label, buckets, places = F.col("label"), {}, {}
+    for value, rank in ranks.items():
+        buckets[value], places[value] = _locate(rank, histograms[value])
+    candidates = tickets.where(_bucket(n_bits) == _per_class(label, buckets))
+    finer = n_bits + _HISTOGRAM_BITS
+    if finer <= _DRAW_BITS and any(histograms[value][bucket] > MAX_RANKED_ROWS for value, bucket in buckets.items()):
+        return _tickets_at(candidates, places, _histograms(candidates, finer), finer)
+    ranked = candidates.withColumn("place", F.row_number().over(Window.partitionBy(label).orderBy("ticket")))
+    found = ranked.where(F.col("place") == _per_class(label, places))
     return {
         value: F.struct(F.lit(draw).cast("bigint").alias("draw"), F.lit(key).alias("key"))
         for value, (draw, key) in found.select("label", "ticket").collect()

@@ -44,6 +44,16 @@ def test_strata_get_their_quotas_even_when_tiny_or_null(spark):
     assert set(tuples(split.rows.select("y", "class_test_rows"))) == {(0, 18), (1, 6), (2, 0), (None, 2)}
 
 
+def test_dividing_large_buckets_again_holds_out_the_same_rows(spark, monkeypatch):
+    def held_out():
+        rows = spark.range(40_000).selectExpr("id", "if(id % 3 = 0, NULL, 1) AS y")
+        return set(tuples(splits.split_stratified(rows, "id", "y", 0.25, seed=3).test))
+
+    expected = held_out()
+    monkeypatch.setattr(splits, "MAX_RANKED_ROWS", 0)
+    assert held_out() == expected
+
+
 def test_the_lower_class_wins_a_tie_for_the_last_place():
     assert splits.class_quotas({1: 6, 0: 6}, 3) == {0: 2, 1: 1}
 
