@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import operator
 import threading
 import uuid
 import weakref
@@ -10,7 +11,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from pathlib import Path
-from typing import TypeVar
+from typing import Any, TypeVar
 
 from pyspark import SparkFiles, inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -20,13 +21,14 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
-CONCURRENT_ACTIONS = 4
+CONCURRENT_ACTIONS = 8
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -41,6 +43,11 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run on this machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str | None]) -> Iterator[None]:
     """Change settings for the length of a ``with`` block. None unsets one."""
@@ -67,6 +74,11 @@ def side_by_side(spark: SparkSession, action: Callable[[Item], Result], items: I
     return [future.result() for future in running]
 
 
+def together(spark: SparkSession, *actions: Callable[[], Any]) -> list:
+    """The results of actions that do not depend on each other, run side by side."""
+    return side_by_side(spark, operator.call, actions)
+
+
 def ship_package(spark: SparkSession) -> None:
     """Send this package to the executors, once per Spark context, so that they need no installation.
 

@@ -7,19 +7,27 @@ The stored sinks are exactly-once: after a restart from their checkpoint they ne
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from clickgrove.session import SHUFFLE_PARTITIONS, session_settings
+from clickgrove.session import SHUFFLE_PARTITIONS, is_local, session_settings
 from clickgrove.sources.keyed_table import KeyedTable
 from clickgrove.sources.workspace import Workspace
 from clickgrove.streaming.sources import Replay
 
 POLL_INTERVAL = "10 seconds"
 
+# State that spills to the executors' disks, and of which a batch uploads only its changes.
+ON_DISK_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def checkpointed(stream: DataFrame, workspace: Workspace, name: str) -> DataStreamWriter:
     """A writer that keeps its progress under ``name`` in the workspace, away from any watched folder."""
@@ -90,8 +98,7 @@ def run_every(writer: DataStreamWriter, interval: str = POLL_INTERVAL) -> Stream
 
 def replay(logs: Sequence[Replay], *writers: DataStreamWriter) -> None:
     """Make each delivery of the logs in turn, restarting the writers from their checkpoints to drain it."""
-    spark = logs[0].stream.sparkSession
-    with session_settings(spark, _state_partitions(spark)):
+    with state_defaults(logs[0].stream.sparkSession):
         for delivery_no in range(logs[0].n_deliveries):
             for log in logs:
                 log.deliver(delivery_no)
@@ -100,21 +107,22 @@ def replay(logs: Sequence[Replay], *writers: DataStreamWriter) -> None:
 
 def replay_on_timer(log: Replay, *writers: DataStreamWriter, interval: str = POLL_INTERVAL) -> None:
     """Make each delivery of a log in turn, to writers that keep running and look for files on a timer."""
-    with _running(run_every(writer, interval) for writer in writers) as queries:
+    starting = (run_every(writer, interval) for writer in writers)
+    with state_defaults(log.stream.sparkSession), _running(starting) as queries:
         for delivery_no in range(log.n_deliveries):
             log.deliver(delivery_no)
             for query in queries:
                 query.processAllAvailable()
 
 
-def _state_partitions(spark: SparkSession) -> dict[str, str]:
-    """One shuffle partition per core, for a local session that leaves their number open.
+def state_defaults(spark: SparkSession) -> AbstractContextManager[None]:
+    """Choose how streams that start inside a ``with`` block keep their state, unless the session says so itself.
 
-    Spark never merges a stream's partitions, and would write 200 state files per batch and operator on one machine.
+    On a cluster, state may outgrow the executors' memory and so goes to disk. One machine gets one partition per
+    core: Spark never merges a stream's partitions, and would write 200 state files per batch and operator.
     """
-    if spark.conf.get(SHUFFLE_PARTITIONS, None) or not spark.sparkContext.master.startswith("local"):
-        return {}
-    return {SHUFFLE_PARTITIONS: str(spark.sparkContext.defaultParallelism)}
+    wanted = {SHUFFLE_PARTITIONS: str(spark.sparkContext.defaultParallelism)} if is_local(spark) else ON_DISK_STATE
+    return session_settings(spark, {key: value for key, value in wanted.items() if spark.conf.get(key, None) is None})
 
 
 @contextmanager
