@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -38,8 +39,7 @@ class Forest:
     @classmethod
     def from_nodes(cls, nodes: DataFrame, feature_names: Sequence[str], n_nodes: int) -> Forest:
         """Fetch a forest given as ``n_nodes`` rows, with ``tree_id`` and ``node_no`` from 0 within the tree."""
-        if n_nodes > MAX_NODES:
-            raise TooLarge(f"A forest of {n_nodes:,} nodes is too large to broadcast; lower its depth.")
+        _require_broadcast_size(n_nodes)
         table = nodes.toArrow().sort_by([("tree_id", "ascending"), ("node_no", "ascending")])
         node_no = table["node_no"].to_numpy()
         root = np.arange(len(table)) - node_no
@@ -59,6 +59,21 @@ class Forest:
         nodes = trees.select("tree_id", F.posexplode("nodes").alias("node_no", "node"))
         return cls.from_nodes(nodes.select("tree_id", "node_no", "node.*"), feature_names, n_nodes)
 
+    @classmethod
+    def from_parts(cls, parts: Sequence[Forest]) -> Forest:
+        """One forest of all trees of ``parts``, which share their features and classes."""
+        *starts, n_nodes = accumulate((part.n_nodes for part in parts), initial=0)
+        _require_broadcast_size(n_nodes)
+        children = [np.where(part.children == LEAF, LEAF, part.children + start) for part, start in zip(parts, starts)]
+        return cls(
+            feature_names=parts[0].feature_names,
+            roots=np.concatenate([part.roots + start for part, start in zip(parts, starts)]),
+            feature_no=np.concatenate([part.feature_no for part in parts]),
+            threshold=np.concatenate([part.threshold for part in parts]),
+            children=np.concatenate(children),
+            class_counts=np.concatenate([part.class_counts for part in parts]),
+        )
+
     def to_trees(self, spark: SparkSession) -> DataFrame:
         """One row per tree with ``tree_id``, ``feature_names`` and ``nodes``, as a registry exports it."""
         bounds = np.append(self.roots, self.n_nodes)
@@ -143,3 +158,8 @@ def to_matrices(batches: Iterator[pa.Array], n_columns: int) -> Iterator[np.ndar
 def to_lists(matrix: np.ndarray) -> pa.Array:
     """The rows of a matrix as a batch of lists."""
     return pa.ListArray.from_arrays(np.arange(len(matrix) + 1) * matrix.shape[1], matrix.ravel())
+
+
+def _require_broadcast_size(n_nodes: int) -> None:
+    if n_nodes > MAX_NODES:
+        raise TooLarge(f"A forest of {n_nodes:,} nodes is too large to broadcast; lower its depth.")

@@ -15,7 +15,8 @@ from clickgrove.operators.ordering import RANGE, accumulate, earlier_rows, label
 from clickgrove.sources.scratch import materialize
 from clickgrove.sources.small import collect_bounded
 
-CONFUSION_COUNTS = ("tp", "fp", "fn", "tn")
+# The four counts of a binary classifier, each with its target and prediction.
+CONFUSION_COUNTS = {"tp": (1, 1), "fp": (0, 1), "fn": (1, 0), "tn": (0, 0)}
 RATES = ("accuracy", "precision", "recall", "f1")
 QUALITY_METRICS = (*RATES, "roc_auc")
 
@@ -26,6 +27,9 @@ MAX_MATRIX_CLASSES = 1_000
 # The ROC AUC below which a serving model needs attention.
 MIN_AUC = 0.80
 
+# An outcome that was given no chance at all counts as this likely, which keeps the log loss finite.
+_LEAST_PROBABILITY = 1e-15
+
 
 def binary_metrics(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Confusion counts and class 1's rates, for a table or a stream.
@@ -99,6 +103,20 @@ def roc_curve(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def calibration(scored: DataFrame, by: Sequence[str] = (), n_bins: int = 10) -> DataFrame:
+    """Per non-empty, equally wide bin of ``proba`` from 0 to 1: its mean, the actual share of class 1 and log loss."""
+    proba = F.col("proba")
+    bin_no = F.least(F.floor(proba * n_bins), F.lit(n_bins - 1)).cast("int").alias("bin_no")
+    of_outcome = F.when(F.col("target") == 1, proba).otherwise(1 - proba)
+    bins = _rankable(scored).where(proba.between(0, 1)).groupBy(*by, bin_no)
+    return bins.agg(
+        F.count("*").alias("n_rows"),
+        F.avg(proba).alias("mean_proba"),
+        F.avg("target").alias("positive_share"),
+        F.avg(-F.log(F.greatest(of_outcome, F.lit(_LEAST_PROBABILITY)))).alias("log_loss"),
+    )
+
+
 def performance_shift(reference: DataFrame, current: DataFrame) -> DataFrame:
     """The five quality metrics of two snapshots side by side, with current minus reference."""
     columns = ["target", "prediction", "proba"]
@@ -186,10 +204,9 @@ def multiclass_quality(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def _confusion_counts() -> list[Column]:
-    outcomes = {"tp": (1, 1), "fp": (0, 1), "fn": (1, 0), "tn": (0, 0)}
     return [
         F.expr(f"count_if(target = {target} AND prediction = {prediction})").alias(name)
-        for name, (target, prediction) in outcomes.items()
+        for name, (target, prediction) in CONFUSION_COUNTS.items()
     ]
 
 

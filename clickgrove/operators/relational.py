@@ -55,3 +55,8 @@ def spread(rows: DataFrame) -> DataFrame:
     """Give every core a share of a stored input ahead of costly per-row work. Large inputs stay as they are."""
     n_cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows if rows.rdd.getNumPartitions() >= n_cores else rows.repartition(n_cores)
+
+
+def even_out(rows: DataFrame) -> DataFrame:
+    """Like ``spread``, for rows that fill only some of their partitions, as a period of time-ordered rows does."""
+    return rows.repartition(max(rows.rdd.getNumPartitions(), rows.sparkSession.sparkContext.defaultParallelism))

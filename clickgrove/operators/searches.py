@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -72,6 +73,25 @@ def value_effects(runs: DataFrame, parameters: Sequence[str]) -> DataFrame:
     )
 
 
+def combination_effects(runs: DataFrame, parameters: Sequence[str]) -> DataFrame:
+    """Per search, the count, mean and best of the objective for each two parameter values that were tried together."""
+    settings = [
+        F.struct(
+            F.lit(first).alias("first_parameter"),
+            F.col(first).alias("first_value"),
+            F.lit(second).alias("second_parameter"),
+            F.col(second).alias("second_value"),
+        )
+        for first, second in combinations(parameters, 2)
+    ]
+    tried = runs.where(is_scored()).select("search_id", F.inline(F.array(*settings)), "roc_auc")
+    return (
+        tried.dropna(subset=["first_value", "second_value"])
+        .groupBy("search_id", "first_parameter", "first_value", "second_parameter", "second_value")
+        .agg(F.count("*").alias("n_trials"), F.avg("roc_auc").alias("mean_auc"), F.max("roc_auc").alias("max_auc"))
+    )
+
+
 def parameter_importances(runs: DataFrame, parameters: Sequence[str]) -> DataFrame:
     """Per search and parameter, the share of the objective's variance that lies between the parameter's values."""
     parameter = Window.partitionBy("search_id", "parameter_name")

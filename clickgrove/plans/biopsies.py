@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from dataclasses import asdict
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ from clickgrove.ml import explain
 from clickgrove.ml.registry import ExportedModels, Model, ModelStore
 from clickgrove.ml.runs import RunLog
 from clickgrove.ml.scoring import score_binary
-from clickgrove.ml.serving import OUTCOME_COLUMNS
+from clickgrove.ml.serving import OUTCOME_COLUMNS, serve, with_outcomes
 from clickgrove.ml.training import ForestSettings, ForestTrainer
 from clickgrove.ml.tuning import Experiment, Trial, ranked
 from clickgrove.operators import drift, metrics
@@ -23,6 +23,7 @@ from clickgrove.operators.payloads import batch_in_order, encode_inputs
 from clickgrove.operators.quality import exact_profile
 from clickgrove.operators.relational import spread
 from clickgrove.operators.splits import Split, split_stratified
+from clickgrove.session import side_by_side
 from clickgrove.sources.scratch import materialize
 from clickgrove.sources.small import from_rows
 from clickgrove.sources.tables import BIOPSY_FEATURES, FOREST_PARAMETERS, read_table, typed
@@ -90,12 +91,13 @@ def biopsy_drift_report(spark: SparkSession, data_dir: str, work_dir: str | None
     workspace, split = Workspace(spark, work_dir), _stratified(spark, data_dir)
     model = Model(_trainer(split).fit(ROUTINE_SETTINGS))
     scored = Split(materialize(score_binary(split.rows, model)), split.n_train, split.n_test)
-    quality = workspace.replace_table(QUALITY_TABLE, metrics.performance_shift(scored.train, scored.test))
+    per_column = drift.column_drift(scored.train, scored.test, [*BIOPSY_FEATURES, *OUTCOME_COLUMNS])
+    verdicts = per_column.select("column_name", "n_reference", "n_current", "method", "score", "drifted")
+    shift = metrics.performance_shift(scored.train, scored.test)
+    report, quality = workspace.replace_tables({DRIFT_TABLE: drift.with_dataset_drift(verdicts), QUALITY_TABLE: shift})
     for row in quality.collect():
         log.info("%s: %s on the reference side, %s on the current.", row.metric, row.reference_value, row.current_value)
-    per_column = drift.column_drift(scored.train, scored.test, [*BIOPSY_FEATURES, *OUTCOME_COLUMNS])
-    report = per_column.select("column_name", "n_reference", "n_current", "method", "score", "drifted")
-    return workspace.replace_table(DRIFT_TABLE, drift.with_dataset_drift(report))
+    return report
 
 
 def biopsy_model_explanation(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -131,6 +133,14 @@ def biopsy_registered_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("sample_id", "target", "prediction", "proba")
 
 
+def biopsy_endpoint_check(spark: SparkSession, data_dir: str, by_column: bool = True) -> DataFrame:
+    """Send every sample to the latest forest as JSON inputs, by column or by row, and set each answer by its label."""
+    model = ExportedModels(read_table(spark, data_dir, "forest_trees"), BIOPSY_MODEL).load()
+    samples = read_table(spark, data_dir, "biopsy_samples")
+    answers = serve(samples, "sample_id", model, ["target"], partial(encode_inputs, by_column=by_column))
+    return with_outcomes(answers.select("sample_id", "served_prediction", "served_proba", "target"), "target")
+
+
 def biopsy_stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold out a quarter of the usable samples, keeping the class shares on both sides."""
     return _stratified(spark, data_dir).rows.select("sample_id", "target", "split_name", "class_test_rows")
@@ -170,9 +180,10 @@ def _trainer(split: Split) -> ForestTrainer:
 
 
 def _save_models(workspace: Workspace, search: str, trials: Sequence[Trial]) -> None:
-    for trial in trials:
-        model = Model(trial.forest, facts={"settings": asdict(trial.settings), **trial.metrics})
-        ModelStore.registered(workspace, f"{search}_{trial.name}").save(model)
+    def save(trial: Trial) -> None:
+        ModelStore.registered(workspace, f"{search}_{trial.name}").save(Model(trial.forest, facts=trial.facts))
+
+    side_by_side(workspace.spark, save, trials)
 
 
 def _trial_row(trial: Trial, split: Split, **more: object) -> dict:

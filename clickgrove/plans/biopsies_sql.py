@@ -9,6 +9,12 @@ BIOPSY_REGISTERED_SCORES = f"""
     LEFT JOIN ({class_shares("biopsy_samples", "sample_id", BIOPSY_FEATURES, forest("biopsy"))}) USING (sample_id)
 """
 
+BIOPSY_ENDPOINT_CHECK = f"""
+    SELECT sample_id, prediction AS served_prediction, proba AS served_proba, target AS actual,
+           prediction = target AS is_correct
+    FROM ({BIOPSY_REGISTERED_SCORES})
+"""
+
 BIOPSY_FEATURE_VECTORS = f"""
     SELECT sample_id, [{", ".join(BIOPSY_FEATURES)}] AS features, target
     FROM biopsy_samples

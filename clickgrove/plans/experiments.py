@@ -29,6 +29,11 @@ def parameter_value_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     return searches.value_effects(read_table(spark, data_dir, "tuning_runs"), FOREST_PARAMETERS).drop("variance")
 
 
+def parameter_combination_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show, per search, how the objective varies with two parameters at once, to reveal where they interact."""
+    return searches.combination_effects(read_table(spark, data_dir, "tuning_runs"), FOREST_PARAMETERS)
+
+
 def parameter_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how much of the variation in each search's objective each forest parameter accounts for."""
     return searches.parameter_importances(read_table(spark, data_dir, "tuning_runs"), FOREST_PARAMETERS)

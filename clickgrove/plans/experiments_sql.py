@@ -1,5 +1,9 @@
 """The results of the jobs on parameter searches in DuckDB SQL."""
 
+from itertools import combinations
+
+from clickgrove.sources.tables import FOREST_PARAMETERS
+
 _SCORED = "(SELECT * FROM tuning_runs WHERE status = 'FINISHED' AND isfinite(roc_auc))"
 
 _RANKED = f"""(
@@ -43,6 +47,17 @@ PARAMETER_VALUE_EFFECTS = f"""
     GROUP BY ALL
 """
 
+PARAMETER_COMBINATION_EFFECTS = " UNION ALL ".join(
+    f"""
+    SELECT search_id, '{first}' AS first_parameter, {first} AS first_value, '{second}' AS second_parameter,
+           {second} AS second_value, count(*) AS n_trials, avg(roc_auc) AS mean_auc, max(roc_auc) AS max_auc
+    FROM {_SCORED}
+    WHERE {first} IS NOT NULL AND {second} IS NOT NULL
+    GROUP BY ALL
+    """
+    for first, second in combinations(FOREST_PARAMETERS, 2)
+)
+
 PARAMETER_IMPORTANCE = f"""
     WITH shares AS (
         SELECT search_id, parameter_name, count(*) AS n_trials, count(DISTINCT parameter_value) AS n_values,

@@ -157,12 +157,11 @@ def _bundle(workspace: Workspace, path: str | None) -> ModelStore:
     return ModelStore(workspace.spark, path) if path else ModelStore.registered(workspace, "flower")
 
 
-def _sort_requests(workspace: Workspace, requests: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _sort_requests(workspace: Workspace, requests: DataFrame) -> list[DataFrame]:
     """Validate each request once, and return the stored tables of the valid and the rejected ones."""
     checked = validate_requests(requests.select("request_id", "body").distinct(), MEASUREMENT_LIMITS)
     rejected_body = F.when(~F.col("is_valid"), F.col("body")).alias("body")
     checked = materialize(checked.select("request_id", *FLOWER_MEASUREMENTS, "is_valid", "reasons", rejected_body))
-    return (
-        workspace.replace_table(VALID_TABLE, checked.where("is_valid").drop("body")),
-        workspace.replace_table(REJECTED_TABLE, checked.where("NOT is_valid")),
+    return workspace.replace_tables(
+        {VALID_TABLE: checked.where("is_valid").drop("body"), REJECTED_TABLE: checked.where("NOT is_valid")}
     )

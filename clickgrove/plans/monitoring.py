@@ -12,6 +12,7 @@ from clickgrove.functions.times import utc_date, utc_week
 from clickgrove.ml.runs import RunLog
 from clickgrove.operators import drift, metrics
 from clickgrove.operators.drift_screen import approximate_ks, paired_histograms
+from clickgrove.session import together
 from clickgrove.sources.scratch import materialize
 from clickgrove.sources.tables import SESSION_FEATURES, read_table
 from clickgrove.sources.workspace import Workspace
@@ -31,8 +32,8 @@ def monitoring_report(spark: SparkSession, data_dir: str, work_dir: str | None =
     The snapshots are first stored as tables of their own, so the report stays reproducible as the log grows.
     """
     workspace = Workspace(spark, work_dir)
-    for table, rows in zip(SNAPSHOT_TABLES.values(), _snapshots(spark, data_dir)):
-        workspace.replace_table(table, rows.select(*MONITORED_COLUMNS))
+    snapshots = zip(SNAPSHOT_TABLES.values(), _snapshots(spark, data_dir))
+    workspace.replace_tables({table: rows.select(*MONITORED_COLUMNS) for table, rows in snapshots})
     return report_on_snapshots(workspace, MONITORED_COLUMNS)
 
 
@@ -87,6 +88,18 @@ def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.confusion_matrix(metrics.confusion_cells(read_table(spark, data_dir, "scored_sessions"), by), by)
 
 
+def snapshot_class_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report each snapshot's precision, recall and F1 per class, to tell which class a drop in quality comes from."""
+    by = ["snapshot_name"]
+    cells = metrics.confusion_cells(read_table(spark, data_dir, "scored_sessions"), by)
+    return metrics.classification_report(cells, by)
+
+
+def score_calibration(spark: SparkSession, data_dir: str, n_bins: int = 10) -> DataFrame:
+    """Check, per snapshot and range of scores, whether playbacks follow as often as the logged probability says."""
+    return metrics.calibration(read_table(spark, data_dir, "scored_sessions"), ["snapshot_name"], n_bins)
+
+
 def precision_recall_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each snapshot's precision and recall at every distinct score."""
     return metrics.precision_recall_curve(read_table(spark, data_dir, "scored_sessions"), ["snapshot_name"])
@@ -132,14 +145,18 @@ def report_on_snapshots(workspace: Workspace, columns: Sequence[str]) -> DataFra
     The report has the sections 'column', 'dataset' and 'performance'.
     """
     reference, current = map(workspace.table, SNAPSHOT_TABLES.values())
-    sizes = {"n_reference": reference.count(), "n_current": current.count()}
-    log.info("Comparing %(n_current)d current rows with %(n_reference)d reference rows.", sizes)
-    per_column = materialize(drift.column_drift(reference, current, columns))
+    per_column, shift, sizes = together(
+        workspace.spark,
+        lambda: materialize(drift.column_drift(reference, current, columns)),
+        lambda: materialize(metrics.performance_shift(reference, current)),
+        lambda: {"n_reference": reference.count(), "n_current": current.count()},
+    )
+    log.info("Compared %(n_current)d current rows with %(n_reference)d reference rows.", sizes)
     column_section = per_column.selectExpr("'column' AS section", "column_name AS item", "method", "score", "drifted")
     dataset_section = drift.dataset_drift(per_column).selectExpr(
         "'dataset' AS section", "'drift_share' AS item", "drift_share AS score", "dataset_drift AS drifted"
     )
-    performance_section = metrics.performance_shift(reference, current).selectExpr(
+    performance_section = shift.selectExpr(
         "'performance' AS section", "metric AS item", "difference AS score", "reference_value", "current_value"
     )
     report = column_section.unionByName(dataset_section, allowMissingColumns=True).unionByName(

@@ -51,6 +51,40 @@ CONFUSION_MATRIX = """
     GROUP BY ALL
 """
 
+SNAPSHOT_CLASS_REPORT = """
+    WITH memberships AS (
+        SELECT snapshot_name, target, prediction, unnest(list_distinct([target, prediction])) AS class
+        FROM scored_sessions WHERE target IS NOT NULL AND prediction IS NOT NULL
+    ), per_class AS (
+        SELECT snapshot_name, class::VARCHAR AS label,
+               coalesce(avg((target = class)::INT) FILTER (prediction = class), 0) AS "precision",
+               coalesce(avg((prediction = class)::INT) FILTER (target = class), 0) AS recall,
+               coalesce(2 * "precision" * recall / nullif("precision" + recall, 0), 0) AS f1,
+               count(*) FILTER (target = class) AS support
+        FROM memberships GROUP BY snapshot_name, class
+    ), lines AS (
+        SELECT * FROM per_class
+        UNION ALL
+        SELECT snapshot_name, 'macro avg', avg("precision"), avg(recall), avg(f1), sum(support)::BIGINT
+        FROM per_class GROUP BY snapshot_name
+        UNION ALL
+        SELECT snapshot_name, 'weighted avg', weighted_avg("precision", support), weighted_avg(recall, support),
+               weighted_avg(f1, support), sum(support)::BIGINT
+        FROM per_class GROUP BY snapshot_name
+    )
+    SELECT * FROM lines
+    JOIN (SELECT snapshot_name, avg((target = prediction)::INT) AS accuracy FROM scored_sessions GROUP BY ALL)
+    USING (snapshot_name)
+"""
+
+SCORE_CALIBRATION = """
+    SELECT snapshot_name, least(floor(proba * 10), 9)::INT AS bin_no, count(*) AS n_rows, avg(proba) AS mean_proba,
+           avg(target) AS positive_share, avg(-ln(greatest(if(target = 1, proba, 1 - proba), 1e-15))) AS log_loss
+    FROM scored_sessions
+    WHERE target IN (0, 1) AND proba BETWEEN 0 AND 1 AND isfinite(proba)
+    GROUP BY snapshot_name, bin_no
+"""
+
 PRECISION_RECALL_CURVE = """
     SELECT DISTINCT snapshot_name, proba AS threshold,
            count(*) FILTER (target = 1) OVER at_or_above AS tp, count(*) FILTER (target = 0) OVER at_or_above AS fp,

@@ -56,6 +56,20 @@ CLICKSTREAM_BATCH_SCORING = f"""
     USING (session_id)
 """
 
+NEWCOMER_PERFORMANCE = f"""
+    WITH features AS ({CLICKSTREAM_SESSION_FEATURES}), scored AS (
+        SELECT date_trunc('month', session_start AT TIME ZONE 'UTC')::DATE AS month_start,
+               floor(epoch(session_start)) - min(floor(epoch(session_start))) OVER (PARTITION BY profile_name)
+                   < 30 * 86400 AS is_newcomer,
+               had_playback AS target, (p1 > 0.5)::INT AS prediction, round(p1, 12) AS proba
+        FROM features
+        JOIN ({class_shares("features", "session_id", SESSION_FEATURES, forest("playback"), "source")})
+        USING (session_id)
+    )
+    SELECT month_start, is_newcomer, n_rows AS n_sessions, n_positive / n_rows AS playback_share, accuracy, roc_auc
+    FROM ({binary_quality("scored", "month_start, is_newcomer")})
+"""
+
 PLAYBACK_ENDPOINT_CHECK = f"""
     SELECT score_id, (p1 > 0.5)::INT AS served_prediction, p1 AS served_proba, target AS actual,
            served_prediction = actual AS is_correct

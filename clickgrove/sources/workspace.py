@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from clickgrove.session import side_by_side
 from clickgrove.sources.files import SharedPath
 from clickgrove.sources.scratch import new_scratch_path
 from clickgrove.sources.versions import Version, VersionedFolder
@@ -28,6 +31,10 @@ class Workspace:
         self._point_catalog(name, version.data_uri, stored.schema)
         return stored
 
+    def replace_tables(self, tables: Mapping[str, DataFrame]) -> list[DataFrame]:
+        """``replace_table`` for several names, written side by side."""
+        return side_by_side(self.spark, lambda name: self.replace_table(name, tables[name]), tables)
+
     def table(self, name: str) -> DataFrame:
         return self._read(self.table_version(name))
 

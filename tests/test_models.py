@@ -11,8 +11,8 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
 
 from clickgrove.ml import forest as forest_module
-from clickgrove.ml import scoring, serving, tuning
-from clickgrove.ml.forest import LEAF
+from clickgrove.ml import scoring, serving, training, tuning
+from clickgrove.ml.forest import LEAF, Forest
 from clickgrove.ml.registry import ExportedModels, Model, ModelNotFound, ModelStore, SignatureMismatch
 from clickgrove.ml.training import ForestSettings, ForestTrainer, export_forest
 from clickgrove.operators.encoding import OneHot, feature_array
@@ -76,7 +76,7 @@ class TestTraining:
         trainer = ForestTrainer(examples, ["key"], FEATURES, "target", seed=1)
         wanted = [ForestSettings(3, 2), SMALL, replace(SMALL, min_samples_split=300), ForestSettings(2, 4, 2, 90)]
         forests = trainer.fit_all(wanted)
-        assert set(grown) == {SMALL, wanted[-1]}
+        assert {block.settings for block in grown} == {SMALL, wanted[-1]}
         assert forests[2].n_nodes < forests[1].n_nodes
         for settings, fitted in zip(wanted, forests):
             sizes, is_leaf = fitted.class_counts.sum(axis=1), fitted.feature_no == LEAF
@@ -87,6 +87,21 @@ class TestTraining:
             assert (sizes[fitted.children[~is_leaf]].sum(axis=1) == sizes[~is_leaf]).all()
         assert_same_forest(trainer.fit(wanted[0]), forests[0])
 
+    def test_a_larger_forest_adds_blocks_of_other_trees(self, examples, monkeypatch):
+        grown, grow = [], ForestTrainer._grow
+        monkeypatch.setattr(ForestTrainer, "_grow", lambda self, block: grown.append(block) or grow(self, block))
+        monkeypatch.setattr(training, "TREES_PER_BLOCK", 2)
+        trainer = ForestTrainer(examples, ["key"], FEATURES, "target", seed=1)
+        smaller, larger = trainer.fit(ForestSettings(2, 4)), trainer.fit(ForestSettings(5, 4))
+        assert sorted((block.number, block.settings.n_estimators) for block in grown) == [(0, 2), (1, 2), (2, 1)]
+        assert_same_forest(larger.cut(2, 4, 2), smaller)
+        assert len({tuple(counts) for counts in larger.class_counts[larger.roots]}) == 5
+
+    def test_a_forest_of_parts_averages_all_their_trees(self, forest):
+        part, points = forest.cut(2, 3, 2), np.random.default_rng(1).uniform(-1, 1, (50, 2))
+        expected = (2 * part.probabilities(points) + 6 * forest.probabilities(points)) / 8
+        np.testing.assert_allclose(Forest.from_parts([part, forest]).probabilities(points), expected)
+
     def test_a_single_class_gives_a_constant_forest(self, examples):
         fitted = ForestTrainer(examples.where("target = 0"), ["key"], FEATURES, "target", seed=1).fit(SMALL)
         assert fitted.probabilities(np.zeros((1, 2))).tolist() == [[1.0, 0.0]]
@@ -114,6 +129,14 @@ class TestTuning:
         assert len(set(deep)) == len(deep)
         assert all(getattr(settings, name) in values for settings in deep for name, values in self.SPACE.items())
 
+    def test_a_step_is_cut_from_one_forest(self):
+        space, chance = {**self.SPACE, "min_samples_leaf": range(1, 9)}, random.Random(2)
+        leader = ForestSettings(150, 9, 2, 4)
+        step = tuning.propose_step(space, [leader], 4, chance)
+        assert len({leader, *step}) == 5
+        assert all(step[0].covers(settings) for settings in step)
+        assert all(leader.covers(settings) for settings in tuning.propose_step(space, [], 3, chance, grown=leader))
+
     def test_ties_go_to_the_earlier_trial_and_an_undefined_auc_comes_last(self):
         trials = [tuning.Trial(name, SMALL, None, {"roc_auc": auc}) for name, auc in zip("abcd", [None, 0.0, 0.9, 0.9])]
         assert [trial.name for trial in tuning.ranked(trials)] == ["c", "d", "b", "a"]
@@ -180,6 +203,16 @@ class TestScoring:
         with pytest.raises(Exception, match="lacks these columns: x"):
             answer('["extra", "y"]')
 
+    def test_inputs_are_answered_by_column_and_as_bare_rows_of_the_right_length(self, spark, stumps):
+        def answers(*payloads):
+            requests = from_rows(spark, [(payload,) for payload in payloads], "payload string")
+            return tuples(serving.answer_requests(requests, ExportedModels(stumps, "stump").load()).select("response"))
+
+        expected = ('{"predictions": [1, null], "probabilities": [1.0, null]}',)
+        assert answers('{"inputs": {"extra": [0, 0], "x": [9, NaN]}}', '{"inputs": [[9], [null]]}') == [expected] * 2
+        with pytest.raises(Exception, match="needs 1 values"):
+            answers('{"inputs": [[9, 9]]}')
+
     def test_batch_scoring_takes_the_latest_version_on_request(self, spark, small_dir):
         scores = clickstream_batch_scoring(spark, small_dir, version="latest")
         assert set(tuples(scores.select("model_version"))) == {(3,)}
