@@ -16,7 +16,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from clickgrove.session import SHUFFLE_PARTITIONS, is_local, session_settings
 from clickgrove.sources.keyed_table import KeyedTable
 from clickgrove.sources.workspace import Workspace
-from clickgrove.streaming.sources import Replay
+from clickgrove.streaming.sources import Inbox
 
 POLL_INTERVAL = "10 seconds"
 
@@ -96,7 +96,15 @@ def run_every(writer: DataStreamWriter, interval: str = POLL_INTERVAL) -> Stream
     return writer.trigger(processingTime=interval).start()
 
 
-def replay(logs: Sequence[Replay], *writers: DataStreamWriter) -> None:
+def follow(inbox: Inbox, *writers: DataStreamWriter, interval: str = POLL_INTERVAL) -> None:
+    """Have the writers look for new files on a timer, until one of them fails or is stopped."""
+    starting = (run_every(writer, interval) for writer in writers)
+    with state_defaults(inbox.stream.sparkSession), _running(starting) as queries:
+        while not any(query.awaitTermination(timeout=1) for query in queries):
+            continue
+
+
+def replay(logs: Sequence[Inbox], *writers: DataStreamWriter) -> None:
     """Make each delivery of the logs in turn, restarting the writers from their checkpoints to drain it."""
     with state_defaults(logs[0].stream.sparkSession):
         for delivery_no in range(logs[0].n_deliveries):
@@ -105,7 +113,7 @@ def replay(logs: Sequence[Replay], *writers: DataStreamWriter) -> None:
             drain(*writers)
 
 
-def replay_on_timer(log: Replay, *writers: DataStreamWriter, interval: str = POLL_INTERVAL) -> None:
+def replay_on_timer(log: Inbox, *writers: DataStreamWriter, interval: str = POLL_INTERVAL) -> None:
     """Make each delivery of a log in turn, to writers that keep running and look for files on a timer."""
     starting = (run_every(writer, interval) for writer in writers)
     with state_defaults(log.stream.sparkSession), _running(starting) as queries:
