@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickgrove.functions.numbers import finite_or_null, is_finite, ratio
-from clickgrove.operators.relational import melt
+from clickgrove.operators.relational import melt, name_columns
 
 
 def approximate_ks(
@@ -34,8 +34,8 @@ def approximate_ks(
     binned = binner.transform(baseline.unionByName(observed, allowMissingColumns=True))
     named = binned.select("is_reference", period, *bins).toDF("is_reference", period, *columns)
     cells = melt(named, ["is_reference", period], columns, "int")
-    counts = cells.groupBy("column_name", "is_reference", period, "value").agg(F.count("value").alias("n"))
-    return _largest_gaps(counts, period)
+    counts = cells.groupBy("column_no", "is_reference", period, "value").agg(F.count("value").alias("n"))
+    return _largest_gaps(name_columns(counts, columns), period)
 
 
 def paired_histograms(reference: DataFrame, current: DataFrame, columns: Sequence[str], n_bins: int) -> DataFrame:
@@ -45,17 +45,17 @@ def paired_histograms(reference: DataFrame, current: DataFrame, columns: Sequenc
         return melt(side, [], columns).where(is_finite("value")).withColumn("is_reference", F.lit(is_reference))
 
     both = cells(reference, True).unionByName(cells(current, False))
-    spans = both.groupBy("column_name").agg(
+    spans = both.groupBy("column_no").agg(
         F.min("value").alias("low"), ((F.max("value") - F.min("value")) / n_bins).alias("width")
     )
     bin_no = F.least(F.floor(ratio(F.expr("value - low"), F.col("width"))), F.lit(n_bins - 1)).cast("int")
     # The spans are one row per listed column.
-    bins = both.join(F.broadcast(spans), "column_name").groupBy("column_name", "low", "width", bin_no.alias("bin_no"))
+    bins = both.join(F.broadcast(spans), "column_no").groupBy("column_no", "low", "width", bin_no.alias("bin_no"))
     counts = bins.agg(
         F.count_if("is_reference").alias("n_reference"), F.count_if(~F.col("is_reference")).alias("n_current")
     )
     in_column = Window.partitionBy("column_name")
-    return counts.select(
+    return name_columns(counts, columns).select(
         "column_name",
         "bin_no",
         F.expr("low + bin_no * width AS bin_start"),

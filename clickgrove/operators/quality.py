@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from clickgrove.functions.numbers import NOISE, finite_or_null, is_finite
 from clickgrove.operators.joins import join_summary
 from clickgrove.operators.ordering import accumulate
-from clickgrove.operators.relational import melt
+from clickgrove.operators.relational import melt, name_columns
 
 FENCE_WIDTH = 1.5
 
@@ -20,10 +20,10 @@ def exact_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     Quartiles are read off running counts of the distinct values, so no task ever holds a whole column.
     """
-    counts = melt(rows, [], columns).groupBy("column_name", "value").agg(
+    counts = melt(rows, [], columns).groupBy("column_no", "value").agg(
         F.count("*").alias("n_cells"), F.count_if(is_finite("value")).alias("n")
     )
-    ranked = accumulate(counts, ["column_name"], ["value"], sums=["n"])
+    ranked = accumulate(name_columns(counts, columns), ["column_name"], ["value"], sums=["n"])
     quartiles = ranked.groupBy("column_name").agg(_quantile(0.25).alias("q1"), _quantile(0.75).alias("q3"))
     is_low, is_high = _beyond_fences(F.col("value"), F.col("q1"), F.col("q3"))
 

@@ -40,10 +40,18 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order_by: Sequence[Colum
 
 
 def melt(rows: DataFrame, keep: Sequence[str], columns: Sequence[str], data_type: str = "double") -> DataFrame:
-    """One row per input row and listed column, holding ``keep``, ``column_name`` and ``value``."""
-    names = [quoted(column) for column in columns]
-    alike = rows.selectExpr(*map(quoted, keep), *(f"CAST({name} AS {data_type}) AS {name}" for name in names))
-    return alike.unpivot(list(keep), None, "column_name", "value")
+    """One row per input row and listed column, holding ``keep``, ``column_no`` from 0 and ``value``.
+
+    A number is grouped by much faster than a name, so aggregate first and call ``name_columns`` afterwards.
+    """
+    values = ", ".join(f"CAST({quoted(name)} AS {data_type})" for name in columns)
+    return rows.selectExpr(*map(quoted, keep), f"posexplode(array({values})) AS (column_no, value)")
+
+
+def name_columns(melted: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Replace the ``column_no`` of ``melt`` by ``column_name``."""
+    named = melted.withColumn("column_no", F.get(F.lit(list(columns)), "column_no"))
+    return named.withColumnRenamed("column_no", "column_name")
 
 
 def with_storable_names(rows: DataFrame) -> DataFrame:

@@ -109,11 +109,11 @@ def flower_species_ranges(
 ) -> DataFrame:
     """Name the classes from the caller's (target, species) rows, and give each one's range per measurement."""
     lookup = from_rows(spark, species, "target int, species string")
-    wanted = lookup.withColumn("measurement", F.explode(F.lit(list(FLOWER_MEASUREMENTS))))
+    wanted = lookup.select("*", F.posexplode(F.lit(list(FLOWER_MEASUREMENTS))).alias("column_no", "measurement"))
     values = melt(read_table(spark, data_dir, "flower_samples"), ["target"], FLOWER_MEASUREMENTS)
     ranges = (
         values.where(is_finite("value"))
-        .groupBy("target", F.col("column_name").alias("measurement"))
+        .groupBy("target", "column_no")
         .agg(
             F.count("*").alias("n_values"),
             F.min("value").alias("min_value"),
@@ -121,7 +121,7 @@ def flower_species_ranges(
             F.avg("value").alias("mean_value"),
         )
     )
-    named = wanted.join(ranges, ["target", "measurement"], "left").fillna(0, ["n_values"])
+    named = wanted.join(ranges, ["target", "column_no"], "left").fillna(0, ["n_values"])
     return named.select("species", "measurement", "n_values", "min_value", "max_value", "mean_value")
 
 
