@@ -1,5 +1,7 @@
 """The command line."""
 
+from pathlib import Path
+
 import pytest
 
 from clickgrove import cli
@@ -18,3 +20,8 @@ def test_the_help_lists_every_job(capsys):
         cli.main(["--help"])
     listing = capsys.readouterr().out
     assert all(name in listing for name in cli.jobs())
+
+
+def test_the_documentation_lists_every_job():
+    listing = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text()
+    assert [name for name in cli.jobs() if f"| `{name}` |" not in listing] == []
