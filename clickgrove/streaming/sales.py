@@ -39,14 +39,16 @@ def closed_windows(sales: DataFrame, lateness_minutes: int = LATENESS_MINUTES) -
 def sales_after_activity(
     activity: DataFrame,
     sales: DataFrame,
-    hot_users: HotKeys,
+    hot_in_activity: HotKeys,
+    hot_in_sales: HotKeys,
     within_minutes: int = FOLLOW_UP_MINUTES,
     lateness_minutes: int = LATENESS_MINUTES,
 ) -> DataFrame:
     """Pair each activity record with the same user's sales from its ``activity_ts`` until some minutes later.
 
     Spark compares a row with all stored rows of its join key. The key therefore includes a time slot as long as
-    the pairing window, and a salt for ``hot_users``, which must stay the same for the life of a checkpoint.
+    the pairing window, and a salt for the users that are hot on each side. Those must stay the same for the life of
+    a checkpoint.
     """
     slot_seconds = within_minutes * MINUTE
     first_slot = period_no("activity_ts", slot_seconds)
@@ -54,7 +56,8 @@ def sales_after_activity(
     records = (
         activity.withWatermark("activity_ts", "1 second")
         .withColumn("_slot", F.explode(F.array(first_slot, first_slot + 1)))
-        .withColumn("_salt", hot_users.every_salt("user_id"))
+        .withColumn("_record_salt", hot_in_activity.salt("user_id", *activity.columns))
+        .withColumn("_for_sale_salt", hot_in_sales.every_salt("user_id"))
     )
     purchases = (
         sales.where(_arrived_within(F.col("event_ts"), lateness_minutes))
@@ -62,15 +65,16 @@ def sales_after_activity(
         .select(
             F.col("user_id").alias("_buyer"),
             period_no("event_ts", slot_seconds).alias("_sale_slot"),
-            hot_users.salt("user_id", "event_id").alias("_sale_salt"),
+            hot_in_sales.salt("user_id", "event_id", "arrived_at").alias("_sale_salt"),
+            hot_in_activity.every_salt("user_id").alias("_for_record_salt"),
             "event_id",
             "event_ts",
             "amount",
         )
     )
     matches = F.expr(
-        "user_id = _buyer AND _slot = _sale_slot AND _salt = _sale_salt AND event_ts >= activity_ts "
-        f"AND event_ts <= activity_ts + INTERVAL {within_minutes:d} MINUTES"
+        "user_id = _buyer AND _slot = _sale_slot AND _record_salt = _for_record_salt AND _for_sale_salt = _sale_salt "
+        f"AND event_ts >= activity_ts AND event_ts <= activity_ts + INTERVAL {within_minutes:d} MINUTES"
     )
     return records.join(purchases, matches).select(*activity.columns, "event_id", "event_ts", "amount")
 
