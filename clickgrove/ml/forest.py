@@ -39,7 +39,7 @@ class Forest:
     @classmethod
     def from_nodes(cls, nodes: DataFrame, feature_names: Sequence[str], n_nodes: int) -> Forest:
         """Fetch a forest given as ``n_nodes`` rows, with ``tree_id`` and ``node_no`` from 0 within the tree."""
-        _require_broadcast_size(n_nodes)
+        require_broadcast_size(n_nodes)
         table = nodes.toArrow().sort_by([("tree_id", "ascending"), ("node_no", "ascending")])
         node_no = table["node_no"].to_numpy()
         root = np.arange(len(table)) - node_no
@@ -63,7 +63,7 @@ class Forest:
     def from_parts(cls, parts: Sequence[Forest]) -> Forest:
         """One forest of all trees of ``parts``, which share their features and classes."""
         *starts, n_nodes = accumulate((part.n_nodes for part in parts), initial=0)
-        _require_broadcast_size(n_nodes)
+        require_broadcast_size(n_nodes)
         children = [np.where(part.children == LEAF, LEAF, part.children + start) for part, start in zip(parts, starts)]
         return cls(
             feature_names=parts[0].feature_names,
@@ -160,6 +160,7 @@ def to_lists(matrix: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(np.arange(len(matrix) + 1) * matrix.shape[1], matrix.ravel())
 
 
-def _require_broadcast_size(n_nodes: int) -> None:
+def require_broadcast_size(n_nodes: int) -> None:
+    """Raise ``TooLarge`` unless trees with so many nodes in all may be sent to every executor."""
     if n_nodes > MAX_NODES:
-        raise TooLarge(f"A forest of {n_nodes:,} nodes is too large to broadcast; lower its depth.")
+        raise TooLarge(f"{n_nodes:,} nodes are too many to broadcast; use fewer or shallower trees.")

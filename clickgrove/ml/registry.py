@@ -10,8 +10,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from clickgrove.ml.forest import Forest
+from clickgrove.ml.forest import Forest, require_broadcast_size
 from clickgrove.operators.encoding import OneHot
+from clickgrove.session import side_by_side
 from clickgrove.sources.files import SharedPath
 from clickgrove.sources.small import collect_bounded
 from clickgrove.sources.tables import TREE_NODES
@@ -129,6 +130,11 @@ class ExportedModels:
         trees = self._trees.where(F.col("model_version") == number)
         return Model(Forest.from_trees(trees, *self._catalog[number]), version=number)
 
+    def load_all(self) -> list[Model]:
+        """Every version, provided that together they are no larger than one forest may be."""
+        require_broadcast_size(sum(n_nodes for _, n_nodes in self._catalog.values()))
+        return side_by_side(self._trees.sparkSession, self.load, self.versions())
+
 
 def _choose(version: int | str, available: Sequence[int], where: str) -> int:
     if not available:

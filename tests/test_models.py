@@ -170,6 +170,12 @@ class TestModelStore:
         with pytest.raises(TooLarge, match="3 nodes"):
             ExportedModels(stumps, "stump").load()
 
+    def test_versions_that_are_too_large_together_are_only_loaded_singly(self, stumps, monkeypatch):
+        monkeypatch.setattr(forest_module, "MAX_NODES", 5)
+        assert ExportedModels(stumps, "stump").load().version == 2
+        with pytest.raises(TooLarge, match="6 nodes"):
+            ExportedModels(stumps, "stump").load_all()
+
 
 class TestScoring:
     def test_the_threshold_goes_left_and_incomplete_rows_get_null(self, spark, stumps):
