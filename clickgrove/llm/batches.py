@@ -37,6 +37,11 @@ def per_text(
     return F.arrow_udf(over_slices, data_type)(or_empty("text"))
 
 
+def text_slices(batches: Iterator[pa.RecordBatch], max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The rows of a partition in ``slices`` of their column ``text``, which must not hold null."""
+    return (batch[part] for batch in batches for part in slices(batch["text"], max_bytes))
+
+
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts in one array, and the offsets that delimit each text in it."""
     texts = texts.cast(pa.large_binary())
@@ -72,9 +77,23 @@ def run_sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return sums
 
 
-def find(sorted_keys: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    """The position of each key in ``sorted_keys``, or -1."""
-    if not len(sorted_keys):
-        return np.full(len(keys), -1)
-    at = np.minimum(np.searchsorted(sorted_keys, keys), len(sorted_keys) - 1)
-    return np.where(sorted_keys[at] == keys, at, -1)
+class SortedKeys:
+    """Sorted 64-bit hashes with a directory of their leading bits, so that a probe takes a step or two."""
+
+    def __init__(self, keys: np.ndarray):
+        n_bits = len(keys).bit_length() + 1
+        self._shift = np.uint64(64 - n_bits)
+        self._firsts = np.searchsorted(keys, np.arange(2**n_bits, dtype=np.uint64) << self._shift).astype(np.int32)
+        self._keys = np.append(keys, np.uint64(2**64 - 1))
+
+    def __len__(self) -> int:
+        return len(self._keys) - 1
+
+    def find(self, keys: np.ndarray) -> np.ndarray:
+        """The position of each key, or -1."""
+        at = self._firsts[(keys >> self._shift).view(np.int64)].astype(np.int64)
+        behind = np.flatnonzero(self._keys[at] < keys)
+        while len(behind):
+            at[behind] += 1
+            behind = behind[self._keys[at[behind]] < keys[behind]]
+        return np.where((self._keys[at] == keys) & (at < len(self)), at, -1)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from clickgrove.llm.batches import find, offsets_of, per_text, ranges
+from clickgrove.llm.batches import SortedKeys, offsets_of, per_text, ranges
 from clickgrove.llm.expressions import or_empty
 from clickgrove.llm.rows import DOCUMENT_KEY, document_key, settle, without_documents
 from clickgrove.llm.tiling import RunningHash, greedy_tiles
@@ -28,7 +28,8 @@ from clickgrove.operators.ordering import accumulate
 
 MAX_BLOCK_BYTES = 16 * 2**20
 
-_LEAKS = "array<struct<item_id bigint, coverage double, tiles array<struct<item_start int, doc_start int, length int>>>>"
+_TILES = "array<struct<item_start int, doc_start int, length int>>"
+_LEAKS = f"array<struct<item_id bigint, coverage double, tiles {_TILES}>>"
 
 
 @dataclass(frozen=True)
@@ -118,19 +119,14 @@ class _SeedIndex:
         self._rule, self._item_ids = rule, items["item_id"].to_pylist()
         self._words, self._offsets = words.hashes, words.offsets
         self._places = starts[np.argsort(seeds, kind="stable")]
-        self._seeds, counts = np.unique(seeds, return_counts=True)
-        self._seed_offsets = offsets_of(counts)
-        # A table of the seeds' leading bits turns most of a document's seeds away without a search.
-        n_bits = len(self._seeds).bit_length() + 3
-        self._shift, self._occupied = np.uint64(64 - n_bits), np.zeros(2**n_bits, bool)
-        self._occupied[self._seeds >> self._shift] = True
+        distinct, counts = np.unique(seeds, return_counts=True)
+        self._seeds, self._seed_offsets = SortedKeys(distinct), offsets_of(counts)
 
     def leaks(self, texts: pa.Array) -> list[list[dict]]:
         words = bare_words(texts)
         starts, seeds = _seeds(words, self._rule.min_match)
-        likely = self._occupied[seeds >> self._shift]
-        found = find(self._seeds, seeds[likely])
-        shared = np.split(found[found >= 0], np.searchsorted(starts[likely][found >= 0], words.offsets[1:-1]))
+        found = self._seeds.find(seeds)
+        shared = np.split(found[found >= 0], np.searchsorted(starts[found >= 0], words.offsets[1:-1]))
         documents = np.split(words.hashes, words.offsets[1:-1])
         return [list(self._tiled(doc, own)) if len(own) else [] for doc, own in zip(documents, shared)]
 

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from clickgrove.llm.batches import lists_of, offsets_of, per_text, ranges, run_sums, struct_of
 from clickgrove.llm.components import component_roots, relabel
 from clickgrove.llm.rows import DOCUMENT_KEY, document_key, only_documents, settle, without_documents
-from clickgrove.llm.words import mix, spaced_words
+from clickgrove.llm.words import gram_sets, mix
 from clickgrove.session import SHUFFLE_PARTITIONS
 
 FRAGMENT_BITS = 3
@@ -216,22 +216,6 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     return kept.union(only_documents(docs, repeated).dropDuplicates(["doc_id", "text"]))
 
 
-def gram_sets(texts: pa.Array, n_words: int) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct n-gram hashes of each text in ascending order, one text after another, and their numbers."""
-    words = spaced_words(texts)
-    counts = np.maximum(words.counts - n_words + 1, np.minimum(words.counts, 1))
-    starts, ends = ranges(words.offsets[:-1], counts), np.repeat(words.offsets[1:], counts)
-    grams = np.zeros(len(starts), np.uint64)
-    for step in range(n_words):
-        grams = np.where(starts + step < ends, mix(grams + words.hashes.take(starts + step, mode="clip")), grams)
-    offsets = offsets_of(counts)
-    for start, end in zip(offsets.tolist(), offsets[1:].tolist()):
-        grams[start:end].sort()
-    is_new = np.ones(len(grams), bool)
-    is_new[1:] = (grams[1:] != grams[:-1]) | (ends[1:] != ends[:-1])
-    return grams[is_new], run_sums(is_new.astype(np.int64), offsets)
-
-
 def _summaries(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """Each row's set in brief: its size, a 128-bit fingerprint and its lowest n-grams, the probe."""
     above, below = similarity.ratio

@@ -2,12 +2,37 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clickgrove.llm.decontamination import LeakRule, contamination_report
+from clickgrove.llm.expressions import in_first_fold
 from clickgrove.llm.jaccard_join import JaccardJoin, Similarity
+from clickgrove.llm.language_model import fit_language_model, score_texts
+from clickgrove.llm.license_rules import PLAIN_RULES, RULES
+from clickgrove.llm.licenses import scan_licenses
 from clickgrove.llm.line_dedup import remove_repeated_lines
+from clickgrove.llm.piece_encoding import PieceVocabulary, encode_texts
+from clickgrove.llm.surrogates import replace_personal_data
 from clickgrove.llm.tables import read_corpus_table
+from clickgrove.llm.toxicity import ToxicitySettings, fit_toxicity, score_toxicity
+from clickgrove.llm.url_filter import BoostingSettings, UrlRule, fit_url_model, fitting_rule, host_of, judge_urls
+from clickgrove.llm.vector_search import to_fixed_point, top_k_by_inner_product
+
+URL_RULES = (
+    UrlRule("allow", "org", "/"),
+    UrlRule("block", "example.org", "/es/"),
+    UrlRule("block", "example.org", "/en/1"),
+    UrlRule("allow", "com", "/fr/"),
+    UrlRule("block", "com", "/de/"),
+)
+
+# Words that mark a host as spam where they stand in its name by themselves.
+SPAM_HOST_WORDS = ("betting", "casino", "cheap", "loans", "pills", "poker", "porn", "replica", "spam", "viagra", "xxx")
+
+PIECE_MODEL = "piece_bpe_32k.model"
 
 
 def benchmark_decontamination(
@@ -18,6 +43,72 @@ def benchmark_decontamination(
     return contamination_report(_texts(spark, data_dir), benchmark, LeakRule(min_match, min_coverage))
 
 
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the licenses that it states.
+
+    The base columns tell where "mit license", "apache license" and "general public license" stand, whether or not
+    a more telling signature suppresses them. ``labels`` adds the licenses of all signatures that stand.
+    """
+    plain = [RULES.index(rule) for rule in PLAIN_RULES]
+    scanned = scan_licenses(_texts(spark, data_dir))
+    scanned = scanned.withColumn("base", F.filter("detections", lambda found: found["rule"].isin(plain)))
+    return scanned.select(
+        "doc_id",
+        "n_words",
+        F.size("base").cast("bigint").alias("n_base"),
+        F.array_min("base.first_word").cast("bigint").alias("first_word"),
+        F.array_max("base.first_word").cast("bigint").alias("last_word"),
+        F.array_join(F.sort_array(F.array_distinct("base.label")), ",").alias("base_labels"),
+        F.array_join(F.sort_array(F.array_union("base.label", "licenses")), ",").alias("labels"),
+        "score",
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str, max_examples: int = ToxicitySettings.max_examples) -> DataFrame:
+    """Every document's probability of being toxic, with the labelled examples that voted on it.
+
+    A fifth of the ids is held out: their labels are not used, so their scores show how well the classifier does.
+    """
+    docs, held_out = _texts(spark, data_dir), in_first_fold("doc_id", 5)
+    labels = read_corpus_table(spark, data_dir, "labels").where(~held_out)
+    scored = score_toxicity(docs, fit_toxicity(docs, labels, ToxicitySettings(max_examples=max_examples)))
+    predicted = (F.col("score") >= 0.5).cast("int")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"), "evidence")
+
+
+def pii_surrogates(spark: SparkSession, data_dir: str, key: str = "public trial key") -> DataFrame:
+    """Every document with its personal data replaced by surrogates. Pass a secret key for a real release."""
+    return replace_personal_data(_texts(spark, data_dir), str(key))
+
+
+def url_verdicts(spark: SparkSession, data_dir: str, max_examples: int = BoostingSettings.max_examples) -> DataFrame:
+    """Whether each page's URL is allowed or blocked.
+
+    The trees learn from weak labels: a URL counts as blocked if a rule blocks it or a spam word is in its host.
+    They see neither the rules nor the words, and so carry both over to URLs that are only spelled alike.
+    """
+    pages = read_corpus_table(spark, data_dir, "pages")
+    is_spam = host_of("url").rlike(rf"\b(?:{'|'.join(SPAM_HOST_WORDS)})\b")
+    blocked = fitting_rule("url", URL_RULES)["verdict"].eqNullSafe("block") | is_spam
+    model = fit_url_model(pages, pages.withColumn("blocked", blocked), BoostingSettings(max_examples=max_examples))
+    return judge_urls(pages, model, URL_RULES).drop("url")
+
+
+def sentencepiece_encoding(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Every document's SentencePiece ids, and whether they decode to its text."""
+    return encode_texts(_texts(spark, data_dir), piece_vocabulary(model_path)).drop("text")
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log10 probability under a neural and a unigram model, trained on nine tenths of the ids."""
+    docs, held_out = _texts(spark, data_dir), in_first_fold("doc_id", 10)
+    model = fit_language_model(docs.where(~held_out))
+    train_tokens = F.lit(model.vocabulary.value.n_tokens).cast("bigint").alias("train_tokens")
+    return score_texts(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score", "perplexity"
+    )
+
+
 def line_dedup(spark: SparkSession, data_dir: str, window: int = 3) -> DataFrame:
     """Every document without the runs of three lines that occurred before in the corpus."""
     return remove_repeated_lines(_texts(spark, data_dir), window)
@@ -29,5 +120,17 @@ def ngram_jaccard_join(spark: SparkSession, data_dir: str, n_words: int = 3, thr
     return groups.select("doc_id", "n_shingles", "component_id", "component_size")
 
 
+def exact_top_k_search(spark: SparkSession, data_dir: str, k: int = 5, query_every: int = 50) -> DataFrame:
+    """For every fiftieth id, the five other embeddings with the highest inner products, in units of 1/256 each."""
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    vectors = embeddings.select("vec_id", to_fixed_point(F.col("embedding"), 256).alias("vector"))
+    return top_k_by_inner_product(vectors, vectors.where(F.col("vec_id") % query_every == 0), k)
+
+
+def piece_vocabulary(model_path: str | None = None) -> PieceVocabulary:
+    """The given model, or else ``PIECE_MODEL`` from the folder that ``TOKENIZER_DIR`` names."""
+    return PieceVocabulary(model_path or os.path.join(os.environ["TOKENIZER_DIR"], PIECE_MODEL))
+
+
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickgrove.llm.expressions import indexes, let
-from clickgrove.llm.rows import DOCUMENT_KEY, document_key, with_facts
+from clickgrove.llm.rows import DOCUMENT_KEY, document_key, spare_name, with_facts
 
 _PADDING = " \t\r"
 
@@ -27,6 +29,20 @@ def remove_repeated_lines(docs: DataFrame, window: int = 3) -> DataFrame:
     windows came first, so nothing is ever joined or gathered by window, however frequent one is. The work per
     document is linear in its length.
     """
+    return _cleaned(docs, window, lambda result: result)
+
+
+def drop_repeated_lines(docs: DataFrame, window: int = 3) -> DataFrame:
+    """``remove_repeated_lines`` without its added columns, and without the rows that lose every line."""
+    name = spare_name(docs)
+    cleaned, result = _cleaned(docs, window, lambda result: F.struct(result.alias(name))), F.col(name)
+    is_emptied = (result["n_lines"] > 0) & (result["n_lines_removed"] == result["n_lines"])
+    # A filter would be pushed below the projection, and every text be cleaned twice.
+    remains = F.explode(F.when(~is_emptied, F.array(result["text"])))
+    return cleaned.withColumn(name, remains).withColumn("text", F.col(name)).drop(name)
+
+
+def _cleaned(docs: DataFrame, window: int, as_fields: Callable[[Column], Column]) -> DataFrame:
     if window < 1:
         raise ValueError("A window needs at least one line.")
     hashes = let(_trimmed_lines(), lambda lines: _window_hashes(lines, window))
@@ -38,7 +54,7 @@ def remove_repeated_lines(docs: DataFrame, window: int = 3) -> DataFrame:
         starts = let(_trimmed_lines(), lambda lines: _window_starts(lines, window))
         later = F.array_except(starts, F.coalesce(first_windows["starts"], F.array()))
         covered = F.array_distinct(F.flatten(F.transform(later, lambda start: F.sequence(start, start + window - 1))))
-        return let(_lines(), lambda lines: let(covered, lambda positions: _without(lines, positions)))
+        return as_fields(let(_lines(), lambda lines: let(covered, lambda positions: _without(lines, positions))))
 
     return with_facts(docs, by_document, cleaned)
 

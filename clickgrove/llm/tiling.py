@@ -8,7 +8,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from clickgrove.llm.batches import find, offsets_of
+from clickgrove.llm.batches import SortedKeys, offsets_of
 from clickgrove.llm.words import ODD_MULTIPLIER
 
 _INVERSE_MULTIPLIER = np.uint64(pow(int(ODD_MULTIPLIER), -1, 2**64))
@@ -64,12 +64,16 @@ class _Side:
 
 
 def _share_window(item: _Side, doc: _Side, length: int) -> bool:
-    return bool((find(np.sort(item.free_windows(length)[1]), doc.free_windows(length)[1]) >= 0).any())
+    return bool(_among(item.free_windows(length)[1], doc.free_windows(length)[1]).any())
+
+
+def _among(known: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    return SortedKeys(np.unique(known)).find(hashes) >= 0
 
 
 def _mark(item: _Side, doc: _Side, length: int) -> list[Tile]:
     (item_starts, item_hashes), (doc_starts, doc_hashes) = item.free_windows(length), doc.free_windows(length)
-    shared = find(np.sort(item_hashes), doc_hashes) >= 0
+    shared = _among(item_hashes, doc_hashes)
     places, tiles = defaultdict(deque), []
     for start, key in zip(doc_starts[shared].tolist(), doc_hashes[shared].tolist()):
         places[key].append(start)

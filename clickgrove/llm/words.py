@@ -42,14 +42,17 @@ class Words:
 
     @cached_property
     def hashes(self) -> np.ndarray:
-        """A word is read eight bytes at a time, each piece is mixed with its distance from the end, and all are added."""
-        eights = np.ndarray(len(self.data) - 7, "<u8", self.data, strides=1)
+        """A word's pieces of eight bytes are each mixed with their distance from its end, and added."""
         n_pieces = (self.ends - self.starts + 7) // 8
         at = np.repeat(self.starts, n_pieces) + 8 * ranges(np.zeros_like(n_pieces), n_pieces)
         left = np.repeat(self.ends, n_pieces) - at
-        pieces = eights[at] & _LOW_BYTES[np.minimum(left, 8)]
+        pieces = self.read(at, np.minimum(left, 8))
         return run_sums(mix(pieces ^ left.view(np.uint64) * ODD_MULTIPLIER), offsets_of(n_pieces))
 
+    def read(self, at: np.ndarray, n_bytes: np.ndarray | int) -> np.ndarray:
+        """Up to eight bytes from each position of ``data``, as one number."""
+        return np.ndarray(len(self.data) - 7, "<u8", self.data, strides=1)[at] & _LOW_BYTES[n_bytes]
+
 
 def spaced_words(texts: pa.Array) -> Words:
     """What stands between ASCII white space, with A to Z lower-cased. Punctuation stays part of its word."""
@@ -61,6 +64,22 @@ def bare_words(texts: pa.Array) -> Words:
     return _split(pc.replace_substring_regex(pc.utf8_lower(texts), _WIDE_PUNCTUATION, " "), _LETTER_OR_DIGIT)
 
 
+def gram_sets(texts: pa.Array, n_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct n-gram hashes of each text in ascending order, one text after another, and their numbers."""
+    words = spaced_words(texts)
+    counts = np.maximum(words.counts - n_words + 1, np.minimum(words.counts, 1))
+    starts, ends = ranges(words.offsets[:-1], counts), np.repeat(words.offsets[1:], counts)
+    grams = np.zeros(len(starts), np.uint64)
+    for step in range(n_words):
+        grams = np.where(starts + step < ends, mix(grams + words.hashes.take(starts + step, mode="clip")), grams)
+    offsets = offsets_of(counts)
+    for start, end in zip(offsets.tolist(), offsets[1:].tolist()):
+        grams[start:end].sort()
+    is_new = np.ones(len(grams), bool)
+    is_new[1:] = (grams[1:] != grams[:-1]) | (ends[1:] != ends[:-1])
+    return grams[is_new], run_sums(is_new.astype(np.int64), offsets)
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit values one to one (the finalizer of SplitMix64)."""
     values = (values ^ values >> np.uint64(30)) * np.uint64(0xBF58476D1CE4E5B9)
