@@ -34,7 +34,7 @@ def remove_repeated_lines(docs: DataFrame, window: int = 3) -> DataFrame:
 
 def drop_repeated_lines(docs: DataFrame, window: int = 3) -> DataFrame:
     """``remove_repeated_lines`` without its added columns, and without the rows that lose every line."""
-    name = spare_name(docs)
+    name = spare_name()
     cleaned, result = _cleaned(docs, window, lambda result: F.struct(result.alias(name))), F.col(name)
     is_emptied = (result["n_lines"] > 0) & (result["n_lines_removed"] == result["n_lines"])
     # A filter would be pushed below the projection, and every text be cleaned twice.

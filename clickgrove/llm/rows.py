@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -36,24 +37,21 @@ def document_key() -> list[Column]:
     return [F.col("doc_id"), F.xxhash64("text").alias("text_hash")]
 
 
-def spare_name(rows: DataFrame) -> str:
-    """A column name that ``rows`` does not use."""
-    name, taken = "_working", {column.lower() for column in rows.columns}
-    while name in taken:
-        name += "_"
-    return name
+def spare_name() -> str:
+    """A name for a working column that no table has."""
+    return f"_working_{uuid.uuid4().hex}"
 
 
 def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
     """Add every field of ``struct`` as a column, replacing any column of the same name."""
-    name = spare_name(rows)
+    name = spare_name()
     packed = rows.withColumn(name, struct)
     return packed.withColumns({field: F.col(name)[field] for field in packed.schema[name].dataType.names}).drop(name)
 
 
 def with_facts(docs: DataFrame, facts: DataFrame, derive: Callable[[Column], Column]) -> DataFrame:
     """Add the fields of ``derive(fact)``, where ``fact`` is the document's one row of ``facts``, or null."""
-    name = spare_name(docs)
+    name = spare_name()
     joined = docs.join(settle(facts).select(F.struct("*").alias(name)), _is_about(name), "left")
     return with_fields(joined, derive(F.col(name))).drop(name)
 
@@ -79,7 +77,7 @@ def bounded_sample(rows: DataFrame, max_rows: int, *key: str) -> DataFrame:
 
 
 def _filter_by_keys(docs: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-    name = spare_name(docs)
+    name = spare_name()
     packed = settle(keys.select(F.struct(*DOCUMENT_KEY).alias(name)))
     return docs.join(broadcast_if_small(packed, MAX_BROADCAST_KEY_BYTES), _is_about(name), how)
 
