@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -59,21 +58,6 @@ class Forest:
         nodes = trees.select("tree_id", F.posexplode("nodes").alias("node_no", "node"))
         return cls.from_nodes(nodes.select("tree_id", "node_no", "node.*"), feature_names, n_nodes)
 
-    @classmethod
-    def from_parts(cls, parts: Sequence[Forest]) -> Forest:
-        """One forest of all trees of ``parts``, which share their features and classes."""
-        *starts, n_nodes = accumulate((part.n_nodes for part in parts), initial=0)
-        require_broadcast_size(n_nodes)
-        children = [np.where(part.children == LEAF, LEAF, part.children + start) for part, start in zip(parts, starts)]
-        return cls(
-            feature_names=parts[0].feature_names,
-            roots=np.concatenate([part.roots + start for part, start in zip(parts, starts)]),
-            feature_no=np.concatenate([part.feature_no for part in parts]),
-            threshold=np.concatenate([part.threshold for part in parts]),
-            children=np.concatenate(children),
-            class_counts=np.concatenate([part.class_counts for part in parts]),
-        )
-
     def to_trees(self, spark: SparkSession) -> DataFrame:
         """One row per tree with ``tree_id``, ``feature_names`` and ``nodes``, as a registry exports it."""
         bounds = np.append(self.roots, self.n_nodes)
@@ -128,20 +112,20 @@ class Forest:
         following = np.where(self.children == LEAF, np.arange(self.n_nodes)[:, None], self.children)
         return self.feature_no.clip(0).astype(np.intp).repeat(2), self.threshold.repeat(2), 2 * following.ravel()
 
-    def cut(self, n_trees: int, max_depth: int, min_split_rows: int) -> Forest:
-        """The first ``n_trees`` trees, ended at ``max_depth`` and at nodes with too few rows to be split."""
+    def without_small_splits(self, min_split_rows: int) -> Forest:
+        """The same trees, ended at the nodes that have too few rows to be split."""
         may_split = (self.feature_no != LEAF) & (self.class_counts.sum(axis=1) >= min_split_rows)
         is_split, is_kept = np.zeros((2, self.n_nodes), dtype=bool)
-        level = self.roots[:n_trees]
+        level = self.roots
         is_kept[level] = True
-        for _ in range(max_depth):
+        while len(level):
             parents = level[may_split[level]]
             level = self.children[parents].ravel()
             is_split[parents] = is_kept[level] = True
         renumbered = np.cumsum(is_kept, dtype=np.int32) - 1
         return Forest(
             feature_names=self.feature_names,
-            roots=renumbered[self.roots[:n_trees]].astype(np.int64),
+            roots=renumbered[self.roots].astype(np.int64),
             feature_no=np.where(is_split, self.feature_no, LEAF)[is_kept],
             threshold=np.where(is_split, self.threshold, 0.0)[is_kept],
             children=np.where(is_split[:, None], renumbered[self.children], LEAF)[is_kept],

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from clickgrove.functions.numbers import all_finite
 from clickgrove.functions.times import iso_utc_text
-from clickgrove.ml.forest import Forest, to_lists, to_matrices
+from clickgrove.ml.forest import Forest, require_broadcast_size, to_lists, to_matrices
 from clickgrove.ml.registry import Model
 from clickgrove.operators.custom import over_batches
 from clickgrove.operators.encoding import feature_array
@@ -77,6 +77,7 @@ def stamp(predictions: DataFrame, model_version: str) -> DataFrame:
 
 def _with_shares(rows: DataFrame, forests: Sequence[Forest]) -> DataFrame:
     """Add the class probabilities of all ``forests``, one after the other, as a single array."""
+    require_broadcast_size(sum(forest.n_nodes for forest in forests))
     features = list(dict.fromkeys(name for forest in forests for name in forest.feature_names))
     positions = [[features.index(name) for name in forest.feature_names] for forest in forests]
     shipped = rows.sparkSession.sparkContext.broadcast(list(zip(forests, positions)))

@@ -72,9 +72,7 @@ def biopsy_adaptive_search(
     """Tune a forest over trials that earlier results steer, rank them, and save the best with their reports."""
     workspace, split = Workspace(spark, work_dir), _stratified(spark, data_dir)
     experiment = Experiment(_trainer(split), split.test, RunLog(workspace))
-    trials = experiment.adaptive_search(
-        "biopsy_search", SEARCH_SPACE, n_trials, SEED, trials_at_once=4, n_reported=n_kept
-    )
+    trials = experiment.adaptive_search("biopsy_search", SEARCH_SPACE, n_trials, SEED, n_reported=n_kept)
     standings = ranked(trials)
     _save_models(workspace, "biopsy_search", standings[:n_kept])
     rows = []
@@ -181,7 +179,7 @@ def _trainer(split: Split) -> ForestTrainer:
 
 def _save_models(workspace: Workspace, search: str, trials: Sequence[Trial]) -> None:
     def save(trial: Trial) -> None:
-        ModelStore.registered(workspace, f"{search}_{trial.name}").save(Model(trial.forest, facts=trial.facts))
+        ModelStore.registered(workspace, f"{search}_{trial.name}").save(trial.model)
 
     side_by_side(workspace.spark, save, trials)
 

@@ -116,6 +116,13 @@ def features_of(raw_clicks: DataFrame) -> DataFrame:
     return sessions.session_features(clicks.clean_clicks(raw_clicks))
 
 
+def current_features(workspace: Workspace, data_dir: str) -> DataFrame:
+    """The workspace's feature table if it has one, which spares parsing the clicks; else those of the click log."""
+    if workspace.has_table(FEATURE_TABLE):
+        return workspace.table(FEATURE_TABLE)
+    return features_of(read_table(workspace.spark, data_dir, "clickstream"))
+
+
 def split_by_time(features: DataFrame) -> splits.Split:
     """Split sessions so that no model learns from one that starts after a session it is tested on."""
     return splits.split_in_order(features, ["session_start", "session_id"])

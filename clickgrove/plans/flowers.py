@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from clickgrove.functions.numbers import all_finite, is_finite
 from clickgrove.ml import scoring
 from clickgrove.ml.registry import ExportedModels, Model, ModelStore
-from clickgrove.ml.training import ForestSettings, ForestTrainer
+from clickgrove.ml.training import DEPTH_CAP, ForestSettings, ForestTrainer
 from clickgrove.operators import metrics
 from clickgrove.operators.relational import melt
 from clickgrove.operators.splits import Split, split_holdout
@@ -37,10 +37,10 @@ REJECTED_TABLE = "flower_rejected_requests"
 RESPONSES_TABLE = "flower_responses"
 
 
-def flower_train_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
+def flower_train_evaluate(spark: SparkSession, data_dir: str, max_depth: int = DEPTH_CAP) -> DataFrame:
     """Train a forest with default settings on a shuffled holdout, then print and return accuracy and macro F1."""
     split = _holdout(spark, data_dir)
-    facts = _fit_and_measure(split, ForestSettings()).facts
+    facts = _fit_and_measure(split, ForestSettings(max_depth=max_depth)).facts
     print(f"accuracy {facts['accuracy']:.4f}, macro F1 {facts['f1_macro']:.4f}")
     return from_rows(spark, [facts], "n_train bigint, n_test bigint, accuracy double, f1_macro double")
 

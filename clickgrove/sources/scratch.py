@@ -6,6 +6,8 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,6 +28,18 @@ def new_scratch_path(spark: SparkSession) -> str:
     return f"{shared_folder(spark).rstrip('/')}/clickgrove-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[str]:
+    """A new, empty folder within the shared one, for the length of a ``with`` block."""
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(new_scratch_path(spark))
+    file_system = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    file_system.mkdirs(path)
+    try:
+        yield path.toString()
+    finally:
+        file_system.delete(path, True)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a reliable checkpoint, which also fixes their partitions and order."""
     shared_folder(rows.sparkSession)

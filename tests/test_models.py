@@ -11,11 +11,14 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import functions as F
 
 from clickgrove.ml import forest as forest_module
-from clickgrove.ml import scoring, serving, training, tuning
-from clickgrove.ml.forest import LEAF, Forest
+from clickgrove.ml import scoring, serving, tuning
+from clickgrove.ml.forest import LEAF
+from clickgrove.ml.proposals import propose
 from clickgrove.ml.registry import ExportedModels, Model, ModelNotFound, ModelStore, SignatureMismatch
+from clickgrove.ml.runs import RunLog
 from clickgrove.ml.training import ForestSettings, ForestTrainer, export_forest
 from clickgrove.operators.encoding import OneHot, feature_array
+from clickgrove.plans.playback import SEARCH_SPACE
 from clickgrove.plans.serving import clickstream_batch_scoring
 from clickgrove.sources.small import TooLarge, from_rows
 from clickgrove.sources.tables import SCHEMAS
@@ -70,13 +73,11 @@ class TestTraining:
         shuffled = examples.where("key < 1200").orderBy("x").repartition(5)
         assert_same_forest(ForestTrainer(shuffled, ["key"], FEATURES, "target", seed=1).fit(SMALL), forest)
 
-    def test_every_setting_is_honoured_and_covered_forests_are_not_grown(self, examples, monkeypatch):
-        grown, grow = [], ForestTrainer._grow
-        monkeypatch.setattr(ForestTrainer, "_grow", lambda self, asked: grown.append(asked) or grow(self, asked))
-        trainer = ForestTrainer(examples, ["key"], FEATURES, "target", seed=1)
-        wanted = [ForestSettings(3, 2), SMALL, replace(SMALL, min_samples_split=300), ForestSettings(2, 4, 2, 90)]
-        forests = trainer.fit_all(wanted)
-        assert {block.settings for block in grown} == {SMALL, wanted[-1]}
+    def test_every_setting_is_honoured_whatever_was_fitted_before(self, examples, forest):
+        trainer = ForestTrainer(examples.where("key < 1200"), ["key"], FEATURES, "target", seed=1)
+        wanted = [ForestSettings(9, 7), SMALL, replace(SMALL, min_samples_split=300), ForestSettings(2, 4, 2, 90)]
+        forests = list(map(trainer.fit, wanted))
+        assert_same_forest(forests[1], forest)
         assert forests[2].n_nodes < forests[1].n_nodes
         for settings, fitted in zip(wanted, forests):
             sizes, is_leaf = fitted.class_counts.sum(axis=1), fitted.feature_no == LEAF
@@ -85,22 +86,6 @@ class TestTraining:
             assert sizes[~is_leaf].min() >= settings.min_samples_split
             assert sizes[is_leaf].min() >= settings.min_samples_leaf
             assert (sizes[fitted.children[~is_leaf]].sum(axis=1) == sizes[~is_leaf]).all()
-        assert_same_forest(trainer.fit(wanted[0]), forests[0])
-
-    def test_a_larger_forest_adds_blocks_of_other_trees(self, examples, monkeypatch):
-        grown, grow = [], ForestTrainer._grow
-        monkeypatch.setattr(ForestTrainer, "_grow", lambda self, block: grown.append(block) or grow(self, block))
-        monkeypatch.setattr(training, "TREES_PER_BLOCK", 2)
-        trainer = ForestTrainer(examples, ["key"], FEATURES, "target", seed=1)
-        smaller, larger = trainer.fit(ForestSettings(2, 4)), trainer.fit(ForestSettings(5, 4))
-        assert sorted((block.number, block.settings.n_estimators) for block in grown) == [(0, 2), (1, 2), (2, 1)]
-        assert_same_forest(larger.cut(2, 4, 2), smaller)
-        assert len({tuple(counts) for counts in larger.class_counts[larger.roots]}) == 5
-
-    def test_a_forest_of_parts_averages_all_their_trees(self, forest):
-        part, points = forest.cut(2, 3, 2), np.random.default_rng(1).uniform(-1, 1, (50, 2))
-        expected = (2 * part.probabilities(points) + 6 * forest.probabilities(points)) / 8
-        np.testing.assert_allclose(Forest.from_parts([part, forest]).probabilities(points), expected)
 
     def test_a_single_class_gives_a_constant_forest(self, examples):
         fitted = ForestTrainer(examples.where("target = 0"), ["key"], FEATURES, "target", seed=1).fit(SMALL)
@@ -118,8 +103,8 @@ class TestTuning:
 
     def search(self, objective):
         tried, chance = [], random.Random(1)
-        for _ in range(25):
-            tried.append(tuning.propose(self.SPACE, sorted(tried, key=objective, reverse=True), [], chance))
+        for _ in range(14):
+            tried += propose(self.SPACE, sorted(tried, key=objective, reverse=True), 2, chance)
         return tried
 
     def test_results_steer_the_search_within_its_space(self):
@@ -129,13 +114,25 @@ class TestTuning:
         assert len(set(deep)) == len(deep)
         assert all(getattr(settings, name) in values for settings in deep for name, values in self.SPACE.items())
 
-    def test_a_step_is_cut_from_one_forest(self):
-        space, chance = {**self.SPACE, "min_samples_leaf": range(1, 9)}, random.Random(2)
-        leader = ForestSettings(150, 9, 2, 4)
-        step = tuning.propose_step(space, [leader], 4, chance)
-        assert len({leader, *step}) == 5
-        assert all(step[0].covers(settings) for settings in step)
-        assert all(leader.covers(settings) for settings in tuning.propose_step(space, [], 3, chance, grown=leader))
+    def test_first_proposals_span_every_range_and_can_reach_both_of_its_ends(self):
+        steps = [propose(SEARCH_SPACE, [], 4, random.Random(seed)) for seed in range(20)]
+        for name, values in SEARCH_SPACE.items():
+            drawn = [sorted(getattr(settings, name) for settings in step) for step in steps]
+            assert {value for step in drawn for value in step} == set(values)
+            assert all(step[0] < np.median(values) < step[-1] for step in drawn)
+
+    def test_a_new_trainer_reproduces_every_logged_trial(self, examples, workspace):
+        def experiment():
+            trainer = ForestTrainer(examples.where("key < 1200"), ["key"], FEATURES, "target", seed=1)
+            return tuning.Experiment(trainer, examples.where("key >= 1200"), RunLog(workspace))
+
+        space = {"n_estimators": range(2, 9), "max_depth": range(2, 7), "min_samples_split": range(2, 200, 30)}
+        experiment().adaptive_search("search", space, n_trials=3, seed=1, trials_at_once=2)
+        logged = RunLog(workspace).read().where("parent_id IS NOT NULL").collect()
+        assert len(logged) == 3
+        for run in logged:
+            settings = ForestSettings(**{name: int(value) for name, value in run.parameters.items()})
+            assert experiment().run("again", settings).metrics == run.metrics
 
     def test_ties_go_to_the_earlier_trial_and_an_undefined_auc_comes_last(self):
         trials = [tuning.Trial(name, SMALL, None, {"roc_auc": auc}) for name, auc in zip("abcd", [None, 0.0, 0.9, 0.9])]

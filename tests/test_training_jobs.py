@@ -8,6 +8,7 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.sql import functions as F
 
 from clickgrove.ml.registry import ModelNotFound, ModelStore
@@ -20,6 +21,7 @@ from clickgrove.plans.clickstream_sql import SESSION_TEMPORAL_SPLIT
 from clickgrove.plans.sales_sql import SALES_TREND_LABELS
 from clickgrove.sources.small import from_rows
 from clickgrove.sources.tables import BIOPSY_FEATURES, FLOWER_MEASUREMENTS, FOREST_PARAMETERS, read_table, typed
+from clickgrove.sources.workspace import Workspace
 from tests.support import assert_matches_sql, records, run_sql, tuples, utc
 
 
@@ -34,8 +36,42 @@ def runs_by_name(workspace):
 
 
 class TestPlayback:
-    def test_the_best_trial_is_registered_explained_and_snapshotted(self, spark, medium_dir, workspace, sessions):
-        baseline, *trials, final = records(playback.playback_model_training(spark, medium_dir, workspace.root.uri))
+    @pytest.fixture(scope="class")
+    def trained(self, spark, medium_dir):
+        """The workspace and the rows of one training, and the settings of every forest that MLlib grew for it."""
+        workspace, grown, fit = Workspace(spark), [], RandomForestClassifier.fit
+
+        def noting_its_settings(estimator, rows):
+            grown.append((estimator.getNumTrees(), estimator.getMaxDepth(), estimator.getMinInstancesPerNode()))
+            return fit(estimator, rows)
+
+        with pytest.MonkeyPatch.context() as patch:
+            patch.setattr(RandomForestClassifier, "fit", noting_its_settings)
+            return workspace, records(playback.playback_model_training(spark, medium_dir, workspace.root.uri)), grown
+
+    def test_every_row_has_a_forest_grown_at_its_own_settings(self, trained):
+        _, rows, grown = trained
+        assert sorted(grown) == sorted((row["n_estimators"], row["max_depth"], row["min_samples_leaf"]) for row in rows)
+
+    def test_models_loaded_through_their_runs_reproduce_the_logged_metrics(self, spark, trained):
+        workspace, (baseline, *_, final), _ = trained
+        replayed = playback.playback_run_replay(spark, "unused", workspace.root.uri)
+        by = ["run_name", "n_trees", "logged_accuracy", "logged_roc_auc"]
+        expected = [
+            (row["run_name"], row["n_estimators"], *(row["accuracy"], row["roc_auc"]) * 2, row["n_test"])
+            for row in (baseline, final)
+        ]
+        assert sorted(tuples(binary_quality(replayed, by).select(*by, "accuracy", "roc_auc", "n_rows"))) == expected
+
+        runs, registered = runs_by_name(workspace), ModelStore.registered(workspace, playback.MODEL_NAME).load()
+        assert registered.facts["run_id"] == runs["final_best_model"].run_id
+        with pytest.raises(ModelNotFound, match="trial_0, saved no model"):
+            RunLog(workspace).load_model(runs["trial_0"].run_id)
+        with pytest.raises(LookupError, match="No run 'absent'"):
+            RunLog(workspace).load_model("absent")
+
+    def test_the_best_trial_is_registered_explained_and_snapshotted(self, spark, trained, sessions):
+        workspace, (baseline, *trials, final), _ = trained
         n_train = len(sessions) * 4 // 5
         assert [trial["run_name"] for trial in trials] == [f"trial_{trial_no}" for trial_no in range(8)]
         assert (baseline["run_name"], baseline["n_estimators"], baseline["n_train"]) == ("baseline_rf", 100, n_train)
@@ -179,7 +215,9 @@ class TestBiopsies:
         assert [row for row in rows if row["is_best"]] == [max(rows, key=lambda row: row["roc_auc"])]
         runs = runs_by_name(workspace)
         assert sum(run.parent_id == runs["biopsy_grid"].run_id for run in runs.values()) == len(runs) - 1 == 4
-        assert spark.read.parquet(runs["trial_0"].artifacts["confusion_matrix"]).count() == 16
+        matrices = [runs[f"trial_{trial_no}"].artifacts["confusion_matrix"] for trial_no in range(4)]
+        assert spark.read.parquet(*matrices).count() == 16
+        assert RunLog(workspace).load_model(runs["trial_1"].run_id).forest.n_trees == 100
         saved = ModelStore.registered(workspace, "biopsy_grid_trial_2").load()
         assert (saved.forest.n_trees, saved.feature_names) == (150, BIOPSY_FEATURES)
 
