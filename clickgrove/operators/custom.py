@@ -1,31 +1,15 @@
-"""Running a caller's own Python on a table: by value, by batch or by group.
-
-Rows reach Python in Arrow batches. A group has to fit in one Python worker, so the group operators refuse a group
-beyond a stated size, and offer ways to get the exact result without ever forming such a group.
-"""
+"""Running a caller's own Python on a table, by value or by batch. Rows reach Python in Arrow batches."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from typing import Any
+from collections.abc import Callable, Iterator
 
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-from clickgrove.operators.joins import join_summary
-from clickgrove.operators.ordering import accumulate
 from clickgrove.session import ship_package
-from clickgrove.sources.scratch import materialize
-from clickgrove.sources.small import TooLarge
-
-MAX_GROUP_ROWS = 1_000_000
-
-_SIZE = "_group_size"
-_SLICE = "_slice"
 
 
 def by_value(rows: DataFrame, name: str, function: Callable, column: Column | str, result_type: str) -> DataFrame:
@@ -71,80 +55,3 @@ def map_batches(
     """Replace the rows by what ``function`` makes of their batches, be that more rows or fewer."""
     ship_package(rows.sparkSession)
     return rows.mapInArrow(function, schema)
-
-
-def transform_groups(
-    rows: DataFrame,
-    keys: Sequence[str],
-    function: Callable[[pa.Table], pa.Table],
-    schema: str,
-    statistics: Mapping[str, Column] | None = None,
-    max_rows: int = MAX_GROUP_ROWS,
-) -> DataFrame:
-    """Replace each group's rows by what ``function`` makes of them.
-
-    If the function needs no more of the whole group than some aggregates, pass those as ``statistics``. Spark
-    computes them and adds them as columns, and a group of any size is handed over in slices of about
-    ``max_rows``. Otherwise the function gets whole groups, and one beyond ``max_rows`` raises ``TooLarge``.
-    """
-    result_schema = to_arrow_schema(StructType.fromDDL(schema))
-
-    def on_group(group: pa.Table) -> pa.Table:
-        result = function(group.select([name for name in group.column_names if name != _SLICE]))
-        return result.select(result_schema.names).cast(result_schema)
-
-    ship_package(rows.sparkSession)
-    if statistics is None:
-        _require_small_groups(rows, keys, max_rows)
-        return rows.groupBy(*keys).applyInArrow(on_group, schema)
-
-    aggregates = [aggregate.alias(name) for name, aggregate in {**statistics, _SIZE: F.count("*")}.items()]
-    summarized = join_summary(rows, rows.groupBy(*keys).agg(*aggregates), keys)
-    slice_no = F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), F.ceil(F.col(_SIZE) / max_rows))
-    slices = summarized.withColumn(_SLICE, slice_no).drop(_SIZE).groupBy(*keys, _SLICE)
-    return slices.applyInArrow(on_group, schema)
-
-
-def reduce_groups(
-    rows: DataFrame,
-    keys: Sequence[str],
-    name: str,
-    function: Callable[[pd.Series], Any],
-    column: str,
-    result_type: str,
-    max_rows: int = MAX_GROUP_ROWS,
-) -> DataFrame:
-    """One row per group, with ``function`` of its non-null values of ``column`` as ``name``; null without any.
-
-    A group beyond ``max_rows`` raises ``TooLarge``. For a median, ``central_values`` first makes any group small.
-    """
-
-    def on_group(values: pd.Series) -> Any:
-        present = values.dropna()
-        return function(present) if len(present) else None
-
-    ship_package(rows.sparkSession)
-    _require_small_groups(rows, keys, max_rows)
-    return rows.groupBy(*keys).agg(F.pandas_udf(on_group, result_type)(column).alias(name))
-
-
-def central_values(rows: DataFrame, keys: Sequence[str], column: str, keep: int = 100) -> DataFrame:
-    """The ``keep`` or ``keep + 1`` middle values of each group, with the group's full size as ``n_values``.
-
-    As many values are left out below them as above, so their median is exactly the group's. A group without
-    non-null values keeps one null.
-    """
-    counts = rows.groupBy(*keys, column).agg(F.count(column).alias("n"))
-    ranked = accumulate(counts, keys, [column], sums=["n"])
-    n_trimmed = F.expr(f"greatest(n_total - {keep:d}, 0) DIV 2")
-    n_central = F.least(F.expr("n_before + n"), F.col("n_total") - n_trimmed) - F.greatest("n_before", n_trimmed)
-    n_copies = F.when(F.col("n_total") == 0, 1).otherwise(F.greatest(n_central, F.lit(0))).cast("int")
-    copies = F.explode(F.array_repeat(column, "n_copies")).alias(column)
-    central = ranked.withColumn("n_copies", n_copies).select(*keys, F.col("n_total").alias("n_values"), copies)
-    return materialize(central)
-
-
-def _require_small_groups(rows: DataFrame, keys: Sequence[str], max_rows: int) -> None:
-    largest = rows.groupBy(*keys).agg(F.count("*").alias(_SIZE)).agg(F.max(_SIZE)).first()[0] or 0
-    if largest > max_rows:
-        raise TooLarge(f"A group has {largest:,} rows, and at most {max_rows:,} can be handed to Python at once.")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from clickgrove.functions.numbers import NOISE, digits_to_int, is_above
 from clickgrove.functions.times import instant, utc_date
+from clickgrove.operators.groups import Sliceable
 from clickgrove.operators.joins import broadcast_if_small
 
 # The trips of interest: miles, inclusive at both ends, and the fare they must exceed.
@@ -69,14 +70,18 @@ def zip_visits(trips: DataFrame) -> DataFrame:
     return trips.select(F.inline(F.array(*ends)), "trip_distance")
 
 
-def fare_statistics() -> dict[str, Column]:
-    """What ``standardize_fares`` needs to know of a whole group. The spread is null if all fares are equal."""
-    varies = F.min("fare_amount") < F.max("fare_amount")
-    return {"fare_mean": F.avg("fare_amount"), "fare_spread": F.when(varies, F.stddev_pop("fare_amount"))}
-
-
-def standardize_fares(trips: pa.Table) -> pa.Table:
-    """A group function that replaces the ``fare_statistics`` columns by ``fare_zscore``."""
+def _standardize_fares(trips: pa.Table) -> pa.Table:
+    """A group function that replaces the group's ``fare_mean`` and ``fare_spread`` by ``fare_zscore``."""
     zscore = pc.divide(pc.subtract(trips["fare_amount"], trips["fare_mean"]), trips["fare_spread"])
     zscore = pc.if_else(pc.less(pc.abs(zscore), NOISE), 0.0, zscore)
     return trips.drop_columns(["fare_mean", "fare_spread"]).append_column("fare_zscore", zscore)
+
+
+# The spread is null if all fares are equal.
+STANDARDIZE_FARES = Sliceable(
+    _standardize_fares,
+    {
+        "fare_mean": "avg(fare_amount)",
+        "fare_spread": "if(min(fare_amount) < max(fare_amount), stddev_pop(fare_amount), NULL)",
+    },
+)

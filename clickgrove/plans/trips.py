@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickgrove.functions.numbers import finite_or_null, is_finite
-from clickgrove.operators import custom, trips
+from clickgrove.operators import custom, groups, trips
 from clickgrove.operators.quality import approximate_profile
 from clickgrove.operators.relational import top_per_key, union_all
 from clickgrove.sources.sql_models import publish_view
@@ -91,23 +92,30 @@ def trip_distance_custom_functions(spark: SparkSession, data_dir: str) -> DataFr
     return custom.by_batch(rows, "plus_one_by_batch", _plus_one, "trip_distance", "double")
 
 
-def trip_fare_zscores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Standardize the fares within each pickup zip, through a Python function from rows to rows."""
+def trip_fare_zscores(
+    spark: SparkSession,
+    data_dir: str,
+    function: Callable[[pa.Table], pa.Table] | groups.Sliceable = trips.STANDARDIZE_FARES,
+    schema: str = "pickup_zip int, tpep_pickup_datetime timestamp, fare_amount double, fare_zscore double",
+    max_rows: int = groups.MAX_GROUP_ROWS,
+) -> DataFrame:
+    """Run a function from rows to rows on each pickup zip's priced trips. The default standardizes the fares."""
     priced = read_table(spark, data_dir, "taxi_trips").where(is_finite("fare_amount"))
-    return custom.transform_groups(
-        priced.select("pickup_zip", "tpep_pickup_datetime", "fare_amount"),
-        ["pickup_zip"],
-        trips.standardize_fares,
-        "pickup_zip int, tpep_pickup_datetime timestamp, fare_amount double, fare_zscore double",
-        statistics=trips.fare_statistics(),
-    )
+    priced = priced.select("pickup_zip", "tpep_pickup_datetime", "fare_amount")
+    return groups.transform_groups(priced, ["pickup_zip"], function, schema, max_rows)
 
 
-def zone_median_fare(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each pickup zip's exact median fare, through a Python aggregate of the zip's central fares."""
+def zone_median_fare(
+    spark: SparkSession,
+    data_dir: str,
+    function: Callable[[pd.Series], float] | groups.Mergeable = groups.MEDIAN,
+    name: str = "median_fare",
+    max_rows: int = groups.MAX_GROUP_ROWS,
+) -> DataFrame:
+    """Reduce all finite fares of each pickup zip with a Python aggregate. The default is the exact median."""
     fares = read_table(spark, data_dir, "taxi_trips").select("pickup_zip", finite_or_null("fare_amount").alias("fare"))
-    central = custom.central_values(fares, ["pickup_zip"], "fare").withColumnRenamed("n_values", "n_fares")
-    return custom.reduce_groups(central, ["pickup_zip", "n_fares"], "median_fare", pd.Series.median, "fare", "double")
+    reduced = groups.reduce_groups(fares, ["pickup_zip"], name, function, "fare", "double", max_rows)
+    return reduced.withColumnRenamed("n_values", "n_fares")
 
 
 def _plus_one(distance):

@@ -1,17 +1,20 @@
 """A caller's own Python functions on values, batches and groups."""
 
-import statistics
+import operator
+from dataclasses import replace
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
-from clickgrove.operators import custom
+from clickgrove.operators import custom, groups
+from clickgrove.plans import trips
 from clickgrove.session import session_settings
 from clickgrove.sources.small import TooLarge, from_rows
-from tests.support import assert_same_rows, physical_plan, records, tuples
+from tests.support import assert_matches_sql, assert_same_rows, physical_plan, records, tuples
 
 
 @pytest.fixture
@@ -52,34 +55,60 @@ def test_whole_groups_are_handed_over_only_while_small(amounts):
     def size(group):
         return pa.table({"n": [len(group)]})
 
-    assert sorted(tuples(custom.transform_groups(amounts, ["key"], size, "n bigint"))) == [(5,), (95,), (900,)]
+    assert sorted(tuples(groups.transform_groups(amounts, ["key"], size, "n bigint"))) == [(5,), (95,), (900,)]
     with pytest.raises(TooLarge, match="900 rows"):
-        custom.transform_groups(amounts, ["key"], size, "n bigint", max_rows=100)
+        groups.transform_groups(amounts, ["key"], size, "n bigint", max_rows=100)
 
 
 def test_with_statistics_a_hot_group_arrives_in_slices(amounts):
     def describe(part):
         return pa.table({"key": part["key"][:1], "total": part["total"][:1], "n": [len(part)]})
 
-    slices = custom.transform_groups(
-        amounts, ["key"], describe, "key string, total bigint, n bigint", {"total": F.count("*")}, max_rows=100
-    )
+    sliceable = groups.Sliceable(describe, {"total": "count(*)"})
+    slices = groups.transform_groups(amounts, ["key"], sliceable, "key string, total bigint, n bigint", max_rows=100)
     assert max(row["n"] for row in records(slices)) < 150
     sizes = slices.groupBy("key", "total").sum("n")
     assert_same_rows(tuples(sizes), [("hot", 900, 900), ("small", 5, 5), (None, 95, 95)])
 
 
 def test_an_aggregate_sees_each_whole_group(amounts):
-    spans = custom.reduce_groups(amounts, ["key"], "span", lambda group: group.max() - group.min(), "amount", "double")
-    assert_same_rows(tuples(spans), tuples(amounts.groupBy("key").agg(F.max("amount") - F.min("amount"))))
+    spans = groups.reduce_groups(amounts, ["key"], "span", lambda group: group.max() - group.min(), "amount", "double")
+    assert_same_rows(tuples(spans), tuples(amounts.groupBy("key").agg(F.count("*"), F.max("amount") - F.min("amount"))))
     with pytest.raises(TooLarge):
-        custom.reduce_groups(amounts, ["key"], "span", pd.Series.max, "amount", "double", max_rows=100)
+        groups.reduce_groups(amounts, ["key"], "span", pd.Series.max, "amount", "double", max_rows=100)
 
 
-@pytest.mark.parametrize("keep", [1, 10])
-def test_central_values_give_the_exact_median_of_any_group(amounts, as_if_large, keep):
-    central = custom.central_values(amounts, ["key"], "amount", keep)
-    medians = custom.reduce_groups(central, ["key"], "median", pd.Series.median, "amount", "double", max_rows=keep + 1)
-    rows = tuples(amounts)
-    expected = [(key, statistics.median(value for other, value in rows if other == key)) for key in dict(rows)]
-    assert_same_rows(tuples(medians), expected)
+MAXIMUM = groups.Mergeable(pd.Series.max, max, float)
+MEAN = groups.Mergeable(lambda part: np.array([part.sum(), len(part)]), operator.add, lambda sums: sums[0] / sums[1])
+
+
+@pytest.mark.parametrize(("aggregate", "exact"), [(groups.MEDIAN, np.median), (MAXIMUM, np.max), (MEAN, np.mean)])
+def test_a_mergeable_aggregate_is_exact_on_a_group_that_no_worker_gets_whole(spark, as_if_large, aggregate, exact):
+    def of_a_small_part(part, *size):
+        assert len(part) <= 10_000
+        return aggregate.partial(part, *size)
+
+    n_hot = groups.MAX_GROUP_ROWS + 2
+    key = f"CASE WHEN id < {n_hot} THEN 'hot' WHEN id = {n_hot} THEN 'void' END AS key"
+    amount = f"if(id - {n_hot} IN (0, 1), NULL, double(id * id % 999983)) AS amount"
+    rows, values = spark.range(n_hot + 7).selectExpr(key, amount), np.arange(n_hot + 7.0) ** 2 % 999983
+    reduced = groups.reduce_groups(rows, ["key"], "x", replace(aggregate, partial=of_a_small_part), "amount", "double")
+    expected = [("hot", n_hot, float(exact(values[:n_hot]))), ("void", 0, None), (None, 5, float(exact(values[-5:])))]
+    assert_same_rows(tuples(reduced), expected)
+
+
+@pytest.mark.parametrize("function", [pd.Series.max, MAXIMUM])
+def test_the_fare_job_hands_every_fare_to_a_callers_aggregate(spark, medium_dir, function):
+    sql = """
+        SELECT pickup_zip, count(fare) AS n_fares, max(fare) AS top
+        FROM (SELECT pickup_zip, if(isfinite(fare_amount), fare_amount, NULL) AS fare FROM taxi_trips) GROUP BY 1
+    """
+    assert_matches_sql(trips.zone_median_fare(spark, medium_dir, function, "top"), medium_dir, sql)
+
+
+def test_the_trip_job_hands_whole_zips_to_a_callers_function(spark, small_dir):
+    def size(zone):
+        return pa.table({"pickup_zip": zone["pickup_zip"][:1], "n": [len(zone)]})
+
+    sql = "SELECT pickup_zip, count(*) AS n FROM taxi_trips WHERE isfinite(fare_amount) GROUP BY 1"
+    assert_matches_sql(trips.trip_fare_zscores(spark, small_dir, size, "pickup_zip int, n bigint"), small_dir, sql)
