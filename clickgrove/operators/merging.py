@@ -84,7 +84,7 @@ class FeatureTable:
         """Merge the faultless ``rows`` so that each key keeps its newest row, whichever arrived last."""
         key = self.schema.key
         sound = rows.where(self.schema.row_faults() == "")
-        rivals = self.stored.read().join(sound.select(key).distinct(), key, "left_semi")
+        rivals = self.stored.lookup(sound.select(key))
         self.stored.upsert(first_per_key(sound.unionByName(rivals), [key], newest_first), batch_no)
 
 

@@ -6,7 +6,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
+from clickgrove.functions.names import as_column
 from clickgrove.functions.numbers import NOISE, finite_or_null, is_finite
 from clickgrove.operators.joins import join_summary
 from clickgrove.operators.ordering import accumulate
@@ -14,6 +16,12 @@ from clickgrove.operators.relational import melt, name_columns
 
 FENCE_WIDTH = 1.5
 
+_VALUE_KINDS = {
+    **dict.fromkeys(["byte", "short", "integer", "long"], "integer"),
+    **dict.fromkeys(["string", "varchar", "char"], "text"),
+    "timestamp_ntz": "timestamp",
+}
+
 
 def exact_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column: null, non-finite and usable counts, exact quartiles, and outliers on either side.
@@ -99,3 +107,21 @@ def _quantile(share: float) -> Column:
 def _beyond_fences(value: Column, q1: Column, q3: Column) -> tuple[Column, Column]:
     reach = FENCE_WIDTH * (q3 - q1)
     return value < q1 - reach - NOISE, value > q3 + reach + NOISE
+
+
+def column_profile(rows: DataFrame) -> DataFrame:
+    """Per column of any table, from one scan: its kind, its exact counts, and an integer column's ``total``."""
+
+    def describe(field: StructField) -> Column:
+        value, kind = as_column(field.name), _VALUE_KINDS.get(field.dataType.typeName(), field.dataType.typeName())
+        comparable = F.to_json(F.struct(value)) if "map<" in field.dataType.simpleString() else value
+        return F.struct(
+            F.lit(field.name).alias("column_name"),
+            F.lit(kind).alias("value_kind"),
+            F.count("*").alias("n_rows"),
+            F.count_if(value.isNull()).alias("n_null"),
+            F.count_distinct(F.when(value.isNotNull(), comparable)).alias("n_distinct"),
+            (F.try_sum(value) if kind == "integer" else F.lit(None)).cast("bigint").alias("total"),
+        )
+
+    return rows.agg(F.array(*map(describe, rows.schema)).alias("columns")).select(F.inline("columns"))

@@ -9,7 +9,7 @@ from clickgrove.functions.numbers import is_above
 from clickgrove.operators import activity
 from clickgrove.operators.custom import map_batches
 from clickgrove.sources.scratch import materialize
-from clickgrove.sources.tables import named_table, read_table
+from clickgrove.sources.tables import input_view, read_table
 from clickgrove.sources.workspace import Workspace
 
 UNREADABLE_TABLE = "unreadable_json_drops"
@@ -27,4 +27,4 @@ def json_drops_backfill(spark: SparkSession, data_dir: str, work_dir: str | None
 
 def readings_above_threshold(spark: SparkSession, data_dir: str, threshold: float = 25) -> DataFrame:
     """Read the sensor readings as a named table and keep those strictly above the threshold."""
-    return named_table(spark, data_dir, "events").where(is_above("value", threshold))
+    return spark.table(input_view(spark, data_dir, "events")).where(is_above("value", threshold))

@@ -15,7 +15,7 @@ from clickgrove.operators import custom, groups, trips
 from clickgrove.operators.quality import approximate_profile
 from clickgrove.operators.relational import top_per_key, union_all
 from clickgrove.sources.sql_models import publish_view
-from clickgrove.sources.tables import named_table, read_table
+from clickgrove.sources.tables import input_view, read_table
 
 log = logging.getLogger(__name__)
 
@@ -38,7 +38,7 @@ def trip_categories(
     spark: SparkSession, data_dir: str, zips: Sequence[int] = FIRST_ZIPS, year: int = 2025
 ) -> DataFrame:
     """Select one year's mid-distance, higher-fare trips of some zips, and label each long or short."""
-    return trips.categorize(named_table(spark, data_dir, "taxi_trips"), zips, year)
+    return trips.categorize(spark.table(input_view(spark, data_dir, "taxi_trips")), zips, year)
 
 
 def trip_area_join(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,9 +56,9 @@ def first_trips_preview(spark: SparkSession, data_dir: str, n_rows: int = 100) -
 
 def zone_summary_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish one SQL model of trips and mean distance per zip as two views, each for its own list of zips."""
-    named_table(spark, data_dir, "taxi_trips")
+    source = input_view(spark, data_dir, "taxi_trips")
     views = {
-        name: publish_view(spark, name, ZONE_SUMMARY_MODEL, trips="taxi_trips", zips=zips)
+        name: publish_view(spark, name, ZONE_SUMMARY_MODEL, trips=source, zips=zips)
         for name, zips in [("zones_first", FIRST_ZIPS), ("zones_second", SECOND_ZIPS)]
     }
     return union_all(rows.select(F.lit(name).alias("view_name"), "*") for name, rows in views.items())

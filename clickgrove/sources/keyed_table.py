@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 from clickgrove.functions.names import quoted
 from clickgrove.operators.joins import join_null_safe
 from clickgrove.operators.relational import first_per_key, union_all
+from clickgrove.sources.catalog import publish_folder
 from clickgrove.sources.small import from_rows
 from clickgrove.sources.versions import Version, VersionedFolder
 from clickgrove.sources.workspace import Workspace
@@ -48,35 +49,53 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The current rows, one per key."""
-        live = self._live_versions()
-        return self._fold(live) if live else from_rows(self._spark, [], self._schema)
+        return self._fold(list(map(self._scan, self._live_versions())))
+
+    def lookup(self, wanted: DataFrame) -> DataFrame:
+        """The current rows that equal a row of ``wanted`` in its columns, which must never change for a key.
+
+        Rows are chosen before batches are folded. The range of the first column reaches the scan, where it skips
+        the files and row groups beyond it, since those are sorted by key.
+        """
+        column = F.col(quoted(wanted.columns[0]))
+        lowest, highest = wanted.agg(F.min(column), F.max(column)).first()
+        in_range = column.between(F.lit(lowest), F.lit(highest)) | column.isNull()
+        parts = (self._scan(version).where(in_range) for version in self._live_versions())
+        return self._fold([join_null_safe(part, wanted.distinct(), wanted.columns, "left_semi") for part in parts])
 
     def publish(self) -> DataFrame:
-        """Make the current rows queryable under the table's name in this session, and return them."""
-        rows = self.read()
-        rows.createOrReplaceTempView(self.name)
-        return rows
+        """Fold any pending batches into a plain Parquet snapshot, and make that the catalog table of this name."""
+        live = self._live_versions()
+        snapshot = live[0] if len(live) == 1 else self._add_snapshot(live)
+        publish_folder(self._spark, self.name, snapshot.data_uri, StructType.fromDDL(self._schema))
+        return self._scan(snapshot).drop(_DELETED)
 
     def upsert(self, rows: DataFrame, batch_no: int, deleted_keys: DataFrame | None = None) -> bool:
         """Insert or replace ``rows`` and remove ``deleted_keys`` in one step; False if applied before.
 
         A key may occur only once in a batch. Rows from outside go through ``operators.merging``, which checks.
+        ``deleted_keys`` must also have any other column that ``lookup`` will be asked for.
         """
         live = self._live_versions()
-        if live and batch_no <= live[-1].note["batch_no"]:
+        if live and live[-1].note["batch_no"] is not None and batch_no <= live[-1].note["batch_no"]:
             return False
         batch = rows.withColumn(_DELETED, F.lit(False))
-        if deleted_keys is not None:
-            removals = deleted_keys.select(*self.keys, F.lit(True).alias(_DELETED))
+        if deleted_keys is not None and live:
+            known = [quoted(name) for name in deleted_keys.columns if name in self._types]
+            removals = deleted_keys.select(*known, F.lit(True).alias(_DELETED))
             batch = batch.unionByName(removals, allowMissingColumns=True)
         casts = (f"CAST({quoted(name)} AS {data_type})" for name, data_type in self._types.items())
-        batch = batch.selectExpr(*casts, _DELETED).hint("rebalance")
+        batch = batch.selectExpr(*casts, _DELETED).hint("rebalance").sortWithinPartitions(*self.keys)
         live.append(self._versions.add(batch.write.parquet, {"batch_no": batch_no, "n_pending": len(live)}))
         if len(live) > self._max_pending:
-            snapshot = self._fold(live).withColumn(_DELETED, F.lit(False))
-            self._versions.add(snapshot.write.parquet, {"batch_no": batch_no, "n_pending": 0})
+            self._add_snapshot(live)
         return True
 
+    def _add_snapshot(self, live: list[Version]) -> Version:
+        rows = self._fold(list(map(self._scan, live))).withColumn(_DELETED, F.lit(False))
+        note = {"batch_no": live[-1].note["batch_no"] if live else None, "n_pending": 0}
+        return self._versions.add(rows.sortWithinPartitions(*self.keys).write.parquet, note)
+
     def _live_versions(self) -> list[Version]:
         """The newest snapshot, then the batches after it."""
         latest = self._versions.latest()
@@ -88,8 +107,10 @@ class KeyedTable:
     def _scan(self, version: Version) -> DataFrame:
         return self._spark.read.schema(f"{self._schema}, {_DELETED} boolean").parquet(version.data_uri)
 
-    def _fold(self, versions: list[Version]) -> DataFrame:
-        rows, *batches = map(self._scan, versions)
+    def _fold(self, parts: list[DataFrame]) -> DataFrame:
+        if not parts:
+            return from_rows(self._spark, [], self._schema)
+        rows, *batches = parts
         if batches:
             changes = union_all(batch.withColumn(_AGE, F.lit(age)) for age, batch in enumerate(batches[::-1]))
             untouched = join_null_safe(rows, changes.select(*self.keys), self.keys, "left_anti")

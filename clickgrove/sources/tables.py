@@ -3,6 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from clickgrove.sources.catalog import catalog_table
+
+CATALOG_PREFIX = "catalog:"
 
 CLICK_COLUMNS = ("profile_name", "source", "navigation_level", "referrer_url", "webpage_url", "click_utc_ts")
 
@@ -82,11 +87,17 @@ SCHEMAS = {
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Scan ``<data_dir>/<name>.parquet``, a file or a folder. The declared schema spares a look at footers."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    """Scan ``<data_dir>/<name>.parquet``, a file or a folder. The declared schema spares a look at footers.
+
+    A ``data_dir`` of the form ``catalog:<database>`` stands for the tables of that database instead.
+    """
+    if not str(data_dir).startswith(CATALOG_PREFIX):
+        return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return catalog_table(spark, f"{data_dir.removeprefix(CATALOG_PREFIX)}.{name}").to(StructType.fromDDL(SCHEMAS[name]))
 
 
-def named_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Make an input table known to the session under its name, for SQL too, and read it by that name."""
-    read_table(spark, data_dir, name).createOrReplaceTempView(name)
-    return spark.table(name)
+def input_view(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Make an input table known to SQL, under a name that hides no table of the user's, and return that name."""
+    view_name = f"clickgrove_input_{name}"
+    read_table(spark, data_dir, name).createOrReplaceTempView(view_name)
+    return view_name

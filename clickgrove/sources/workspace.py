@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from clickgrove.session import side_by_side
+from clickgrove.sources.catalog import publish_folder
 from clickgrove.sources.files import SharedPath
 from clickgrove.sources.scratch import new_scratch_path
 from clickgrove.sources.versions import Version, VersionedFolder
@@ -24,11 +25,11 @@ class Workspace:
         """Store ``rows`` as the new content of table ``name`` and return them as read back.
 
         The previous content stays readable until the new one is complete, so ``rows`` may be derived from
-        it. The table is also entered in the session's catalog, for ``spark.table`` and SQL.
+        it. The table is also published in the catalog, for ``spark.table`` and SQL.
         """
         version = self._versions(name).add(rows.write.parquet, {"schema": rows.schema.jsonValue()})
         stored = self._read(version)
-        self._point_catalog(name, version.data_uri, stored.schema)
+        publish_folder(self.spark, name, version.data_uri, stored.schema)
         return stored
 
     def replace_tables(self, tables: Mapping[str, DataFrame]) -> list[DataFrame]:
@@ -52,13 +53,3 @@ class Workspace:
 
     def _read(self, version: Version) -> DataFrame:
         return self.spark.read.schema(StructType.fromJson(version.note["schema"])).parquet(version.data_uri)
-
-    def _point_catalog(self, name: str, uri: str, schema: StructType) -> None:
-        catalog = self.spark.catalog
-        catalog.dropTempView(name)
-        if catalog.tableExists(name):
-            # Dropping an external table only forgets its name; dropping a managed one would erase its files.
-            if catalog.getTable(name).tableType != "EXTERNAL":
-                raise ValueError(f"The catalog holds a table or view {name!r} that is not ours to replace.")
-            self.spark.sql("DROP TABLE IDENTIFIER(:name)", {"name": name})
-        catalog.createTable(name, path=uri, source="parquet", schema=schema)

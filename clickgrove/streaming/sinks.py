@@ -63,7 +63,6 @@ def upsert_into(aggregate: DataFrame, workspace: Workspace, table: KeyedTable) -
         if not table.upsert(changes, batch_id):
             # The table has this batch already, but Spark commits a batch's state only by computing its rows.
             changes.write.format("noop").mode("append").save()
-        table.publish()
 
     return checkpointed(aggregate, workspace, table.name).outputMode("update").foreachBatch(store)
 
@@ -104,13 +103,18 @@ def follow(inbox: Inbox, *writers: DataStreamWriter, interval: str = POLL_INTERV
             continue
 
 
-def replay(logs: Sequence[Inbox], *writers: DataStreamWriter) -> None:
-    """Make each delivery of the logs in turn, restarting the writers from their checkpoints to drain it."""
+def replay(logs: Sequence[Inbox], *writers: DataStreamWriter, publish: KeyedTable | None = None) -> None:
+    """Make each delivery of the logs in turn, restarting the writers from their checkpoints to drain it.
+
+    The table ``publish`` is published after each delivery, however many batches that took.
+    """
     with state_defaults(logs[0].stream.sparkSession):
         for delivery_no in range(logs[0].n_deliveries):
             for log in logs:
                 log.deliver(delivery_no)
             drain(*writers)
+            if publish:
+                publish.publish()
 
 
 def replay_on_timer(log: Inbox, *writers: DataStreamWriter, interval: str = POLL_INTERVAL) -> None:

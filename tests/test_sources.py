@@ -6,6 +6,8 @@ import pytest
 from pyspark.sql import Row
 from pyspark.sql import functions as F
 
+from clickgrove.plans.catalog import catalog_table_profile
+from clickgrove.plans.trips import trip_categories
 from clickgrove.sources import scratch
 from clickgrove.sources.click_csv import HEADERS, read_click_csv, write_click_csv
 from clickgrove.sources.keyed_table import KeyedTable
@@ -14,7 +16,7 @@ from clickgrove.sources.sql_models import publish_view
 from clickgrove.sources.tables import CLICK_COLUMNS, SCHEMAS, read_table
 from clickgrove.sources.versions import VersionedFolder
 from clickgrove.sources.workspace import Workspace
-from tests.support import assert_same_rows, tuples
+from tests.support import assert_same_rows, physical_plan, tuples
 
 STOCK = "item string, amount int"
 
@@ -29,6 +31,17 @@ def test_declared_schemas_are_those_of_the_files(spark, small_dir, name):
     assert read_table(spark, small_dir, name).dtypes == spark.read.parquet(f"{small_dir}/{name}.parquet").dtypes
 
 
+def test_jobs_read_catalog_tables_and_leave_them_visible(spark, small_dir):
+    spark.sql("CREATE DATABASE IF NOT EXISTS rides")
+    read_table(spark, small_dir, "taxi_trips").withColumn("extra", F.lit(1)).write.saveAsTable("rides.taxi_trips")
+    assert_same_rows(*(tuples(trip_categories(spark, source)) for source in ("catalog:rides", small_dir)))
+    assert not spark.catalog.tableExists("taxi_trips")
+    profile = catalog_table_profile(spark, "unused", tables=["rides.taxi_trips"]).where("column_name = 'extra'").first()
+    assert (profile.value_kind, profile.n_null, profile.n_distinct, profile.total) == ("integer", 0, 1, profile.n_rows)
+    with pytest.raises(LookupError, match="no table 'rides.absent'"):
+        catalog_table_profile(spark, "unused", tables=["rides.absent"])
+
+
 def test_tables_are_made_from_dicts_tuples_and_rows(spark):
     table = from_rows(spark, [{"amount": 1, "item": "a"}, ("b", None), Row(item="c", amount=3)], STOCK)
     assert tuples(table) == [("a", 1), ("b", None), ("c", 3)]
@@ -107,6 +120,17 @@ class TestWorkspace:
             workspace.replace_table("kept_by_others", spark.range(1))
         assert spark.table("kept_by_others").count() == 4
 
+    def test_an_external_table_of_someone_else_survives(self, spark, workspace, tmp_path):
+        spark.range(4).write.option("path", str(tmp_path / "theirs")).saveAsTable("external_of_others")
+        with pytest.raises(ValueError, match="not ours to replace"):
+            workspace.replace_table("external_of_others", spark.range(1))
+        assert spark.table("external_of_others").count() == 4
+
+    def test_a_table_may_change_its_columns(self, spark, workspace):
+        workspace.replace_table("reshaped", spark.range(3))
+        workspace.replace_table("reshaped", from_rows(spark, [("a", 1)], STOCK))
+        assert tuples(spark.newSession().sql("SELECT item, amount FROM reshaped")) == [("a", 1)]
+
     def test_a_missing_table_is_named(self, workspace):
         with pytest.raises(LookupError, match="'absent'"):
             workspace.table("absent")
@@ -138,6 +162,22 @@ class TestKeyedTable:
             expected = {item: amount for item, amount in (expected | upserted).items() if item not in deleted}
             assert_same_rows(tuples(table.read()), expected.items())
 
+    def test_another_session_reads_what_is_published(self, spark, workspace):
+        table = KeyedTable(workspace, "published_stock", STOCK, ["item"])
+        assert tuples(table.publish()) == tuples(spark.newSession().table("published_stock")) == []
+        table.upsert(from_rows(spark, [("a", 1), ("b", 2), ("c", 3)], STOCK), 0)
+        table.upsert(from_rows(spark, [("a", 4)], STOCK), 1, from_rows(spark, [("b",)], "item string"))
+        table.publish()
+        assert_same_rows(tuples(spark.newSession().sql("SELECT * FROM published_stock")), [("a", 4), ("c", 3)])
+
+    def test_a_lookup_skips_what_lies_beyond_its_keys(self, spark, workspace):
+        table = KeyedTable(workspace, "stock", STOCK, ["item"])
+        table.upsert(from_rows(spark, [("a", 1), ("b", 2), ("c", 3), ("d", 4), (None, 5)], STOCK), 0)
+        table.upsert(from_rows(spark, [("a", 6)], STOCK), 1, from_rows(spark, [("c",)], "item string"))
+        found = table.lookup(from_rows(spark, [("a",), ("a",), ("c",), (None,)], "item string"))
+        assert "LessThanOrEqual(item,c)" in physical_plan(found)
+        assert_same_rows(tuples(found), [("a", 6), (None, 5)])
+
     def test_an_upsert_writes_only_its_own_rows(self, spark, workspace):
         table = KeyedTable(workspace, "stock", STOCK, ["item"])
         table.upsert(spark.range(500).selectExpr("string(id) AS item", "1 AS amount"), 1)
