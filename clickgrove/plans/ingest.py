@@ -1,20 +1,32 @@
-"""Batch ingestion of archived JSON documents and of sensor readings."""
+"""Batch ingestion of CSV files, of archived JSON documents and of sensor readings."""
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickgrove.functions.numbers import is_above
 from clickgrove.operators import activity
 from clickgrove.operators.custom import map_batches
+from clickgrove.sources.csv_files import read_csv
 from clickgrove.sources.scratch import materialize
 from clickgrove.sources.tables import input_view, read_table
 from clickgrove.sources.workspace import Workspace
 
+log = logging.getLogger(__name__)
+
 UNREADABLE_TABLE = "unreadable_json_drops"
 
 
+def import_csv_table(workspace: Workspace, csv_path: str, name: str, schema: str | None = None) -> DataFrame:
+    """Replace the catalog table ``name`` by headed CSV files, with inferred types unless a ``schema`` is given."""
+    stored = workspace.replace_table(name, read_csv(workspace.spark, csv_path, schema))
+    log.info("Table %s has %d rows of %s.", name, stored.count(), stored.schema.simpleString())
+    return workspace.spark.table(name)
+
+
 def json_drops_backfill(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
     """Unpack the archived documents into records through a batch function, quarantining unreadable bodies."""
     documents = read_table(spark, data_dir, "json_drops")

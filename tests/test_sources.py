@@ -1,5 +1,6 @@
 """Input tables, the CSV export, SQL models, and everything that is stored."""
 
+import math
 from pathlib import Path
 
 import pytest
@@ -8,15 +9,17 @@ from pyspark.sql import functions as F
 
 from clickgrove.plans.catalog import catalog_table_profile
 from clickgrove.plans.trips import trip_categories
+from clickgrove.session import session_settings
 from clickgrove.sources import scratch
 from clickgrove.sources.click_csv import HEADERS, read_click_csv, write_click_csv
+from clickgrove.sources.csv_files import read_csv
 from clickgrove.sources.keyed_table import KeyedTable
 from clickgrove.sources.small import TooLarge, collect_bounded, from_rows
 from clickgrove.sources.sql_models import publish_view
 from clickgrove.sources.tables import CLICK_COLUMNS, SCHEMAS, read_table
 from clickgrove.sources.versions import VersionedFolder
 from clickgrove.sources.workspace import Workspace
-from tests.support import assert_same_rows, physical_plan, tuples
+from tests.support import assert_same_rows, physical_plan, tuples, utc
 
 STOCK = "item string, amount int"
 
@@ -65,10 +68,34 @@ def test_clicks_survive_the_csv_export(spark, awkward_dir, tmp_path):
     assert_same_rows(with_empty_as_null(read_click_csv(spark, str(tmp_path / "export"))), with_empty_as_null(clicks))
 
 
-def test_a_csv_with_other_headers_is_refused(spark, tmp_path):
+def test_click_headers_may_come_in_any_order_but_not_be_missing(spark, tmp_path):
     (tmp_path / "clicks.csv").write_text(",".join(reversed(HEADERS)) + "\n1,2,3,4,5,6\n")
-    with pytest.raises(Exception, match="header does not conform"):
-        read_click_csv(spark, str(tmp_path)).collect()
+    assert tuples(read_click_csv(spark, str(tmp_path))) == [tuple("654321")]
+    (tmp_path / "other.csv").write_text("Source,Colour\n1,2\n")
+    with pytest.raises(ValueError, match="other.csv"):
+        read_click_csv(spark, str(tmp_path))
+
+
+def test_one_large_file_is_read_by_many_tasks_and_gives_the_same_rows(spark, small_dir, tmp_path):
+    write_click_csv(read_table(spark, small_dir, "clickstream").coalesce(1), str(tmp_path / "export"))
+    whole = tuples(read_click_csv(spark, str(tmp_path / "export")))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "20k"}):
+        split = read_click_csv(spark, str(tmp_path / "export"))
+        assert split.rdd.getNumPartitions() > 8 and "Exchange" not in physical_plan(split)
+        assert_same_rows(tuples(split), whole)
+
+
+def test_csv_columns_match_by_header_and_get_the_first_type_that_fits_all_files(spark, tmp_path):
+    (tmp_path / "a [1].csv").write_bytes(b"Id,Price (EUR),Seen At,Code,Void\r\n1,2,2025-01-01 10:00:00.000001,7,\r\n")
+    (tmp_path / "b.csv").write_bytes('note,code,Price EUR,id\n" a,""é""\r\nb\n",7d,Infinity,5000000000\n'.encode())
+    table = read_csv(spark, str(tmp_path))
+    columns = "id:bigint,price_eur:double,seen_at:timestamp,code:string,void:string,note:string"
+    assert table.schema.simpleString() == f"struct<{columns}>"
+    first = (1, 2.0, utc("2025-01-01 10:00:00.000001"), "7", None, None)
+    assert_same_rows(tuples(table), [first, (5_000_000_000, math.inf, None, "7d", None, ' a,"é"\r\nb\n')])
+    assert_same_rows(tuples(read_csv(spark, str(tmp_path), "id string")), [("1",), ("5000000000",)])
+    with pytest.raises(Exception, match="id holds what is no int: 5000000000"):
+        read_csv(spark, str(tmp_path), "id int").collect()
 
 
 def test_sql_models_bind_their_values(spark):
