@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickgrove.functions.json_text import parse_objects
+from clickgrove.functions.json_text import as_written, parse_objects
 
 RECORD_FIELDS = ("user_id", "category", "value")
 RECORD_SCHEMA = "user_id bigint, category string, value int"
@@ -37,11 +37,12 @@ def activity_records(documents: DataFrame, *, mark_unreadable: bool = False) ->
     An unreadable body gives no row or, with ``mark_unreadable``, one whose fields are all null.
     """
     kept = [name for name in documents.columns if name != "body"]
-    parsed = documents.select(*kept, parse_objects("body", RECORD_SCHEMA).alias("records"))
+    parsed = documents.select("*", parse_objects("body", RECORD_SCHEMA).alias("records"))
     # The outer form spares the second parse that Spark would spend on filtering out empty arrays first.
     exploded = parsed.select("*", F.posexplode_outer("records").alias("record_no", "record"))
     is_wanted = F.isnotnull("record_no") | (F.isnull("records") & F.lit(mark_unreadable))
-    return exploded.where(is_wanted).select(*kept, "record_no", *(f"record.{name}" for name in RECORD_FIELDS))
+    category = as_written(F.col("record.category"), "body").alias("category")
+    return exploded.where(is_wanted).select(*kept, "record_no", "record.user_id", category, "record.value")
 
 
 def unpack_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -61,7 +62,8 @@ def _refuse(token: str) -> None:
     raise ValueError(f"{token} is not JSON.")
 
 
-_DECODER = json.JSONDecoder(parse_constant=_refuse)
+# A fraction is kept as the bytes that it was written in.
+_DECODER = json.JSONDecoder(parse_constant=_refuse, parse_float=str.encode)
 
 
 def _unpack(body: str) -> list[tuple]:
@@ -86,5 +88,13 @@ def _integer(value: object, n_bits: int) -> int | None:
 def _text(value: object) -> bytes | None:
     if value is None:
         return None
-    text = value if isinstance(value, str) else json.dumps(value, separators=(",", ":"), ensure_ascii=False)
+    text = value if isinstance(value, str) else _compact(value)
     return text.encode(errors="replace")
+
+
+def _compact(value: object) -> str:
+    if isinstance(value, dict):
+        return "{" + ",".join(f"{_compact(key)}:{_compact(element)}" for key, element in value.items()) + "}"
+    if isinstance(value, list):
+        return "[" + ",".join(map(_compact, value)) + "]"
+    return value.decode() if isinstance(value, bytes) else json.dumps(value, ensure_ascii=False)
