@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Container
 from dataclasses import asdict
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from clickgrove.functions.times import DAY, period_no
 from clickgrove.operators import sessions
 from clickgrove.operators.clicks import TEXT_COLUMNS, clean_clicks
-from clickgrove.operators.joins import MAX_BROADCAST_BYTES, join_null_safe
+from clickgrove.operators.joins import MAX_BROADCAST_BYTES
 from clickgrove.operators.sessions import DEFAULT_RULE, SESSION_KEY, SessionRule
 from clickgrove.sources.keyed_table import KeyedTable
 from clickgrove.sources.scratch import materialize
@@ -17,8 +19,7 @@ from clickgrove.sources.tables import typed
 from clickgrove.sources.versions import Version, VersionedFolder
 from clickgrove.sources.workspace import Workspace
 
-# Times are archived as plain numbers, for which Parquet always keeps the statistics that skip old files.
-_ARCHIVE_SCHEMA = f"{typed(TEXT_COLUMNS, 'string')}, click_micros bigint"
+_ARCHIVE_SCHEMA = f"{typed(TEXT_COLUMNS, 'string')}, click_ts timestamp"
 
 # A profile's cell is broadcast as a hash of 8 bytes.
 MAX_BROADCAST_CELLS = MAX_BROADCAST_BYTES // 8
@@ -58,19 +59,28 @@ class IncrementalSessions:
         """Take in one export, unless it was offered before, and finish whatever a stop left undone."""
         archived = self._archived()
         if all(export.note["export_no"] != export_no for export in archived):
-            clicks = clean_clicks(raw_clicks).select(*TEXT_COLUMNS, F.unix_micros("click_ts").alias("click_micros"))
-            archived.append(self._archive.add(clicks.write.parquet, {"export_no": export_no}))
+            archived.append(self._add_to_archive(export_no, raw_clicks))
         for n_exports in range((self._table.last_batch() or 0) + 1, len(archived) + 1):
             self._update(archived[:n_exports])
 
     def _archived(self) -> list[Version]:
         return [self._archive.get(number) for number in self._archive.numbers()]
 
-    def _clicks(self, exports: list[Version], since_micros: int | None = None) -> DataFrame:
-        clicks = self._spark.read.schema(_ARCHIVE_SCHEMA).parquet(*(export.data_uri for export in exports))
-        if since_micros is not None:
-            clicks = clicks.where(F.col("click_micros") >= since_micros)
-        return clicks.select(*TEXT_COLUMNS, F.timestamp_micros("click_micros").alias("click_ts"))
+    def _add_to_archive(self, export_no: int, raw_clicks: DataFrame) -> Version:
+        """Store an export's clicks in one folder per day, and note which days those are."""
+        clicks = clean_clicks(raw_clicks).select(*TEXT_COLUMNS, "click_ts", period_no("click_ts", DAY).alias("day"))
+        by_day = materialize(clicks.hint("rebalance", "day"))
+        note = {"export_no": export_no, "days": sorted(by_day.agg(F.collect_set("day")).first()[0])}
+        return self._archive.add(by_day.write.partitionBy("day").parquet, note)
+
+    def _clicks(self, exports: list[Version], days: Container[int] | None = None) -> DataFrame:
+        folders = [
+            f"{export.data_uri}/day={day}"
+            for export in exports
+            for day in export.note["days"]
+            if days is None or day in days
+        ]
+        return self._spark.read.schema(_ARCHIVE_SCHEMA).parquet(*folders)
 
     def _update(self, exports: list[Version]) -> None:
         """Bring the table from all but the last of ``exports`` to all of them."""
@@ -90,14 +100,17 @@ class IncrementalSessions:
     def _with_old_clicks(self, new_clicks: DataFrame, exports: list[Version], reopened: DataFrame) -> DataFrame:
         """Add at least those clicks of ``exports`` that the ``reopened`` sessions are described by.
 
-        As long as these sessions have few enough cells to broadcast, all other old clicks are dropped as they are
-        read. Otherwise, or where two hashes collide, they only drop out when clicks are joined to their sessions.
+        Only the days of these sessions are read. As long as they have few enough cells to broadcast, those days' other
+        clicks are dropped at once. Otherwise, or where two hashes collide, they drop out in the join to sessions.
         """
         cells = sessions.cells_until_playback(reopened, self._rule)
-        n_cells, since_micros = cells.agg(F.count("*"), F.unix_micros(F.min("first_click"))).first()
+        last_needed = F.coalesce("first_playback_ts", "last_click")
+        days = reopened.select(F.explode(F.sequence(period_no("first_click", DAY), period_no(last_needed, DAY))))
+        both = cells.select("cell").unionByName(days.toDF("day"), allowMissingColumns=True)
+        n_cells, touched_days = both.agg(F.count("cell"), F.collect_set("day")).first()
         if not n_cells:
             return new_clicks
-        old_clicks = self._clicks(exports, since_micros)
+        old_clicks = self._clicks(exports, set(touched_days))
         if n_cells <= MAX_BROADCAST_CELLS:
             wanted = F.broadcast(cells.select(F.xxhash64("profile_name", "cell").alias("wanted")))
             is_wanted = F.xxhash64("profile_name", self._rule.cell("click_ts")) == F.col("wanted")
@@ -106,9 +119,7 @@ class IncrementalSessions:
 
     def _affected_spans(self, new_spans: DataFrame) -> DataFrame:
         """The new spans, numbered, with the stored sessions that they touch or give another number."""
-        profiles = new_spans.select("profile_name")
-        stored = join_null_safe(self._table.read(), profiles, ["profile_name"], "left_semi")
-        stored = stored.withColumnRenamed("session_idx", "stored_idx")
+        stored = self._table.lookup(new_spans.select("profile_name")).withColumnRenamed("session_idx", "stored_idx")
         spans = sessions.number_spans(stored.unionByName(new_spans, allowMissingColumns=True), self._rule)
         marks = {
             "is_touched": F.bool_or(F.isnull("stored_idx")).over(Window.partitionBy(*SESSION_KEY)),

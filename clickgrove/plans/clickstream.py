@@ -41,13 +41,16 @@ def clickstream_session_features(
 
 
 def session_features_incremental(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Apply the exports one at a time to a stored feature table; late clicks correct the old sessions."""
-    raw = read_table(spark, data_dir, "clickstream")
-    table = IncrementalSessions(Workspace(spark, work_dir), FEATURE_TABLE)
+    """Apply the exports one at a time to a stored feature table; late clicks correct the old sessions.
+
+    The result becomes the workspace's feature table, which training and scoring read.
+    """
+    workspace, raw = Workspace(spark, work_dir), read_table(spark, data_dir, "clickstream")
+    table = IncrementalSessions(workspace, FEATURE_TABLE)
     for (export_no,) in sorted(collect_bounded(raw.select("export_no").distinct(), MAX_EXPORTS, "exports")):
         table.apply(export_no, raw.where(F.col("export_no") == export_no))
     log.info("Exports applied: %s", table.applied_exports())
-    return table.read()
+    return workspace.replace_table(FEATURE_TABLE, table.read())
 
 
 def clickstream_clean(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,8 @@
 
 import logging
 
+from pathlib import Path
+
 import pytest
 
 from clickgrove.operators import incremental_sessions, sessions
@@ -130,6 +132,31 @@ class TestIncrementalSessions:
         table.apply(2, raw_clicks(spark, *second))
         assert_same_rows(tuples(table.read()), tuples(clickstream.features_of(raw_clicks(spark, *first, *second))))
 
+    def test_a_late_click_reads_only_the_days_of_its_session(self, spark, workspace, monkeypatch):
+        def clicks_at(*times):
+            rows = [{"profile_name": "a", "navigation_level": "search", "click_utc_ts": time} for time in times]
+            return from_rows(spark, rows, SCHEMAS["clickstream"])
+
+        def noting_the_days(self, exports, days=None):
+            clicks = read(self, exports, days)
+            days_read.update(Path(file).parent.name for file in clicks.inputFiles())
+            return clicks
+
+        old = clicks_at("2025-01-01 23:50:00", "2025-01-02 00:10:00", "2025-02-01 10:00:00", "2025-03-01 10:00:00")
+        late, table = clicks_at("2025-01-02 00:20:00"), IncrementalSessions(workspace, "features")
+        table.apply(1, old)
+        days_read, read = set(), IncrementalSessions._clicks
+        monkeypatch.setattr(IncrementalSessions, "_clicks", noting_the_days)
+        table.apply(2, late)
+        assert days_read == {"day=20089", "day=20090"}
+        assert_same_rows(tuples(table.read()), tuples(clickstream.features_of(old.union(late))))
+
+    def test_training_and_scoring_read_the_incremental_table(self, spark, workspace, tmp_path):
+        export = raw_clicks(spark, *self.EXPORTS["three sessions"]).withColumn("export_no", F.lit(1))
+        export.write.parquet(str(tmp_path / "clickstream.parquet"))
+        stored = clickstream.session_features_incremental(spark, str(tmp_path), workspace.root.uri)
+        assert_same_rows(tuples(clickstream.current_features(workspace, "unused")), tuples(stored))
+
     def test_an_export_applies_once_despite_a_stop_and_a_second_offer(self, spark, workspace, monkeypatch):
         export = raw_clicks(spark, ("a", "10:00:00", "search", "u1"))
 
