@@ -15,10 +15,13 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from clickgrove.session import SHUFFLE_PARTITIONS, is_local, session_settings
 from clickgrove.sources.keyed_table import KeyedTable
+from clickgrove.sources.scratch import new_scratch_path
+from clickgrove.sources.small import collect_bounded
 from clickgrove.sources.workspace import Workspace
 from clickgrove.streaming.sources import Inbox
 
 POLL_INTERVAL = "10 seconds"
+MAX_ROWS_IN_MEMORY = 100_000
 
 # State that spills to the executors' disks, and of which a batch uploads only its changes.
 ON_DISK_STATE = {
@@ -73,14 +76,31 @@ def replace_table(aggregate: DataFrame, workspace: Workspace, name: str) -> Data
     return writer.foreachBatch(lambda rows, _batch_id: workspace.replace_table(name, rows))
 
 
-def print_rows(stream: DataFrame, workspace: Workspace, name: str, truncate: bool = False) -> DataStreamWriter:
-    """Print the first appended rows of every batch to the console."""
-    return checkpointed(stream, workspace, name).format("console").option("truncate", truncate)
+def print_rows(
+    stream: DataFrame, workspace: Workspace, name: str, n_rows: int = 20, truncate: bool = False
+) -> DataStreamWriter:
+    """Print the first ``n_rows`` appended rows of every batch to the console, which tells if there were more."""
+    return checkpointed(stream, workspace, name).format("console").options(numRows=n_rows, truncate=truncate)
 
 
-def preview_in_memory(stream: DataFrame, name: str, max_rows: int = 1_000) -> DataStreamWriter:
-    """Keep the first ``max_rows`` of a stream in the application's memory, queryable under ``name``."""
-    return stream.limit(max_rows).writeStream.format("memory").queryName(name)
+def keep_in_memory(stream: DataFrame, name: str, max_rows: int = MAX_ROWS_IN_MEMORY) -> DataStreamWriter:
+    """Keep all rows of a small stream in the application's memory, queryable under ``name``.
+
+    The stream fails with ``TooLarge`` when it brings more than ``max_rows``. ``FileOutput`` takes any size.
+    """
+    spark, batches = stream.sparkSession, {}
+
+    def publish() -> None:
+        kept = [row for rows in batches.values() for row in rows]
+        spark.createDataFrame(kept, stream.schema).createOrReplaceTempView(name)
+
+    def keep(rows: DataFrame, batch_id: int) -> None:
+        n_earlier = sum(len(kept) for number, kept in batches.items() if number != batch_id)
+        batches[batch_id] = collect_bounded(rows, max_rows - n_earlier, f"further rows for the view {name!r}")
+        publish()
+
+    publish()
+    return stream.writeStream.option("checkpointLocation", new_scratch_path(spark)).foreachBatch(keep)
 
 
 def drain(*writers: DataStreamWriter) -> None:
