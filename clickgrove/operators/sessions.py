@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from clickgrove.functions.times import DAY, MINUTE, period_no, seconds_between, utc_date, utc_hour
 from clickgrove.operators.joins import join_null_safe
-from clickgrove.operators.ordering import RANGE, earlier_rows, join_carried, label_ranges
+from clickgrove.operators.ordering import RANGE, accumulate, earlier_rows, join_carried, label_ranges
 from clickgrove.sources.scratch import materialize
 
 # The navigation actions that get a count of their own, by feature name.
@@ -77,6 +77,27 @@ def session_features(clicks: DataFrame, rule: SessionRule = DEFAULT_RULE) -> Dat
     return describe_sessions(clicks, find_sessions(clicks, rule), rule).select(*rule.feature_columns)
 
 
+def running_features(clicks: DataFrame, rule: SessionRule = DEFAULT_RULE) -> DataFrame:
+    """``session_features`` as they stood at each distinct instant of a session, which is the row's ``session_end``.
+
+    A page or an action counts at the instant of its first click, so distinct counts are running sums like all
+    others, and a long session is summed in ranges. ``clicks`` is read twice.
+    """
+    sessions = find_sessions(clicks, rule).where(precedes_playback("first_click"))
+    members = materialize(_clicks_of(clicks, sessions, rule).where(precedes_playback("click_ts")))
+    action, instant = F.col("navigation_level"), [*sessions.columns, "click_ts"]
+    counted = (action.eqNullSafe(value).cast("int").alias(name) for name, value in rule.counted_actions.items())
+    gains = members.select(*instant, F.lit(1).alias("n_clicks"), *counted)
+    for name, column in {"n_distinct_actions": "navigation_level", "n_distinct_urls": "webpage_url"}.items():
+        alike = members.dropna(subset=column).groupBy(*sessions.columns, column)
+        firsts = alike.agg(F.min("click_ts").alias("click_ts"))
+        gains = gains.unionByName(firsts.select(*instant, F.lit(1).alias(name)), allowMissingColumns=True)
+    steps = gains.groupBy(*instant).agg(*(F.count_if(F.col(name) == 1).alias(name) for name in rule.count_columns))
+    summed = accumulate(steps, SESSION_KEY, ["click_ts"], sums=rule.count_columns)
+    so_far = summed.withColumns({name: F.col(name) + F.col(f"{name}_before") for name in rule.count_columns})
+    return _with_timing(so_far.withColumnRenamed("click_ts", "session_end")).select(*rule.feature_columns)
+
+
 def usable_sessions(clicks: DataFrame, rule: SessionRule = DEFAULT_RULE) -> DataFrame:
     """The id, start and target of the rows of ``session_features``. These need no second look at the clicks."""
     usable = find_sessions(clicks, rule).where(precedes_playback("first_click"))
@@ -201,8 +222,12 @@ def merge_spans(numbered: DataFrame) -> DataFrame:
 def describe_sessions(clicks: DataFrame, sessions: DataFrame, rule: SessionRule) -> DataFrame:
     """Add the features to those of ``sessions`` that have clicks before their first playback."""
     members = _clicks_of(clicks, sessions.where(precedes_playback("first_click")), rule)
-    described = _count_clicks(members.where(precedes_playback("click_ts")), sessions.columns, rule)
-    return described.withColumns(
+    return _with_timing(_count_clicks(members.where(precedes_playback("click_ts")), sessions.columns, rule))
+
+
+def _with_timing(counted: DataFrame) -> DataFrame:
+    """Add the id, the target and the features that follow from a session's first click and ``session_end``."""
+    return counted.withColumns(
         {
             "session_id": session_id(),
             "session_start": F.col("first_click"),

@@ -1,5 +1,6 @@
 """The results of the clickstream jobs in DuckDB SQL, with one plain window per profile."""
 
+from clickgrove.operators.sessions import COUNTED_ACTIONS
 from clickgrove.sources.tables import CLICK_COLUMNS
 
 _PARSED_CLICKS = r"""
@@ -131,3 +132,18 @@ SESSION_CLASS_BALANCE = f"""
     FROM (SELECT unnest([split_name, 'all']) AS side, had_playback FROM ({SESSION_TEMPORAL_SPLIT}))
     GROUP BY side, had_playback
 """
+
+_RUNNING_ACTION_COUNTS = ", ".join(
+    f"count(*) FILTER (navigation_level = '{action}') OVER so_far AS {name}" for name, action in COUNTED_ACTIONS.items()
+)
+
+RUNNING_SESSION_FEATURES = f"""
+    SELECT DISTINCT session_id, click_ts, count(*) OVER so_far AS n_clicks,
+           count(DISTINCT navigation_level) OVER so_far AS n_distinct_actions,
+           count(DISTINCT webpage_url) OVER so_far AS n_distinct_urls, {_RUNNING_ACTION_COUNTS},
+           (floor(epoch(click_ts)) - floor(epoch(session_start)))::BIGINT AS session_duration_sec,
+           whole.source, hour_of_day, day_of_week, had_playback
+    FROM ({_sessionized(30)}) JOIN ({CLICKSTREAM_SESSION_FEATURES}) whole USING (session_id)
+    WHERE click_ts <= session_end
+    WINDOW so_far AS (PARTITION BY session_id ORDER BY click_ts)
+"""

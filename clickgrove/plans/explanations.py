@@ -5,14 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickgrove.functions.numbers import all_finite
+from clickgrove.functions.numbers import all_finite, zero_below
 from clickgrove.ml import explain
 from clickgrove.ml.registry import ExportedModels, Model
 from clickgrove.operators.relational import spread
 from clickgrove.plans.biopsies import BIOPSY_MODEL, SEED
 from clickgrove.plans.monitoring import snapshot
 from clickgrove.plans.serving import PLAYBACK_MODEL
+from clickgrove.sources.scratch import materialize
 from clickgrove.sources.tables import BIOPSY_FEATURES, SESSION_FEATURES, read_table
+from clickgrove.sources.workspace import Workspace
+
+BIOPSY_REPORT_TABLE = "biopsy_explanation_report"
 
 
 def forest_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,20 +45,41 @@ def attribution_dependence(spark: SparkSession, data_dir: str) -> DataFrame:
 def attribution_waterfall(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lay out each session's attributions, largest first, as a path from the base value to its probability."""
     attributed, model = _attributed_sessions(spark, data_dir)
-    return explain.waterfall(attributed, "score_id", model)
+    return explain.waterfall(attributed, "score_id", model).drop("feature_value")
 
 
 def biopsy_background_attributions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attribute both class probabilities of each biopsy to its features, against a seeded background sample."""
-    model = ExportedModels(read_table(spark, data_dir, "forest_trees"), BIOPSY_MODEL).load()
-    samples = read_table(spark, data_dir, "biopsy_samples").where(all_finite(BIOPSY_FEATURES))
-    background = explain.background_sample(samples, "sample_id", model, SEED)
-    attributed = explain.attribute(spread(samples), model, background=background)
+    attributed, model = _attributed_biopsies(spark, data_dir)
     return explain.per_feature(attributed, ["sample_id"], model).selectExpr(
         "sample_id", "feature", "0 - phi AS phi_class0", "phi AS phi_class1", "base_value"
     )
 
 
+def biopsy_explanation_report(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Store one report on the biopsy forest: each sample's 'waterfall', and a signed 'summary' per feature.
+
+    The stored rows also name the base value and the model's version.
+    """
+    attributed, model = _attributed_biopsies(spark, data_dir)
+    attributed = materialize(attributed)
+    steps = explain.waterfall(attributed, "sample_id", model).selectExpr(
+        "'waterfall' AS section", "sample_id", "feature", "step_no AS rank_no", "feature_value", "phi", "value_after"
+    )
+    summary = explain.summarize(explain.per_feature(attributed, [], model)).drop("n_rows")
+    report = steps.unionByName(summary.withColumn("section", F.lit("summary")), allowMissingColumns=True)
+    report = report.withColumns({name: zero_below(F.col(name)) for name in ("value_after", "value_covariance")})
+    about = {"base_value": attributed.agg(F.max("base_value")).scalar(), "model_version": F.lit(model.version)}
+    return Workspace(spark, work_dir).replace_table(BIOPSY_REPORT_TABLE, report.withColumns(about)).drop(*about)
+
+
+def _attributed_biopsies(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Model]:
+    model = ExportedModels(read_table(spark, data_dir, "forest_trees"), BIOPSY_MODEL).load()
+    samples = read_table(spark, data_dir, "biopsy_samples").where(all_finite(BIOPSY_FEATURES))
+    background = explain.background_sample(samples, "sample_id", model, SEED)
+    return explain.attribute(spread(samples), model, background=background), model
+
+
 def _attributed_sessions(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Model]:
     model = ExportedModels(read_table(spark, data_dir, "forest_trees"), PLAYBACK_MODEL).load()
     complete = snapshot(read_table(spark, data_dir, "scored_sessions"), "current").dropna(subset=SESSION_FEATURES)

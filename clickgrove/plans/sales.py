@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from clickgrove.operators import merging, sales
 from clickgrove.operators.joins import join_skewed
 from clickgrove.operators.splits import split_at_random
+from clickgrove.session import SHUFFLE_PARTITIONS
 from clickgrove.sources.tables import read_table
 from clickgrove.sources.workspace import Workspace
 
@@ -18,6 +19,9 @@ log = logging.getLogger(__name__)
 SEED = 42
 TRAIN_SHARE = 0.7
 
+# A customer's row is under 500 bytes, since its text is bounded.
+MAX_HASHED_ROWS_PER_PARTITION = 500_000
+
 CUSTOMER_TABLE = "customer_features"
 CUSTOMER_SCHEMA = merging.FeatureSchema(
     "customer_id bigint, feat1 bigint, feat2 string", key="customer_id", max_lengths={"feat2": 100}
@@ -58,9 +62,16 @@ def feature_batch_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return merging.preview_merges(read_table(spark, data_dir, "customer_feature_writes"), CUSTOMER_SCHEMA)
 
 
-def sales_with_customer_features(spark: SparkSession, data_dir: str, strategy: str = "merge") -> DataFrame:
-    """Attach each buyer's current features to every sale, by a 'merge' or a 'shuffle_hash' join."""
+def sales_with_customer_features(spark: SparkSession, data_dir: str, strategy: str | None = None) -> DataFrame:
+    """Attach each buyer's current features to every sale, by a 'merge' or a 'shuffle_hash' join.
+
+    By default the features are hashed, which spares sorting the sales, unless a partition of them may be too large.
+    """
     events = read_table(spark, data_dir, "sale_events").drop("arrived_at")
-    features = merging.merged_features(read_table(spark, data_dir, "customer_feature_writes"), CUSTOMER_SCHEMA)
+    writes = read_table(spark, data_dir, "customer_feature_writes")
+    if strategy is None:
+        fits = writes.count() <= MAX_HASHED_ROWS_PER_PARTITION * int(spark.conf.get(SHUFFLE_PARTITIONS))
+        strategy = "shuffle_hash" if fits else "merge"
+    features = merging.merged_features(writes, CUSTOMER_SCHEMA)
     joined = join_skewed(events, features, "user_id", "customer_id", "left", strategy)
     return joined.select(*events.columns, F.isnotnull("customer_id").alias("has_features"), "feat1", "feat2")

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from clickgrove.plans.clickstream_sql import CLICKSTREAM_SESSION_FEATURES
+from clickgrove.plans.clickstream_sql import CLICKSTREAM_SESSION_FEATURES, RUNNING_SESSION_FEATURES
 from clickgrove.plans.monitoring_sql import binary_quality
 from clickgrove.sources.tables import SESSION_FEATURES
 
@@ -56,6 +56,14 @@ CLICKSTREAM_BATCH_SCORING = f"""
     USING (session_id)
 """
 
+IN_SESSION_PLAYBACK_SCORES = f"""
+    WITH features AS MATERIALIZED (SELECT row_number() OVER () AS row_no, * FROM ({RUNNING_SESSION_FEATURES}))
+    SELECT session_id, click_ts, n_clicks, n_distinct_actions, n_distinct_urls, session_duration_sec,
+           p1 AS proba, (p1 > 0.5)::INT AS prediction, had_playback
+    FROM features
+    JOIN ({class_shares("features", "row_no", SESSION_FEATURES, forest("playback"), "source")}) USING (row_no)
+"""
+
 NEWCOMER_PERFORMANCE = f"""
     WITH features AS ({CLICKSTREAM_SESSION_FEATURES}), scored AS (
         SELECT date_trunc('month', session_start AT TIME ZONE 'UTC')::DATE AS month_start,

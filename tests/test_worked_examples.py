@@ -1,5 +1,6 @@
 """Jobs on a handful of rows, against results that were worked out by hand."""
 
+import math
 import shutil
 
 import pytest
@@ -7,11 +8,11 @@ import pytest
 from clickgrove.operators import activity
 from clickgrove.operators.custom import map_batches
 from clickgrove.operators.validation import validate_requests
-from clickgrove.plans import serving
+from clickgrove.plans import clickstream, experiments, monitoring, sales, serving
 from clickgrove.sources.small import from_rows
 from clickgrove.sources.tables import SCHEMAS
 from tests.awkward_tables import READABLE_BODIES, UNREADABLE_BODIES
-from tests.support import assert_same_rows, tuples
+from tests.support import assert_same_rows, physical_plan, tuples, utc
 
 
 @pytest.fixture
@@ -51,3 +52,105 @@ def test_every_version_is_compared_before_any_label_is_known(spark, small_dir, f
     shutil.copy(f"{small_dir}/forest_trees.parquet", folder)
     expected = [(version, 0, 0.0, 0.0, 0.0, 0.0, None, version == 1) for version in (1, 2, 3)]
     assert_same_rows(tuples(serving.registered_version_comparison(spark, folder)), expected)
+
+
+def test_the_analyses_of_a_search(spark, folder_with):
+    runs = [
+        (1, 7, 0, "FINISHED", 50, 3, 0.5),
+        (2, 7, 1, "FINISHED", 50, 5, 0.7),
+        (3, 7, 3, "FINISHED", 100, 3, 0.8),
+        (4, 7, 2, "FINISHED", 100, None, 0.8),
+        (5, 7, 4, "KILLED", 100, 5, 0.99),
+        (6, 8, 0, "FINISHED", 50, 3, math.nan),
+    ]
+    folder = folder_with("tuning_runs", "run_id search_id trial_no status n_estimators max_depth roc_auc", runs)
+    winners = [(7, 5, 4, 4, 2, 100, None, None, None, 0.8), (8, 1, 0, *[None] * 7)]
+    assert_same_rows(tuples(experiments.best_run_per_search(spark, folder)), winners)
+    effects = [
+        (7, "n_estimators", 50, 2, 0.6, 0.5, 0.7),
+        (7, "n_estimators", 100, 2, 0.8, 0.8, 0.8),
+        (7, "max_depth", 3, 2, 0.65, 0.5, 0.8),
+        (7, "max_depth", 5, 1, 0.7, 0.7, 0.7),
+    ]
+    assert_same_rows(tuples(experiments.parameter_value_effects(spark, folder)), effects)
+    pairs = [(7, "n_estimators", run[4], "max_depth", run[5], 1, run[6], run[6]) for run in runs[:3]]
+    assert_same_rows(tuples(experiments.parameter_combination_effects(spark, folder)), pairs)
+    # Squares between the values over all squares: 0.04 of 0.06 for the trees, and 1/600 of 28/600 for the depth.
+    importances = [(7, "n_estimators", 4, 2, 2 / 3), (7, "max_depth", 3, 2, 1 / 28)]
+    assert_same_rows(tuples(experiments.parameter_importance(spark, folder)), importances)
+
+
+def test_the_first_delivery_of_a_sale_stays_whole(spark, folder_with):
+    early, late = utc("2025-03-14 22:00"), utc("2025-03-14 23:00")
+    messages = [(1, 1, 1, late), (1, None, 2, early), (1, 9, 3, early), (1, 8, 4, early), *[(2, None, None, late)] * 2]
+    kept = sales.sale_events_dedup(spark, folder_with("sale_events", "event_id user_id amount arrived_at", messages))
+    assert_same_rows(tuples(kept.drop("event_ts", "product_id")), [(1, 8, 4, early), (2, None, None, late)])
+
+
+def test_a_minute_rises_only_over_the_previous_minute_with_sales(spark, folder_with):
+    amounts = [("00:00", 5), ("00:59", 5), ("07:00", 11), ("08:30", 11), ("09:00", None), ("10:00", 99)]
+    rows = [(None, 1), *((utc(f"2025-03-14 22:{time}"), amount) for time, amount in amounts)]
+    labels = sales.sales_trend_labels(spark, folder_with("sale_events", "event_ts amount", rows)).orderBy("window_start")
+    expected = [(10, None, 0), (11, 10, 1), (11, 11, 0), (None, 11, 0), (99, None, 0)]
+    assert tuples(labels.select("total_sales", "prev_total_sales", "label")) == expected
+
+
+def test_features_are_hashed_only_while_a_partition_of_them_is_small(spark, small_dir, monkeypatch):
+    assert "ShuffledHashJoin" in physical_plan(sales.sales_with_customer_features(spark, small_dir))
+    monkeypatch.setattr(sales, "MAX_HASHED_ROWS_PER_PARTITION", 1)
+    assert "ShuffledHashJoin" not in physical_plan(sales.sales_with_customer_features(spark, small_dir))
+
+
+def test_curves_calibration_and_histograms_of_five_scores(spark, folder_with):
+    scores = [(1, 1.0), (1, 0.5), (0, 0.5), (0, 0.2), (0, 0.2), (None, 0.9), (1, math.nan)]
+    rows = [("reference", None, 0.0), *(("current", *score) for score in scores)]
+    folder = folder_with("scored_sessions", "snapshot_name target proba", rows)
+
+    def of(job, **options):
+        return tuples(job(spark, folder, **options).drop("snapshot_name"))
+
+    assert_same_rows(of(monitoring.roc_curve), [(1.0, 1, 0, 0.5, 0.0), (0.5, 2, 1, 1.0, 1 / 3), (0.2, 2, 3, 1.0, 1.0)])
+    precisions = [(1.0, 1, 0, 1.0, 0.5), (0.5, 2, 1, 2 / 3, 1.0), (0.2, 2, 3, 0.4, 1.0)]
+    assert_same_rows(of(monitoring.precision_recall_curve), precisions)
+    bins = [(0, 2, 0.2, 0.0, -math.log(0.8)), (1, 3, 2 / 3, 2 / 3, 2 * math.log(2) / 3)]
+    assert_same_rows(of(monitoring.score_calibration, n_bins=2), bins)
+    histogram = [row[1:6] for row in of(monitoring.drift_histograms, n_bins=2) if row[0] == "proba"]
+    assert_same_rows(histogram, [(0, 0.0, 0.5, 1, 2), (1, 0.5, 1.0, 0, 4)])
+
+
+def test_null_empty_and_filled_cells_are_counted_per_export(spark, folder_with):
+    folder = folder_with("clickstream", "export_no source", [(1, None), (1, ""), (1, " "), (1, "TV"), (2, None)])
+    fill = clickstream.clickstream_column_fill(spark, folder).where("column_name = 'source'").drop("column_name")
+    assert_same_rows(tuples(fill), [(1, 1, 1, 2, 0.5), (2, 1, 0, 0, 0.0)])
+
+
+class TestScoredSessions:
+    @pytest.fixture
+    def folder(self, folder_with):
+        """Three sessions of one profile, and a model that gives 0.25 to one click and 0.75 to more."""
+        nodes = [(0, 1.5, 1, 2, [4, 4]), (-1, 0.0, -1, -1, [3, 1]), (-1, 0.0, -1, -1, [1, 3])]
+        tree = (0, "playback", 1, ["n_clicks"], nodes)
+        folder_with("forest_trees", "tree_id model_name model_version feature_names nodes", [tree])
+        clicks = [
+            ("2025-01-01 10:00:00", "search", "a"),
+            ("2025-01-01 10:00:30", "search", "b"),
+            ("2025-01-01 10:00:30", "postPlay", "a"),
+            ("2025-01-01 10:01:00", "playback", "c"),
+            ("2025-01-30 10:00:00", "search", None),
+            ("2025-01-31 10:00:00", "search", "a"),
+            ("2025-01-31 10:00:01", "playback", "c"),
+        ]
+        return folder_with("clickstream", "click_utc_ts navigation_level webpage_url", clicks)
+
+    def test_a_profile_is_new_for_just_under_thirty_days(self, spark, folder):
+        report = serving.newcomer_performance(spark, folder).drop("month_start")
+        assert_same_rows(tuples(report), [(True, 2, 0.5, 1.0, 1.0), (False, 1, 1.0, 0.0, None)])
+
+    def test_a_session_is_scored_at_each_instant_before_its_playback(self, spark, folder):
+        scores = serving.in_session_playback_scores(spark, folder).orderBy("click_ts").drop("click_ts")
+        assert tuples(scores) == [
+            ("1", 1, 1, 1, 0, 0.25, 0, 1),
+            ("1", 3, 2, 2, 30, 0.75, 1, 1),
+            ("2", 1, 1, 0, 0, 0.25, 0, 0),
+            ("3", 1, 1, 1, 0, 0.25, 0, 1),
+        ]
