@@ -8,8 +8,9 @@ import inspect
 import json
 import logging
 import pkgutil
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -17,19 +18,20 @@ from clickgrove import plans
 from clickgrove.session import build_session
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions of ``(spark, data_dir)`` in the modules of ``clickgrove.plans``, by name."""
+def jobs(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    """The public functions of ``(spark, data_dir)`` in ``modules``, by default those of ``clickgrove.plans``."""
+    planned = pkgutil.iter_modules(plans.__path__, f"{plans.__name__}.")
     found = {}
-    for module in pkgutil.iter_modules(plans.__path__, f"{plans.__name__}."):
-        for name, function in inspect.getmembers(importlib.import_module(module.name), inspect.isfunction):
-            is_public = function.__module__ == module.name and not name.startswith("_")
+    for module in modules or (importlib.import_module(module.name) for module in planned):
+        for name, function in inspect.getmembers(module, inspect.isfunction):
+            is_public = function.__module__ == module.__name__ and not name.startswith("_")
             if is_public and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]:
                 found[name] = function
     return dict(sorted(found.items()))
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = ()) -> None:
+    options = vars(_parser(jobs(*modules)).parse_args(arguments))
     job, output, master = options.pop("job"), options.pop("output"), options.pop("master")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("clickgrove").setLevel(logging.INFO)
@@ -40,10 +42,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show(truncate=40)
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(offered: Mapping[str, Callable[..., DataFrame]]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="clickgrove", description="Run one job on a folder of Parquet tables.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in offered.items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
