@@ -78,7 +78,8 @@ WITH RECURSIVE texts AS (
     UNION
     SELECT doc_id, b FROM reached JOIN links ON other = a
 )
-SELECT doc_id, (SELECT count(*) FROM shingles s WHERE s.doc_id = r.doc_id) AS n_shingles, min(other) AS component_id
+SELECT doc_id, (SELECT count(*) FROM shingles s WHERE s.doc_id = r.doc_id) AS n_shingles, min(other) AS component_id,
+       count(*) OVER (PARTITION BY min(other)) AS component_size
 FROM reached r GROUP BY doc_id
 """
 

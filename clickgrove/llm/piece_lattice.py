@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import cached_property
+from functools import cache, cached_property
 
 import numpy as np
 
@@ -16,6 +16,7 @@ UNKNOWN = -1
 # SentencePiece scores an unknown character this much below the worst piece.
 _UNKNOWN_PENALTY = 10.0
 _REMEMBERED_PAIRS = 2_097_143
+_LONGEST_BATCHED_WORD = 512
 
 
 class PieceLattice:
@@ -29,7 +30,8 @@ class PieceLattice:
     def __init__(self, ids: Mapping[str, int], scores: np.ndarray, by_merges: bool):
         self._scores, self._unknown_score = scores, scores.min() - _UNKNOWN_PENALTY
         self._merges = _MergeHistories(ids, scores) if by_merges else None
-        usable = self._merges.reachable if by_merges else ids
+        self._usable = usable = self._merges.reachable if by_merges else ids
+        self._longest_piece = max(map(len, usable))
         # Prefixes of pieces are keys too, so that a substring is extended only while it can become a piece.
         entries = {piece[:size]: NO_PIECE for piece in usable for size in range(1, len(piece))} | dict(usable)
         keys = np.array(list(map(_hash, entries)), np.uint64)
@@ -42,6 +44,8 @@ class PieceLattice:
         All words advance together. Of equally good ways to a position, that with the longest last piece wins.
         """
         length, n_words = words.shape
+        if length > _LONGEST_BATCHED_WORD:
+            return np.column_stack([self._cut_alone("".join(map(chr, word))) for word in words.T.tolist()])
         every_word, fresh = np.arange(n_words), np.zeros(n_words, np.int64)
         best = np.zeros((length + 1, n_words))
         last_piece, last_size = (np.full((length + 1, n_words), value, np.int32) for value in (UNKNOWN, 0))
@@ -73,6 +77,30 @@ class PieceLattice:
             word, end = word[end > 0], end[end > 0]
         return endings
 
+    def _cut_alone(self, word: str) -> np.ndarray:
+        """The same search for a very long word, which has no equals to share the cost of an array step with."""
+
+        @cache
+        def gain(left: int, piece: int) -> float:
+            if piece == UNKNOWN:
+                return float(self._unknown_score)
+            is_allowed = not self._merges or self._may_follow(np.array([left]), np.array([piece]))[0]
+            return float(self._scores[piece]) if is_allowed else -np.inf
+
+        ways = [(0.0, 0, UNKNOWN)]
+        for end in range(1, len(word) + 1):
+            options = []
+            for size in range(1, min(end, self._longest_piece) + 1):
+                if (piece := self._usable.get(word[end - size : end], UNKNOWN)) != UNKNOWN or size == 1:
+                    total, _, left = ways[end - size]
+                    options.append((total + gain(left, piece), size, piece))
+            ways.append(max(options))
+        endings, end = np.full(len(word), NO_PIECE, np.int32), len(word)
+        while end:
+            _, size, endings[end - 1] = ways[end]
+            end -= size
+        return endings
+
     @cached_property
     def _remembered(self) -> np.ndarray:
         """Twice the number of a recently judged pair plus its verdict, in the slot of that number."""

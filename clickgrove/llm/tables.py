@@ -1,4 +1,4 @@
-"""The tables of a corpus and their declared schemas."""
+"""The tables of a corpus and their declared schemas. Narrower numbers in the files are widened."""
 
 from __future__ import annotations
 
@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
-    "labels": "doc_id bigint, quality int, toxic int",
+    "labels": "doc_id bigint, quality bigint, toxic bigint",
     "benchmark": "item_id bigint, text string",
     "pages": "page_id bigint, url string, html string",
-    "embeddings": "vec_id bigint, embedding array<double>, label int",
+    "embeddings": "vec_id bigint, embedding array<double>, label bigint",
 }
 
 

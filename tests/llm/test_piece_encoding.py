@@ -69,6 +69,7 @@ def test_a_cut_by_merges_is_what_merging_gives_even_with_tied_and_unordered_rank
 def test_ids_equal_the_packages_on_awkward_texts(vocabulary, package):
     chance = random.Random(0)
     texts = ["", " ", "  a   b" + " " * 41 + "c ", "\n\t\r\x00", "漢字と😀𐍈", "a▁b", "<s><0x41>", "=" * 300, "a" * 2000]
+    texts += ["x" * 200_001, "".join(chance.choices("acgt", k=20_000))]
     texts += [package.decode([chance.randrange(259, 32_000) for _ in range(20)]) for _ in range(500)]
     ids = vocabulary.encode(pa.array(texts))
     assert ids.to_pylist() == package.encode(texts)
