@@ -31,24 +31,25 @@ def sessions(medium_dir):
     return [dict(zip(columns, row)) for row in rows]
 
 
-def runs_by_name(workspace):
-    return {run.run_name: run for run in RunLog(workspace).read().collect()}
+@pytest.fixture(scope="module")
+def trained(spark, medium_dir):
+    """The workspace and the rows of one training, and the settings of every forest that MLlib grew for it."""
+    workspace, grown, fit = Workspace(spark), [], RandomForestClassifier.fit
 
+    def noting_its_settings(estimator, rows):
+        grown.append((estimator.getNumTrees(), estimator.getMaxDepth(), estimator.getMinInstancesPerNode()))
+        return fit(estimator, rows)
 
-class TestPlayback:
-    @pytest.fixture(scope="class")
-    def trained(self, spark, medium_dir):
-        """The workspace and the rows of one training, and the settings of every forest that MLlib grew for it."""
-        workspace, grown, fit = Workspace(spark), [], RandomForestClassifier.fit
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(RandomForestClassifier, "fit", noting_its_settings)
+        return workspace, records(playback.playback_model_training(spark, medium_dir, workspace.root.uri)), grown
 
-        def noting_its_settings(estimator, rows):
-            grown.append((estimator.getNumTrees(), estimator.getMaxDepth(), estimator.getMinInstancesPerNode()))
-            return fit(estimator, rows)
 
-        with pytest.MonkeyPatch.context() as patch:
-            patch.setattr(RandomForestClassifier, "fit", noting_its_settings)
-            return workspace, records(playback.playback_model_training(spark, medium_dir, workspace.root.uri)), grown
+def runs_by_name(workspace):
+    return {run.run_name: run for run in RunLog(workspace).read().collect()}
 
+
+class TestPlayback:
     def test_every_row_has_a_forest_grown_at_its_own_settings(self, trained):
         _, rows, grown = trained
         assert sorted(grown) == sorted((row["n_estimators"], row["max_depth"], row["min_samples_leaf"]) for row in rows)
@@ -83,7 +84,8 @@ class TestPlayback:
         runs = runs_by_name(workspace)
         assert {runs[trial["run_name"]].parent_id for trial in trials} == {runs["playback_search"].run_id}
         assert runs["final_best_model"].metrics["roc_auc"] == final["roc_auc"]
-        reports = {name: spark.read.parquet(uri) for name, uri in runs["final_best_model"].artifacts.items()}
+        artifacts = runs["final_best_model"].artifacts
+        reports = {name: spark.read.parquet(artifacts[name]) for name in ("confusion_matrix", "classification_report")}
         assert reports["confusion_matrix"].agg(F.sum("n_rows")).first()[0] == len(sessions) - n_train
         assert reports["classification_report"].where("label = '1'").first().f1 == pytest.approx(final["f1"])
         assert ModelStore.registered(workspace, playback.MODEL_NAME).load().forest.n_trees == final["n_estimators"]
