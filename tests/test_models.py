@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from clickgrove.ml import forest as forest_module
 from clickgrove.ml import scoring, serving, tuning
-from clickgrove.ml.forest import LEAF
+from clickgrove.ml.forest import LEAF, Forest
 from clickgrove.ml.proposals import propose
 from clickgrove.ml.registry import ExportedModels, Model, ModelNotFound, ModelStore, SignatureMismatch
 from clickgrove.ml.runs import RunLog
@@ -87,6 +87,15 @@ class TestTraining:
             assert sizes[is_leaf].min() >= settings.min_samples_leaf
             assert (sizes[fitted.children[~is_leaf]].sum(axis=1) == sizes[~is_leaf]).all()
 
+    def test_a_deep_forest_has_all_its_trees_and_they_differ(self, examples):
+        deep = ForestTrainer(examples, ["key"], FEATURES, "target", seed=1).fit(ForestSettings(9, 15))
+        assert deep.n_trees == len({tuple(tree) for tree in np.split(deep.threshold, deep.roots[1:])}) == 9
+
+    def test_a_forest_of_parts_averages_all_their_trees(self, forest):
+        part, points = forest.without_small_splits(300), np.random.default_rng(1).uniform(-1, 1, (50, 2))
+        expected = (part.probabilities(points) + forest.probabilities(points)) / 2
+        np.testing.assert_allclose(Forest.from_parts([part, forest]).probabilities(points), expected)
+
     def test_a_single_class_gives_a_constant_forest(self, examples):
         fitted = ForestTrainer(examples.where("target = 0"), ["key"], FEATURES, "target", seed=1).fit(SMALL)
         assert fitted.probabilities(np.zeros((1, 2))).tolist() == [[1.0, 0.0]]
