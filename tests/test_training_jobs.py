@@ -33,11 +33,11 @@ def sessions(medium_dir):
 
 @pytest.fixture(scope="module")
 def trained(spark, medium_dir):
-    """The workspace and the rows of one training, and the settings of every forest that MLlib grew for it."""
+    """The workspace and the rows of one training, and the settings of every tree that MLlib grew for it."""
     workspace, grown, fit = Workspace(spark), [], RandomForestClassifier.fit
 
     def noting_its_settings(estimator, rows):
-        grown.append((estimator.getNumTrees(), estimator.getMaxDepth(), estimator.getMinInstancesPerNode()))
+        grown.extend([(estimator.getMaxDepth(), estimator.getMinInstancesPerNode())] * estimator.getNumTrees())
         return fit(estimator, rows)
 
     with pytest.MonkeyPatch.context() as patch:
@@ -52,7 +52,8 @@ def runs_by_name(workspace):
 class TestPlayback:
     def test_every_row_has_a_forest_grown_at_its_own_settings(self, trained):
         _, rows, grown = trained
-        assert sorted(grown) == sorted((row["n_estimators"], row["max_depth"], row["min_samples_leaf"]) for row in rows)
+        reported = [(row["max_depth"], row["min_samples_leaf"]) for row in rows for _ in range(row["n_estimators"])]
+        assert sorted(grown) == sorted(reported)
 
     def test_models_loaded_through_their_runs_reproduce_the_logged_metrics(self, spark, trained):
         workspace, (baseline, *_, final), _ = trained
