@@ -28,6 +28,11 @@ class VersionedFolder:
 
     folder: SharedPath
 
+    @property
+    def entries(self) -> SharedPath:
+        """The folder with one JSON file per version, which holds its ``note``."""
+        return self.folder / "versions"
+
     def numbers(self) -> range:
         """Versions count from 1 without gaps, so a bisection finds the last. A stream may leave very many."""
         beyond = 1
@@ -52,4 +57,4 @@ class VersionedFolder:
         return Version(number, (self.folder / data).uri, note)
 
     def _entry(self, number: int) -> SharedPath:
-        return self.folder / "versions" / f"{number}.json"
+        return self.entries / f"{number}.json"
