@@ -90,9 +90,9 @@ def test_the_first_delivery_of_a_sale_stays_whole(spark, folder_with):
 def test_a_minute_rises_only_over_the_previous_minute_with_sales(spark, folder_with):
     amounts = [("00:00", 5), ("00:59", 5), ("07:00", 11), ("08:30", 11), ("09:00", None), ("10:00", 99)]
     rows = [(None, 1), *((utc(f"2025-03-14 22:{time}"), amount) for time, amount in amounts)]
-    labels = sales.sales_trend_labels(spark, folder_with("sale_events", "event_ts amount", rows)).orderBy("window_start")
+    labels = sales.sales_trend_labels(spark, folder_with("sale_events", "event_ts amount", rows))
     expected = [(10, None, 0), (11, 10, 1), (11, 11, 0), (None, 11, 0), (99, None, 0)]
-    assert tuples(labels.select("total_sales", "prev_total_sales", "label")) == expected
+    assert tuples(labels.orderBy("window_start").select("total_sales", "prev_total_sales", "label")) == expected
 
 
 def test_features_are_hashed_only_while_a_partition_of_them_is_small(spark, small_dir, monkeypatch):
