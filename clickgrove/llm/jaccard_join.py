@@ -146,7 +146,7 @@ class JaccardJoin:
         n_entries = F.col("size") - self._similarity.least_overlap(F.col("size")) + 1
         prefix = F.slice(F.concat(F.array_except("grams", tail), tail), 1, n_entries.cast("int"))
         entries = self._grams.join(tails, "set_id", "left").select("set_id", "size", F.posexplode(prefix))
-        return entries.select(F.col("col").alias("gram"), "set_id", "size", (F.col("size") - F.col("pos")).alias("rest"))
+        return entries.selectExpr("col AS gram", "set_id", "size", "size - pos AS rest")
 
     def _candidates_with_leaders(self) -> DataFrame:
         by_gram = self._entries.groupBy("gram").agg(_leading("size", "rest").alias("other"), F.count("*").alias("n"))

@@ -17,7 +17,7 @@ WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
 def scan_licenses(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
-    """Add ``n_words``, all ``detections``, the ``licenses`` of those that stand, and their highest confidence ``score``.
+    """Add ``n_words``, all ``detections``, the ``licenses`` of those that stand, and their top confidence ``score``.
 
     A detection has its ``rule`` (the position in ``rules``), ``label``, ``confidence``, ``first_word`` and
     ``last_word`` (from 0), and is ``suppressed`` if a longer one contains it, or if one of an earlier rule overlaps

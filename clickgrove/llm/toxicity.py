@@ -81,7 +81,7 @@ class NeighbourClassifier:
         votes = self._vote_logits(*self._neighbours(terms, weights, sizes, leave_out_own=True))
         self._calibration = _logistic_curve(votes, self._toxic)
 
-    def judge(self, texts: pa.Array) -> pa.Array:
+    def classify(self, texts: pa.Array) -> pa.Array:
         neighbours, cosines, counts = self._neighbours(*self.space.vectors(texts))
         slope, intercept = self._calibration
         evidence = struct_of(example_id=self.example_ids[neighbours], similarity=cosines, toxic=self._toxic[neighbours])
@@ -139,7 +139,7 @@ def drop_toxic(docs: DataFrame, classifier: NeighbourClassifier, threshold: floa
 
 def _verdict(docs: DataFrame, classifier: NeighbourClassifier) -> Column:
     shared = docs.sparkSession.sparkContext.broadcast(classifier)
-    return per_text(docs.sparkSession, lambda texts: shared.value.judge(texts), _VERDICT)
+    return per_text(docs.sparkSession, lambda texts: shared.value.classify(texts), _VERDICT)
 
 
 def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

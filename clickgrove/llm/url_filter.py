@@ -44,7 +44,7 @@ class BoostingSettings:
 
 @dataclass(frozen=True)
 class UrlModel:
-    """``suffix_counts`` tells how many URLs end in each two host labels. There are no trees unless both labels occur."""
+    """``suffix_counts`` tells how many URLs end in each two host labels. ``trees`` needs both verdicts."""
 
     suffix_counts: DataFrame
     ending_block_rates: dict[str, float]

@@ -27,9 +27,8 @@ _LONG = np.iinfo(np.int64)
 
 def to_fixed_point(vector: Column, scale: int) -> Column:
     """``floor(scale * x)`` of each component; null for a vector with a null, NaN or infinite one."""
-    return F.when(
-        F.forall(vector, lambda x: F.abs(x) < math.inf), F.transform(vector, lambda x: F.floor(scale * x.cast("double")))
-    )
+    is_finite = F.forall(vector, lambda x: F.abs(x) < math.inf)
+    return F.when(is_finite, F.transform(vector, lambda x: F.floor(scale * x.cast("double"))))
 
 
 def top_k_by_inner_product(

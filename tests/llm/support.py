@@ -10,7 +10,7 @@ from clickgrove.sources.small import from_rows
 CLASHING_COLUMNS = ("_working", "text_hash", "Score", "count", "pos", "col", "size", "toxic", "n_lines", "a.b")
 
 # A null id, a null text, texts without words, and a repeated row.
-ODD_ROWS = [(None, "a lone text"), (9001, None), (9002, ""), (9003, " \n\t"), (9004, "said twice"), (9004, "said twice")]
+ODD_ROWS = [(None, "a lone text"), (9001, None), (9002, ""), (9003, " \n\t"), *[(9004, "said twice")] * 2]
 
 
 def documents(spark, rows):
