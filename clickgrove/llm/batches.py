@@ -15,6 +15,18 @@ from clickgrove.session import ship_package
 
 SLICE_BYTES = 2**20
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def prepare_workers(spark: SparkSession) -> None:
+    """Ship the package and, unless the session has its own limit, keep Arrow batches to a few slices.
+
+    A default batch of texts has tens of megabytes, of which the JVM and Python each hold several copies.
+    """
+    ship_package(spark)
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, 4 * SLICE_BYTES)
+
 
 def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     """Runs of whole texts of about ``max_bytes``, so that working arrays do not grow with Spark's batch size."""
@@ -23,15 +35,13 @@ def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     return map(slice, cuts, cuts[1:])
 
 
-def per_text(
-    spark: SparkSession, compute: Callable[[pa.Array], pa.Array], data_type: str, max_bytes: int = SLICE_BYTES
-) -> Column:
+def per_text(spark: SparkSession, compute: Callable[[pa.Array], pa.Array], data_type: str) -> Column:
     """The column that ``compute`` makes of slices of the column ``text``, in which it sees null as empty."""
-    ship_package(spark)
+    prepare_workers(spark)
 
     def over_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            for part in slices(texts, max_bytes):
+            for part in slices(texts):
                 yield compute(texts[part])
 
     return F.arrow_udf(over_slices, data_type)(or_empty("text"))

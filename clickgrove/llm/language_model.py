@@ -23,12 +23,21 @@ from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickgrove.llm.batches import SLICE_BYTES, SortedKeys, lists_of, per_text, ranges, run_sums, struct_of, text_slices
+from clickgrove.llm.batches import (
+    SLICE_BYTES,
+    SortedKeys,
+    lists_of,
+    per_text,
+    prepare_workers,
+    ranges,
+    run_sums,
+    struct_of,
+    text_slices,
+)
 from clickgrove.llm.expressions import or_empty
 from clickgrove.llm.log_bilinear import LogBilinear
 from clickgrove.llm.rows import settle
 from clickgrove.llm.words import ODD_MULTIPLIER, spaced_words
-from clickgrove.session import ship_package
 
 SMOOTHING = 0.1
 
@@ -116,7 +125,7 @@ def fit_language_model(docs: DataFrame, settings: ModelSettings = ModelSettings(
     A null text is empty and so has only its end token, repeated rows count each time, and no other column is read.
     An empty table gives a model to which every token is unseen. The network depends on the table's partitions.
     """
-    ship_package(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     texts = docs.select(or_empty("text").alias("text"))
     partial_counts = texts.mapInArrow(_count_tokens, "token bigint, n bigint")
     counts = settle(partial_counts.groupBy("token").agg(F.sum("n").alias("n")))

@@ -15,10 +15,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from clickgrove.llm.batches import SLICE_BYTES, lists_of, offsets_of, per_text, run_sums, struct_of, text_bytes
+from clickgrove.llm.batches import lists_of, offsets_of, per_text, prepare_workers, run_sums, struct_of, text_bytes
 from clickgrove.llm.piece_lattice import NO_PIECE, UNKNOWN, PieceLattice
 from clickgrove.llm.rows import with_fields
-from clickgrove.session import ship_package
 
 # How SentencePiece writes a space within a piece, and what it decodes an unknown piece to.
 SPACE_MARK = "▁"
@@ -111,7 +110,7 @@ def encode_texts(docs: DataFrame, vocabulary: PieceVocabulary) -> DataFrame:
         return struct_of(piece_ids=ids, n_pieces=ids.value_lengths().cast(pa.int64()), round_trip=same)
 
     fields = "piece_ids array<int>, n_pieces bigint, round_trip boolean"
-    return with_fields(docs, per_text(docs.sparkSession, encode, fields, 3 * SLICE_BYTES))
+    return with_fields(docs, per_text(docs.sparkSession, encode, fields))
 
 
 def decode_ids(rows: DataFrame, vocabulary: PieceVocabulary) -> DataFrame:
@@ -120,7 +119,7 @@ def decode_ids(rows: DataFrame, vocabulary: PieceVocabulary) -> DataFrame:
     A null list gives a null text. A null id or one outside the vocabulary is decoded as the unknown piece, control
     ids give nothing, and bytes that form no character give U+FFFD.
     """
-    ship_package(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     shared = rows.sparkSession.sparkContext.broadcast(vocabulary)
 
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
