@@ -139,7 +139,8 @@ class TestPlayback:
         self, spark, medium_dir, workspace, sessions, monkeypatch
     ):
         def run():
-            summary = end_to_end.clickstream_to_monitoring(spark, medium_dir, workspace.root.uri, n_trials=2)
+            options = {"n_trials": 2, "max_depth": 4}
+            summary = end_to_end.clickstream_to_monitoring(spark, medium_dir, workspace.root.uri, **options)
             return {row["snapshot_name"]: row for row in records(summary)}
 
         def stop(*_arguments):
@@ -163,6 +164,7 @@ class TestPlayback:
         assert summary["current"]["roc_auc"] >= 0.70
         assert summary["current"]["dataset_drift"] == (summary["reference"]["drift_share"] >= 0.5)
 
+        assert runs_by_name(workspace)["baseline_rf"].parameters["max_depth"] == "4"
         n_runs = RunLog(workspace).read().count()
         assert (run(), RunLog(workspace).read().count()) == (summary, n_runs)
 

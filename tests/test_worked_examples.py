@@ -9,7 +9,7 @@ from clickgrove.operators import activity
 from clickgrove.operators.custom import map_batches
 from clickgrove.operators.validation import validate_requests
 from clickgrove.plans import clickstream, experiments, monitoring, sales, serving
-from clickgrove.sources.small import from_rows
+from clickgrove.sources.small import TooLarge, from_rows
 from clickgrove.sources.tables import SCHEMAS
 from tests.awkward_tables import READABLE_BODIES, UNREADABLE_BODIES
 from tests.support import assert_same_rows, physical_plan, tuples, utc
@@ -54,6 +54,12 @@ def test_every_version_is_compared_before_any_label_is_known(spark, small_dir, f
     assert_same_rows(tuples(serving.registered_version_comparison(spark, folder)), expected)
 
 
+def test_more_sources_than_a_job_allows_are_an_error(spark, folder_with):
+    folder = folder_with("scored_sessions", "score_id source", [(1, "TV"), (2, "Web")])
+    with pytest.raises(TooLarge, match="at most 1 levels"):
+        serving.session_feature_matrix(spark, folder, max_levels=1)
+
+
 def test_the_analyses_of_a_search(spark, folder_with):
     runs = [
         (1, 7, 0, "FINISHED", 50, 3, 0.5),
