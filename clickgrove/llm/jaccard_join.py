@@ -66,7 +66,7 @@ class Similarity:
 
 
 class JaccardJoin:
-    """The links among ``docs``, as ``groups`` or as ``pairs`` with ``members``.
+    """The links among ``docs``, as ``groups``, as ``link_counts`` or as ``pairs`` with ``members``.
 
     Whole texts of any length count. Every row is a document, also with a null or repeated id, and columns other
     than ``doc_id`` and ``text`` are not read. An empty table gives empty results.
@@ -93,6 +93,18 @@ class JaccardJoin:
         entries = self._entries.withColumn("group", F.col("set_id"))
         return self._links(settle(self._candidates(entries, entries)))
 
+    def link_counts(self) -> DataFrame:
+        """Per input row: ``DOCUMENT_KEY`` and ``n_links``, the number of other rows that it links with.
+
+        Copies link with each other, and are counted without being paired. A null or wordless text has 0 links.
+        """
+        sizes = self._sets.select(F.col("set_id").alias("partner"), "n_rows")
+        both_ways = self.pairs().selectExpr("stack(2, a, b, b, a) AS (set_id, partner)")
+        linked = settle(both_ways.join(sizes, "partner").groupBy("set_id").agg(F.sum("n_rows").alias("n_near")))
+        n_links = F.col("n_rows") - 1 + F.coalesce("n_near", F.lit(0))
+        by_set = settle(self._sets.join(linked, "set_id", "left").select("fingerprint", n_links.alias("n_links")))
+        return self._rows.join(by_set, "fingerprint", "left").select(*DOCUMENT_KEY, "n_links").fillna({"n_links": 0})
+
     def groups(self) -> DataFrame:
         """Per input row: ``DOCUMENT_KEY``, ``n_shingles``, and its connected component.
 

@@ -62,6 +62,14 @@ def test_pairs_and_groups_equal_brute_force(spark, monkeypatch, n_words, thresho
     assert_same_rows(tuples(join.pairs().select("a", "b", "overlap")), pairs)
 
 
+def test_link_counts_equal_brute_force_among_copies_and_odd_rows(spark):
+    rows = [*enumerate(drifting_families(7)), *ODD_ROWS]
+    sets = [shingles(text or "", 3) for _, text in rows]
+    counts = [sum(10 * len(own & other) >= 9 * len(own | other) for other in sets) - 1 if own else 0 for own in sets]
+    found = JaccardJoin(with_clashing_columns(documents(spark, rows)), Similarity(3, 0.9)).link_counts()
+    assert_same_rows(tuples(found.drop("text_hash")), [(doc_id, n) for (doc_id, _), n in zip(rows, counts)])
+
+
 def test_a_family_of_near_copies_is_joined_without_counting_all_its_pairs(spark, monkeypatch):
     counted, count_links = [], JaccardJoin._links
 
