@@ -91,6 +91,12 @@ class TestTraining:
         deep = ForestTrainer(examples, ["key"], FEATURES, "target", seed=1).fit(ForestSettings(9, 15))
         assert deep.n_trees == len({tuple(tree) for tree in np.split(deep.threshold, deep.roots[1:])}) == 9
 
+    def test_many_trees_on_few_rows_are_shared_among_fits_that_draw_their_own_samples(self, examples):
+        trainer = ForestTrainer(examples, ["key"], FEATURES, "target", seed=1)
+        wide = trainer.fit(ForestSettings(101, 4))
+        assert wide.n_trees == len({tree.tobytes() for tree in np.split(wide.class_counts, wide.roots[1:])}) == 101
+        assert_same_forest(trainer.fit(ForestSettings(101, 4)), wide)
+
     def test_a_forest_of_parts_averages_all_their_trees(self, forest):
         part, points = forest.without_small_splits(300), np.random.default_rng(1).uniform(-1, 1, (50, 2))
         expected = (part.probabilities(points) + forest.probabilities(points)) / 2
