@@ -2,7 +2,8 @@
 
 A few insults in a long text hardly move a cosine over all its words, which finds texts of the same topic instead.
 The vector space is therefore spanned by the terms, words and word stems, that the labels show to matter. Their
-document frequencies come from the whole corpus. Within that space the search is exact.
+document frequencies come from the whole corpus. One more term stands for any word, so that a chance match in a long
+text points elsewhere than the same word in a short one. Within that space the search is exact.
 """
 
 from __future__ import annotations
@@ -19,13 +20,15 @@ from clickgrove.llm.batches import SortedKeys, lists_of, offsets_of, per_text, r
 from clickgrove.llm.block_max import BlockMaxIndex
 from clickgrove.llm.expressions import or_empty
 from clickgrove.llm.rows import bounded_sample, settle, with_fields
-from clickgrove.llm.words import bare_words, gram_sets, mix
+from clickgrove.llm.words import Words, bare_words, gram_sets, mix
 
 # A longer word also counts as its first so many bytes, which joins its inflected forms in any language.
-STEM_BYTES = (5, 6, 7)
+STEM_BYTES = (4, 5, 6, 7, 8)
 
 _SKETCH_SIZE = 8
 _MIN_ODDS_RATIO = 5.0
+# A term explains the label of the examples that hold it if this share of them is toxic.
+_DECISIVE_SHARE = 0.9
 # The weight, in identical neighbours, of the assumption that a text is like the examples without any term.
 _PRIOR_VOTES = 0.5
 
@@ -36,30 +39,40 @@ _VERDICT = "score double, evidence array<struct<example_id bigint, similarity do
 class ToxicitySettings:
     """``n_neighbours`` vote. A term needs a likelihood-ratio statistic of ``min_evidence`` against the label.
 
+    Terms are chosen in up to ``selection_passes``, each on the examples that no earlier term explains.
+
     The classifier is fitted on a hash sample of the labelled documents, of at most ``max_examples`` documents and
     ``max_postings`` index entries. These and ``max_terms`` bound what is broadcast.
     """
 
     n_neighbours: int = 15
     min_evidence: float = 18.0
+    selection_passes: int = 4
     max_examples: int = 30_000
     max_terms: int = 8_192
     max_postings: int = 2_000_000
 
 
 class TermSpace:
-    """Turns texts into unit vectors with the weights ``(1 + ln count) * idf``."""
+    """Turns texts into unit vectors with the weights ``(1 + ln count) * idf``.
+
+    After the given terms comes the one for any word, with an idf of 1. Only texts with another term have it.
+    """
 
     def __init__(self, terms: np.ndarray, idf: np.ndarray):
-        self._terms, self.idf = SortedKeys(terms), idf
+        self._terms, self.idf = SortedKeys(terms), np.append(idf, 1.0)
 
     def vectors(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The term numbers and weights of one text after another, and how many each text has."""
-        text_numbers, hashes = _terms(texts)
-        found, width = self._terms.find(hashes), max(len(self.idf), 1)
+        words = bare_words(texts)
+        text_numbers, hashes = _terms(words)
+        found, width = self._terms.find(hashes), len(self.idf)
         cells, counts = np.unique(text_numbers[found >= 0] * width + found[found >= 0], return_counts=True)
-        text_numbers, terms = np.divmod(cells, width)
-        weights = (1 + np.log(counts)) * self.idf[terms]
+        matched = np.unique(cells // width)
+        any_word = matched * width + len(self._terms)
+        places = np.searchsorted(cells, any_word)
+        text_numbers, terms = np.divmod(np.insert(cells, places, any_word), width)
+        weights = (1 + np.log(np.insert(counts, places, words.counts[matched]))) * self.idf[terms]
         norms = np.sqrt(np.bincount(text_numbers, weights**2))
         return terms, weights / norms[text_numbers], np.bincount(text_numbers, minlength=len(texts))
 
@@ -142,9 +155,8 @@ def _verdict(docs: DataFrame, classifier: NeighbourClassifier) -> Column:
     return per_text(docs.sparkSession, lambda texts: shared.value.classify(texts), _VERDICT)
 
 
-def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def _terms(words: Words) -> tuple[np.ndarray, np.ndarray]:
     """The text number and the hash of every occurrence of a word or a stem."""
-    words = bare_words(texts)
     text_numbers, hashes, lengths = [words.text_numbers], [words.hashes], words.ends - words.starts
     for n_bytes in STEM_BYTES:
         longer = np.flatnonzero(lengths > n_bytes)
@@ -177,22 +189,55 @@ def _without_copies(examples: DataFrame) -> DataFrame:
 
 
 def _telling_terms(examples: DataFrame, settings: ToxicitySettings) -> np.ndarray:
-    """The sorted hashes of the terms whose presence changes the odds of the label severalfold, beyond chance."""
+    """The sorted hashes of the terms whose presence changes the odds of the label severalfold, beyond chance.
+
+    Once the examples with common insults are set aside, few toxic ones are left, and a rare insult stands out.
+    """
+    chosen = decisive = np.zeros(0, np.uint64)
+    for _ in range(settings.selection_passes):
+        counts = settle(_term_counts(examples, decisive))
+        totals = counts.where(F.isnull("term")).first()
+        if not totals or not 0 < totals["toxic"] < totals["n"]:
+            break
+        rated = _rated(counts.where(F.isnotnull("term")), totals["n"], totals["toxic"])
+        telling = rated.where((F.col("evidence") >= settings.min_evidence) & (F.col("effect") >= _MIN_ODDS_RATIO))
+        best = telling.orderBy(F.desc("evidence"), "term").limit(settings.max_terms).toArrow()
+        terms = best["term"].to_numpy().view(np.uint64)
+        chosen = np.union1d(chosen, terms[~np.isin(terms, chosen)][: settings.max_terms - len(chosen)])
+        explaining = np.intersect1d(chosen, terms[best["is_decisive"].to_numpy()])
+        if not len(explaining):
+            break
+        decisive = np.union1d(decisive, explaining)
+    return chosen
+
+
+def _term_counts(examples: DataFrame, decisive: np.ndarray) -> DataFrame:
+    """Per ``term``, the ``n`` examples that hold it and no decisive one, and how many of them are ``toxic``.
+
+    The null term counts all examples without a decisive term.
+    """
 
     def count_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        explaining = SortedKeys(decisive)
         for batch in text_slices(batches):
-            text_numbers, hashes = _terms(batch["text"])
-            present = pa.table({"text": text_numbers, "term": hashes.view(np.int64)})
-            present = present.group_by(["text", "term"], use_threads=False).aggregate([])
-            present = present.append_column("toxic", batch["toxic"].cast(pa.int64()).take(present["text"]))
-            counts = present.group_by("term", use_threads=False).aggregate([("toxic", "count"), ("toxic", "sum")])
-            yield from counts.select(["term", "toxic_count", "toxic_sum"]).to_batches()
-
-    total, total_toxic = examples.agg(F.count("*"), F.count_if("toxic")).first()
-    if not 0 < total_toxic < total:
-        return np.zeros(0, np.uint64)
-    counts = examples.mapInArrow(count_documents, "term bigint, toxic_count bigint, toxic_sum bigint").groupBy("term")
-    n, toxic = F.sum("toxic_count"), F.sum("toxic_sum")
+            text_numbers, hashes = _terms(bare_words(batch["text"]))
+            is_open, toxic = np.ones(len(batch), bool), batch["toxic"].cast(pa.int64()).to_numpy()
+            is_open[text_numbers[explaining.find(hashes) >= 0]] = False
+            present = pa.table({"text": text_numbers, "term": hashes.view(np.int64), "toxic": toxic[text_numbers]})
+            present = present.filter(is_open[text_numbers]).group_by(present.column_names, use_threads=False)
+            by_term = present.aggregate([]).group_by("term", use_threads=False)
+            counts = by_term.aggregate([("toxic", "count"), ("toxic", "sum")])
+            counts = counts.select(["term", "toxic_count", "toxic_sum"])
+            yield from counts.to_batches()
+            yield pa.record_batch([[None], [is_open.sum()], [toxic[is_open].sum()]], schema=counts.schema)
+
+    partial = examples.mapInArrow(count_documents, "term bigint, toxic_count bigint, toxic_sum bigint")
+    return partial.groupBy("term").agg(F.sum("toxic_count").alias("n"), F.sum("toxic_sum").alias("toxic"))
+
+
+def _rated(counts: DataFrame, total: int, total_toxic: int) -> DataFrame:
+    """Each term's likelihood-ratio statistic as ``evidence``, and its odds ratio, either way round, as ``effect``."""
+    n, toxic = F.col("n"), F.col("toxic")
     clean, total_clean = n - toxic, total - total_toxic
     cells = (
         (toxic, n * total_toxic),
@@ -202,10 +247,12 @@ def _telling_terms(examples: DataFrame, settings: ToxicitySettings) -> np.ndarra
     )
     evidence = 2 * sum(F.when(seen > 0, seen * F.log(seen * total / margins)).otherwise(0) for seen, margins in cells)
     odds_ratio = (toxic + 0.5) / (total_toxic - toxic + 0.5) * (total_clean - clean + 0.5) / (clean + 0.5)
-    rated = counts.agg(evidence.alias("evidence"), F.greatest(odds_ratio, 1 / odds_ratio).alias("effect"))
-    telling = rated.where((F.col("evidence") >= settings.min_evidence) & (F.col("effect") >= _MIN_ODDS_RATIO))
-    best = telling.orderBy(F.desc("evidence"), "term").limit(settings.max_terms)
-    return np.sort(best.toArrow()["term"].to_numpy().view(np.uint64))
+    return counts.select(
+        "term",
+        evidence.alias("evidence"),
+        F.greatest(odds_ratio, 1 / odds_ratio).alias("effect"),
+        (toxic >= _DECISIVE_SHARE * n).alias("is_decisive"),
+    )
 
 
 def _inverse_frequencies(docs: DataFrame, terms: np.ndarray) -> np.ndarray:
@@ -215,7 +262,7 @@ def _inverse_frequencies(docs: DataFrame, terms: np.ndarray) -> np.ndarray:
     def count_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(len(terms), np.int64)
         for batch in text_slices(batches):
-            counts += np.bincount(unweighted.vectors(batch["text"])[0], minlength=len(terms))
+            counts += np.bincount(unweighted.vectors(batch["text"])[0], minlength=len(terms))[: len(terms)]
         yield pa.record_batch({"term": np.flatnonzero(counts), "n": counts[counts > 0]})
 
     partial = docs.select(or_empty("text").alias("text")).mapInArrow(count_documents, "term bigint, n bigint")
@@ -238,7 +285,8 @@ def _example_vectors(examples: DataFrame, space: TermSpace, settings: ToxicitySe
         if (n_postings or 0) <= settings.max_postings:
             break
         kept = settle(bounded_sample(kept, n_examples * settings.max_postings // n_postings, "doc_id"))
-    heaviest = F.array_max(F.arrays_zip("weights", "terms"))["terms"]
+    telling = F.filter(F.arrays_zip("weights", "terms"), lambda entry: entry["terms"] < len(space.idf) - 1)
+    heaviest = F.array_max(telling)["terms"]
     return kept.withColumn("heaviest", heaviest).toArrow().sort_by([("heaviest", "ascending"), ("doc_id", "ascending")])
 
 
