@@ -1,7 +1,8 @@
 """Finding benchmark items in documents, even when their parts were reordered or lightly edited.
 
 Seeds, the hashes of short runs of words, are joined between documents and items inside the scan. Where the shared
-seeds could cover enough of an item, the pair is tiled greedily, and the tiles' share of the item is its coverage.
+seeds could cover enough of an item, the stretches of the document that hold them are tiled greedily, and the tiles'
+share of the item is its coverage.
 """
 
 from __future__ import annotations
@@ -21,13 +22,16 @@ from pyspark.sql.types import DataType
 from clickgrove.llm.batches import SortedKeys, offsets_of, per_text, ranges
 from clickgrove.llm.expressions import or_empty
 from clickgrove.llm.rows import DOCUMENT_KEY, document_key, settle, without_documents
-from clickgrove.llm.tiling import RunningHash, greedy_tiles
+from clickgrove.llm.tiling import RunningHash, Tile, greedy_tiles
 from clickgrove.llm.words import Words, bare_words
 from clickgrove.operators.joins import join_null_safe
 from clickgrove.operators.ordering import accumulate
 
 MAX_BLOCK_BYTES = 16 * 2**20
 
+# Stands between two stretches of a document, and is the hash of no word, so no tile runs from one into the next.
+_GAP = 0
+
 _TILES = "array<struct<item_start int, doc_start int, length int>>"
 _LEAKS = f"array<struct<item_id bigint, coverage double, tiles {_TILES}>>"
 
@@ -110,6 +114,17 @@ def _seeds(words: Words, length: int) -> tuple[np.ndarray, np.ndarray]:
     return starts, RunningHash(words.hashes).at(starts, length)
 
 
+def _tiles_at_seeds(item: np.ndarray, doc: np.ndarray, starts: np.ndarray, min_match: int) -> list[Tile]:
+    """The tiles of the whole document, from only the words of the seeds at ``starts``, outside which none can lie.
+
+    A document that holds many items is thus not read again for each of them.
+    """
+    places = np.unique(starts[:, None] + np.arange(min_match))
+    places = np.insert(places, np.flatnonzero(np.diff(places) > 1) + 1, -1)
+    tiles = greedy_tiles(item, np.where(places >= 0, doc[places], _GAP), min_match)
+    return [tile._replace(doc_start=int(places[tile.doc_start])) for tile in tiles]
+
+
 class _SeedIndex:
     """The words of a block of items, and where each seed occurs in them."""
 
@@ -121,19 +136,28 @@ class _SeedIndex:
         self._places = starts[np.argsort(seeds, kind="stable")]
         distinct, counts = np.unique(seeds, return_counts=True)
         self._seeds, self._seed_offsets = SortedKeys(distinct), offsets_of(counts)
+        self._seed_at = np.full(len(self._words), -1, np.int32)
+        self._seed_at[starts] = self._seeds.find(seeds)
 
     def leaks(self, texts: pa.Array) -> list[list[dict]]:
         words = bare_words(texts)
         starts, seeds = _seeds(words, self._rule.min_match)
         found = self._seeds.find(seeds)
-        shared = np.split(found[found >= 0], np.searchsorted(starts[found >= 0], words.offsets[1:-1]))
-        documents = np.split(words.hashes, words.offsets[1:-1])
-        return [list(self._tiled(doc, own)) if len(own) else [] for doc, own in zip(documents, shared)]
-
-    def _tiled(self, doc: np.ndarray, shared: np.ndarray) -> Iterator[dict]:
+        starts, shared = starts[found >= 0], found[found >= 0]
+        cuts, leaks = np.searchsorted(starts, words.offsets), [[] for _ in range(len(texts))]
+        for number in np.flatnonzero(np.diff(cuts)):
+            (first, end), own = words.offsets[number : number + 2], slice(*cuts[number : number + 2])
+            leaks[number] += self._tiled(words.hashes[first:end], starts[own] - first, shared[own])
+        return leaks
+
+    def _tiled(self, doc: np.ndarray, starts: np.ndarray, shared: np.ndarray) -> Iterator[dict]:
+        """The leaks into a document, in which the seeds numbered ``shared`` begin at ``starts``."""
+        starts, shared = starts[np.argsort(shared)], np.sort(shared)
         for item in self._promising_items(np.unique(shared)):
-            words = self._words[self._offsets[item] : self._offsets[item + 1]]
-            tiles = greedy_tiles(words, doc, self._rule.min_match)
+            span = slice(*self._offsets[item : item + 2])
+            words, seeds = self._words[span], np.unique(self._seed_at[span])
+            low, high = (np.searchsorted(shared, seeds, side) for side in ("left", "right"))
+            tiles = _tiles_at_seeds(words, doc, starts[ranges(low, high - low)], self._rule.min_match)
             coverage = sum(tile.length for tile in tiles) / len(words)
             if coverage >= self._rule.min_coverage:
                 yield {"item_id": self._item_ids[item], "coverage": coverage, "tiles": tiles}

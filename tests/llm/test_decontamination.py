@@ -1,10 +1,12 @@
 """Greedy string tiling, and finding benchmark items with it."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from clickgrove.llm import decontamination
 from clickgrove.llm.decontamination import LeakRule, contamination_report, drop_contaminated, find_leaks
 from clickgrove.llm.tiling import greedy_tiles
 from clickgrove.llm.words import mix
@@ -81,6 +83,21 @@ def test_repetitive_texts_are_tiled_without_pairing_their_words():
     assert greedy_tiles(same[:5000], same, 4) == [(0, 0, 5000)]
 
 
+def test_a_dump_of_the_whole_benchmark_is_not_read_again_for_every_item(monkeypatch):
+    n_words_tiled = []
+
+    def noting_the_length(item, doc, min_match):
+        n_words_tiled.append(len(doc))
+        return greedy_tiles(item, doc, min_match)
+
+    monkeypatch.setattr(decontamination, "greedy_tiles", noting_the_length)
+    questions, answers = [prose(20, n) for n in range(200)], [prose(10, -n - 1000) for n in range(200)]
+    items = pa.table({"item_id": range(200), "text": list(map(" ".join, zip(questions, answers)))})
+    [leaks] = decontamination._SeedIndex(items, LeakRule()).leaks(pa.array([" ".join(answers + questions)]))
+    assert [leak["tiles"] for leak in leaks] == [[(0, 2000 + 20 * n, 20), (20, 10 * n, 10)] for n in range(200)]
+    assert max(n_words_tiled) < 40
+
+
 def test_odd_rows_and_clashing_columns(spark):
     leaked = " ".join(ITEM)
     docs = with_clashing_columns(documents(spark, [*ODD_ROWS, (None, leaked), (9004, leaked), (9004, leaked)]))
