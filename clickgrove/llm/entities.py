@@ -36,6 +36,26 @@ GENDERED_ENDING = "(?<=..)(?:(?:ов|ев|ин)а?|ский|ская|ος|ου|
 # The prefixes of common providers' access keys.
 KEY_PREFIX = "(?:AKIA|ASIA|AIza|gh[pousr]_|[sr]k_live_|xox[abps]-)"
 
+# The words for kinds of streets, and the endings that German street names have instead.
+STREET_WORDS = {
+    "English": ("Street", "St", "Avenue", "Ave", "Road", "Rd", "Boulevard", "Blvd", "Lane", "Terrace"),
+    "French": ("rue", "avenue", "boulevard", "chemin", "impasse", "quai"),
+    "Spanish": ("Calle", "Avenida", "Plaza", "Paseo"),
+}
+STREET_ENDING = "(?:straße|strasse|weg|gasse|allee|platz)"
+
+_CAPITALIZED = r"(?:Ma?c|O')?\p{Lu}\p{Ll}{1,40}+"
+_STREET_NAME = rf"{_CAPITALIZED}(?:[ -]{_CAPITALIZED}){{0,2}}"
+_STREET_ADDRESSES = (
+    rf"\d{{1,5}}+[A-Z]? {_STREET_NAME} (?:{'|'.join(STREET_WORDS['English'])})",
+    rf"\d{{1,4}}+,? (?:{'|'.join(STREET_WORDS['French'])}) (?:de la |des? |du )?{_STREET_NAME}",
+    rf"(?=\p{{Lu}})(?:{'|'.join(STREET_WORDS['Spanish'])}) (?:de la |del? )?{_STREET_NAME},? \d{{1,4}}",
+    rf"\p{{Lu}}\p{{Ll}}{{4,40}}+ (?=\d)(?<={STREET_ENDING} )\d{{1,4}}[a-z]?",
+)
+
+_HEX_PAIR, _HEX_GROUP = r"\p{XDigit}{2}", r"\p{XDigit}{1,4}+"
+# Global, unique local and link-local addresses. Others are too like qualified names in source code.
+_IPV6_START = r"(?:[23]\p{XDigit}{3}|(?i:f[cd]\p{XDigit}{2}|fe80))"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 _DOMAIN_LABEL = r"[\p{L}\p{N}-]{1,63}+"
 _GIVEN_NAME = r"(?=\p{Lu})(?:" + "|".join(name for names in GIVEN_NAMES.values() for name in names) + ")"
@@ -44,6 +64,9 @@ _GIVEN_NAME = r"(?=\p{Lu})(?:" + "|".join(name for names in GIVEN_NAMES.values()
 FORMATS = {
     "email": rf"[\p{{L}}\p{{N}}][\p{{L}}\p{{N}}._%+-]{{0,63}}+@(?:{_DOMAIN_LABEL}\.){{1,8}}\p{{L}}{{2,24}}",
     "ip_address": rf"(?=\d)(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)",
+    "ipv6_address": rf"{_IPV6_START}(?:(?::{_HEX_GROUP}){{7}}|(?::{_HEX_GROUP}){{0,5}}:(?::{_HEX_GROUP}){{1,6}})",
+    "mac_address": rf"(?=..[:-])(?<![:-]{_HEX_PAIR}[:-]){_HEX_PAIR}(?:[:-]{_HEX_PAIR}){{5}}(?![:-]{_HEX_PAIR})",
+    "street_address": "|".join(_STREET_ADDRESSES),
     "card": r"\d{4}(?:\d{9,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{5})",
     "national_id": r"\d{3}-\d{2}-\d{4}",
     "phone": r"(?=[+(\d])(?:(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\)[ .-]?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+\d(?:[ .-]?\d){9,13})",
@@ -57,7 +80,6 @@ _SECRET_NAME = r"""(?i:password|passwd|secret|token|api[_-]?key)["']? ?"""
 _SECRET = rf"""(?<={_ASSIGNMENT})(?<={_SECRET_NAME}{_ASSIGNMENT})(?=\S{{0,8}}\p{{Alnum}})[^\s"',;]{{5,}}[^\s"',;.]"""
 
 _BEFORE, _AFTER = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
-_CAPITALIZED = r"(?:Ma?c|O')?\p{Lu}\p{Ll}{1,40}+"
 _FAMILY_NAME = (
     rf"(?=\p{{Lu}}){_BEFORE}(?:{_GIVEN_NAME}(?: \p{{Lu}}\.)?|(?:{'|'.join(TITLES)})\.?) "
     rf"(?!{_GIVEN_NAME}{_AFTER})({_CAPITALIZED}(?:-{_CAPITALIZED})?){_AFTER}"
@@ -91,7 +113,8 @@ def identity(kind: Column, mention: Column) -> Column:
     """What the mentions of one entity share, however they are spaced, punctuated or inflected."""
     characters = F.regexp_replace(mention, "[^0-9A-Z]", "")
     return (
-        F.when(kind == "email", F.lower(mention))
+        F.when(kind.isin("email", "ipv6_address"), F.lower(mention))
+        .when(kind == "mac_address", F.translate(F.lower(mention), "-", ":"))
         .when(kind == "phone", F.right(characters, F.lit(10)))
         .when(kind.isin("card", "national_id", "iban"), characters)
         .when(kind == "family_name", F.regexp_replace(mention, GENDERED_ENDING, ""))

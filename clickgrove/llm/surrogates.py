@@ -29,10 +29,10 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """Replace in ``text`` every entity that ``entities.mentions`` finds, and add ``n_replaced`` and their ``kinds``.
 
     An entity gets one surrogate throughout the corpus, laid out like each of its mentions. Given names keep their
-    gender and script, family names their script and gendered ending, cards and IBANs their check sums, and all else
-    its pattern of digits, letters and punctuation. Different entities never share a surrogate and, given names
-    apart, no surrogate is an entity of the corpus. The same ``key`` and corpus give the same result. Keep the key
-    secret, and note that it shows in query plans.
+    gender and script, family names their script and gendered ending, cards and IBANs their check sums, street
+    addresses their word for the street, and all else its pattern of digits, letters and punctuation. Different
+    entities never share a surrogate and, given names apart, no surrogate is an entity of the corpus. The same ``key``
+    and corpus give the same result. Keep the key secret, and note that it shows in query plans.
 
     Texts of any length are searched whole. One without personal data, also a null or empty one, stays as it is.
     Null ids and repeated rows are treated like all others, columns of the added names are replaced, and an empty
@@ -81,10 +81,13 @@ def _proposals(waiting: DataFrame, key: str, attempt: int) -> DataFrame:
     padding = F.when(kind.isin("email", "secret"), "a" * (attempt // _STRICT_ATTEMPTS))
     seeded = waiting.withColumn("seed", F.sha2(F.concat_ws("\0", F.lit(key), kind, identity, F.lit(attempt)), 256))
     drawn = seeded.withColumn("scrambled", _scrambled(F.concat_ws("", padding, identity), seed))
+    street_key = F.lit(key) if attempt < _STRICT_ATTEMPTS else seed
     surrogate = (
         F.when(kind == "given_name", constant(_permuted_given_names(key), "map<string, string>")[identity])
         .when(kind == "family_name", _invented_name(identity, seed, attempt))
         .when(kind == "ip_address", _address(identity, seed, attempt))
+        .when(kind == "ipv6_address", F.overlay(scrambled, F.substring_index(identity, ":", 1), 1))
+        .when(kind == "street_address", _street_address(identity, seed, street_key))
         .when(kind == "phone", F.overlay(scrambled, _one_of("23456789", seed, F.lit(0)), 1))
         .when(kind == "card", _card(identity, scrambled))
         .when(kind == "iban", _iban(identity, scrambled))
@@ -105,9 +108,11 @@ def _laid_out() -> Column:
         return F.when(is_replaced, F.substr(surrogate, -n_left, F.lit(1))).otherwise(character)
 
     spaced = F.array_join(F.transform(F.split(mention, ""), from_the_right), "")
+    cased = F.when(mention == F.upper(mention), F.upper(surrogate)).otherwise(surrogate)
     return (
         F.when(kind.isin("phone", "card", "national_id", "iban"), spaced)
-        .when((kind == "email") & (mention == F.upper(mention)), F.upper(surrogate))
+        .when(kind.isin("email", "ipv6_address"), cased)
+        .when(kind == "mac_address", F.replace(cased, F.lit(":"), F.substring(mention, 3, 1)))
         .when(kind == "family_name", F.concat(surrogate, F.regexp_extract(mention, entities.GENDERED_ENDING, 0)))
         .otherwise(surrogate)
     )
@@ -146,7 +151,7 @@ def _scrambled(text: Column, seed: Column) -> Column:
 
         return F.array_join(F.transform(F.split(text, ""), one), "")
 
-    return let(text.rlike("^[0-9a-f]+$"), redrawn)
+    return let(text.rlike("^[0-9a-f:]+$"), redrawn)
 
 
 def _invented_name(stem: Column, seed: Column, attempt: int) -> Column:
@@ -174,6 +179,20 @@ def _address(address: Column, seed: Column, attempt: int) -> Column:
     return F.array_join(F.transform(F.split(address, r"\."), redrawn), ".")
 
 
+def _street_address(address: Column, seed: Column, street_key: Column) -> Column:
+    """A new house number, and names that depend on ``street_key`` alone, so that neighbours stay in one street."""
+    street_words = [word for words in entities.STREET_WORDS.values() for word in words]
+
+    def redrawn(part: Column) -> Column:
+        number = F.overlay(_scrambled(part, seed), _one_of("123456789", seed, F.lit(0)), 1)
+        name = _invented_name(part, F.sha2(F.concat_ws("\0", street_key, part), 256), 0)
+        ending = F.regexp_extract(part, f"{entities.STREET_ENDING}$", 0)
+        is_name = part.rlike(r"^\p{Lu}") & ~part.isin(street_words)
+        return F.when(part.rlike(r"^\d"), number).when(is_name, F.concat(name, ending)).otherwise(part)
+
+    return F.array_join(F.transform(F.regexp_extract_all(address, F.lit("[^ ,-]+|."), 0), redrawn), "")
+
+
 def _card(original: Column, digits: Column) -> Column:
     """The network's leading digit stays, and the last one is chosen to keep the Luhn sum."""
     body = F.concat(F.left(original, F.lit(1)), F.substr(digits, F.lit(3)))
