@@ -58,9 +58,13 @@ def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFr
     """Apply the stages to the ``documents`` in ``sf_dir``, each to the Parquet table that the one before wrote.
 
     The tables go to ``work_dir``, or to a new folder under ``spark.checkpoint.dir``. A table gets its name only when
-    it is complete, so a run with the same ``work_dir`` resumes after the last finished stage.
+    it is complete, so a run with the same ``work_dir`` resumes after the last finished stage. A ``work_dir`` that
+    was begun on another input folder is refused.
     """
     folder = SharedPath(spark, str(work_dir) if work_dir else new_scratch_path(spark))
+    begun_on = (folder / "input.json").read_or_create_json(lambda: {"data_dir": str(sf_dir)})["data_dir"]
+    if begun_on.rstrip("/") != str(sf_dir).rstrip("/"):
+        raise ValueError(f"{folder.uri} holds the stages of {begun_on}, not of {sf_dir}.")
     docs = read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         table = folder / name

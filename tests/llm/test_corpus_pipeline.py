@@ -46,6 +46,8 @@ def test_each_stage_takes_effect_and_a_second_run_resumes(spark, tmp_path, monke
     finished = [(name, lambda *_: pytest.fail("A finished stage ran again.")) for name, _ in corpus_pipeline.STAGES]
     monkeypatch.setattr(corpus_pipeline, "STAGES", finished)
     assert corpus_pipeline.run(spark, data_dir, tmp_path / "work").count() == len(SURVIVORS)
+    with pytest.raises(ValueError, match="holds the stages of"):
+        corpus_pipeline.run(spark, str(tmp_path / "another_corpus"), tmp_path / "work")
 
 
 def test_stages_pass_clashing_columns_on(spark, tmp_path):
