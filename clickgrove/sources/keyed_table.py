@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -16,6 +18,8 @@ from clickgrove.sources.small import from_rows
 from clickgrove.sources.versions import Version, VersionedFolder
 from clickgrove.sources.workspace import Workspace
 
+MAX_LISTED_KEYS = 64
+
 _DELETED = "_deleted"
 _AGE = "_age"
 
@@ -54,12 +58,10 @@ class KeyedTable:
     def lookup(self, wanted: DataFrame) -> DataFrame:
         """The current rows that equal a row of ``wanted`` in its columns, which must never change for a key.
 
-        Rows are chosen before batches are folded. The range of the first column reaches the scan, where it skips
-        the files and row groups beyond it, since those are sorted by key.
+        Rows are chosen before batches are folded. The first column's values reach the scan, one by one if they are
+        few and else as their range. It skips the row groups and pages without them, since those are sorted by key.
         """
-        column = F.col(quoted(wanted.columns[0]))
-        lowest, highest = wanted.agg(F.min(column), F.max(column)).first()
-        in_range = column.between(F.lit(lowest), F.lit(highest)) | column.isNull()
+        in_range = _scan_filter(wanted)
         parts = (self._scan(version).where(in_range) for version in self._live_versions())
         return self._fold([join_null_safe(part, wanted.distinct(), wanted.columns, "left_semi") for part in parts])
 
@@ -116,3 +118,15 @@ class KeyedTable:
             untouched = join_null_safe(rows, changes.select(*self.keys), self.keys, "left_anti")
             rows = untouched.unionByName(first_per_key(changes, self.keys, [_AGE]).drop(_AGE))
         return rows.where(~F.col(_DELETED)).drop(_DELETED)
+
+
+def _scan_filter(wanted: DataFrame) -> Column:
+    """A condition that Parquet's statistics can test and that every value of the first column meets."""
+    column = F.col(quoted(wanted.columns[0]))
+    summary = wanted.agg(F.min(column), F.max(column), F.count(column)).toArrow()
+    lowest, highest, n_values = (field[0].as_py() for field in summary.columns)
+    in_range = column.between(F.lit(lowest), F.lit(highest)) | column.isNull()
+    if n_values > MAX_LISTED_KEYS:
+        return in_range
+    values = wanted.select(column).where(column.isNotNull()).toArrow()[0].to_pylist()
+    return in_range & reduce(or_, (column == F.lit(value) for value in values), column.isNull())

@@ -205,6 +205,16 @@ class TestKeyedTable:
         assert "LessThanOrEqual(item,c)" in physical_plan(found)
         assert_same_rows(tuples(found), [("a", 6), (None, 5)])
 
+    def test_few_scattered_keys_reach_the_scan_singly_and_many_as_a_range(self, spark, workspace):
+        table = KeyedTable(workspace, "numbered", "id bigint", ["id"])
+        table.upsert(spark.range(1000), 0)
+        few, many = table.lookup(spark.range(1, 1000, 499)), table.lookup(spark.range(1, 1000, 2))
+        with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+            assert "EqualTo(id,500)" in physical_plan(few) and "EqualTo(id," not in physical_plan(many)
+        assert_same_rows(tuples(few), [(1,), (500,), (999,)])
+        assert_same_rows(tuples(many), zip(range(1, 1000, 2)))
+        assert tuples(table.lookup(spark.range(0))) == []
+
     def test_an_upsert_writes_only_its_own_rows(self, spark, workspace):
         table = KeyedTable(workspace, "stock", STOCK, ["item"])
         table.upsert(spark.range(500).selectExpr("string(id) AS item", "1 AS amount"), 1)
