@@ -2,16 +2,10 @@
 
 from __future__ import annotations
 
-import itertools
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickgrove.llm.rows import settle
-from clickgrove.sources.scratch import new_scratch_path
-
-# A checkpoint inherits its plan's size estimate, which every join squares. A written table starts afresh.
-_PASSES_PER_TABLE = 4
+from clickgrove.llm.rows import settle, settle_as_table
 
 
 def component_roots(edges: DataFrame) -> DataFrame:
@@ -21,8 +15,9 @@ def component_roots(edges: DataFrame) -> DataFrame:
     have any number of them, and a chain of n nodes takes about log n passes.
     """
     edges = edges.where(F.col("a") != F.col("b"))
-    edges = settle(edges.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("other")).distinct())
-    for pass_no in itertools.count(1):
+    edges = edges.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("other"))
+    edges = settle_as_table(edges.distinct())
+    while True:
         both_ways = edges.union(edges.select("other", "node"))
         nodes = settle(
             both_ways.groupBy("node").agg(
@@ -32,8 +27,8 @@ def component_roots(edges: DataFrame) -> DataFrame:
         if not nodes.where((F.col("lowest") < F.col("node")) & (F.col("degree") > 1)).count():
             break
         upward = edges.select(F.col("other").alias("node"), F.col("node").alias("higher")).join(nodes, "node")
-        edges = _small_star(settle(upward.select(F.col("higher").alias("node"), F.col("lowest").alias("other"))))
-        edges = settle(edges) if pass_no % _PASSES_PER_TABLE else _written(edges)
+        downward = settle(upward.select(F.col("higher").alias("node"), F.col("lowest").alias("other")))
+        edges = settle_as_table(_small_star(downward))
     return edges.withColumnRenamed("other", "root")
 
 
@@ -48,9 +43,3 @@ def _small_star(downward: DataFrame) -> DataFrame:
     lowest = settle(downward.groupBy("node").agg(F.min("other").alias("lowest")))
     moved = F.when(F.col("other") == F.col("lowest"), F.col("node")).otherwise(F.col("other"))
     return downward.join(lowest, "node").select(moved.alias("node"), F.col("lowest").alias("other")).distinct()
-
-
-def _written(rows: DataFrame) -> DataFrame:
-    path = new_scratch_path(rows.sparkSession)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)

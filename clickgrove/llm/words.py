@@ -43,16 +43,20 @@ class Words:
     @cached_property
     def hashes(self) -> np.ndarray:
         """A word's pieces of eight bytes are each mixed with their distance from its end, and added."""
-        n_pieces = (self.ends - self.starts + 7) // 8
-        at = np.repeat(self.starts, n_pieces) + 8 * ranges(np.zeros_like(n_pieces), n_pieces)
-        left = np.repeat(self.ends, n_pieces) - at
-        pieces = self.read(at, np.minimum(left, 8))
-        return run_sums(mix(pieces ^ left.view(np.uint64) * ODD_MULTIPLIER), offsets_of(n_pieces))
+        lengths = self.ends - self.starts
+        hashes, long = self._piece_hashes(self.starts, lengths), np.flatnonzero(lengths > 8)
+        n_more = (lengths[long] - 1) // 8
+        at = np.repeat(self.starts[long], n_more) + 8 * ranges(np.ones_like(n_more), n_more)
+        hashes[long] += run_sums(self._piece_hashes(at, np.repeat(self.ends[long], n_more) - at), offsets_of(n_more))
+        return hashes
 
     def read(self, at: np.ndarray, n_bytes: np.ndarray | int) -> np.ndarray:
         """Up to eight bytes from each position of ``data``, as one number."""
         return np.ndarray(len(self.data) - 7, "<u8", self.data, strides=1)[at] & _LOW_BYTES[n_bytes]
 
+    def _piece_hashes(self, at: np.ndarray, left: np.ndarray) -> np.ndarray:
+        return mix(self.read(at, np.minimum(left, 8)) ^ left.view(np.uint64) * ODD_MULTIPLIER)
+
 
 def spaced_words(texts: pa.Array) -> Words:
     """What stands between ASCII white space, with A to Z lower-cased. Punctuation stays part of its word."""
@@ -68,23 +72,31 @@ def gram_sets(texts: pa.Array, n_words: int) -> tuple[np.ndarray, np.ndarray]:
     """The distinct n-gram hashes of each text in ascending order, one text after another, and their numbers."""
     words = spaced_words(texts)
     counts = np.maximum(words.counts - n_words + 1, np.minimum(words.counts, 1))
-    starts, ends = ranges(words.offsets[:-1], counts), np.repeat(words.offsets[1:], counts)
-    grams = np.zeros(len(starts), np.uint64)
+    offsets, firsts = offsets_of(counts), words.offsets[:-1]
+    from_each_word, whole_texts = np.zeros(len(words.hashes), np.uint64), np.zeros(len(counts), np.uint64)
     for step in range(n_words):
-        grams = np.where(starts + step < ends, mix(grams + words.hashes.take(starts + step, mode="clip")), grams)
-    offsets = offsets_of(counts)
+        following, ending = words.hashes[step:], words.counts == step + 1
+        from_each_word[: len(following)] = mix(from_each_word[: len(following)] + following)
+        whole_texts[ending] = from_each_word[firsts[ending]]
+    from_each_word[firsts[counts == 1]] = whole_texts[counts == 1]
+    grams = from_each_word[ranges(firsts, counts)]
     for start, end in zip(offsets.tolist(), offsets[1:].tolist()):
         grams[start:end].sort()
     is_new = np.ones(len(grams), bool)
-    is_new[1:] = (grams[1:] != grams[:-1]) | (ends[1:] != ends[:-1])
+    is_new[1:] = grams[1:] != grams[:-1]
+    is_new[offsets[:-1][counts > 0]] = True
     return grams[is_new], run_sums(is_new.astype(np.int64), offsets)
 
 
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble 64-bit values one to one (the finalizer of SplitMix64)."""
-    values = (values ^ values >> np.uint64(30)) * np.uint64(0xBF58476D1CE4E5B9)
-    values = (values ^ values >> np.uint64(27)) * np.uint64(0x94D049BB133111EB)
-    return values ^ values >> np.uint64(31)
+    spare = values >> np.uint64(30)
+    values = values ^ spare
+    values *= np.uint64(0xBF58476D1CE4E5B9)
+    values ^= np.right_shift(values, np.uint64(27), out=spare)
+    values *= np.uint64(0x94D049BB133111EB)
+    values ^= np.right_shift(values, np.uint64(31), out=spare)
+    return values
 
 
 def _split(texts: pa.Array, in_word: bytes) -> Words:

@@ -9,9 +9,10 @@ import pytest
 from clickgrove.llm import jaccard_join
 from clickgrove.llm.components import component_roots
 from clickgrove.llm.jaccard_join import JaccardJoin, Similarity, drop_near_duplicates
+from clickgrove.llm.rows import document_key, only_documents, without_documents
 from clickgrove.sources.small import from_rows
 from tests.llm.support import ODD_ROWS, documents, invented_words, prose, with_clashing_columns
-from tests.support import assert_same_rows, tuples
+from tests.support import assert_same_rows, physical_plan, tuples
 
 
 def shingles(text, n):
@@ -101,3 +102,23 @@ def test_components_of_a_long_chain_a_hub_and_random_edges(spark):
     edges += [(chance.randrange(100, 300), chance.randrange(100, 300)) for _ in range(150)]
     expected = [pair for pair in smallest_reachable(range(1000), edges).items() if pair[0] != pair[1]]
     assert_same_rows(tuples(component_roots(from_rows(spark, edges, "a bigint, b bigint"))), expected)
+
+
+@pytest.mark.parametrize("n_links", [1, 3, 12])
+def test_roots_are_planned_by_their_true_size_after_any_number_of_passes(spark, n_links):
+    chain = spark.range(n_links).join(spark.range(100_000), "id").selectExpr("id AS a", "id + 1 AS b")
+    roots = component_roots(chain)
+    assert_same_rows(tuples(roots), [(node + 1, 0) for node in range(n_links)])
+    assert roots._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 100_000
+
+
+@pytest.mark.parametrize("n_words", [1, 2**18], ids=["crowded bitmap", "sparse bitmap"])
+def test_keys_too_many_to_broadcast_still_spare_other_texts_the_shuffle(spark, as_if_large, monkeypatch, n_words):
+    monkeypatch.setattr("clickgrove.llm.rows.MAX_BROADCAST_KEY_BYTES", 0)
+    monkeypatch.setattr("clickgrove.llm.rows._BITMAP_WORDS", n_words)
+    chosen = [*ODD_ROWS, *((n, f"text {n}") for n in range(30))]
+    others = [(None, "another without an id"), (0, "another of this id"), *((n, "text 1") for n in range(30, 300))]
+    docs, keys = documents(spark, [*chosen, *others]), documents(spark, chosen).select(*document_key())
+    for found, expected in ((only_documents(docs, keys), chosen), (without_documents(docs, keys), others)):
+        assert_same_rows(tuples(found), tuples(documents(spark, expected)))
+        assert "BroadcastHashJoin" in physical_plan(found)
