@@ -2,59 +2,131 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import numpy as np
 
-from clickgrove.llm.batches import ranges
+from clickgrove.llm.batches import offsets_of, ranges
+
+BLOCK_SIZE = 256
 
-BLOCK_SIZE = 64
+_QUERIES_AT_ONCE = 256
+# Bounds and block scores are matrix products, which round in their own way. They only rule out what is clearly lower.
+_CLEARLY_LOWER = 1 - 1e-9
 
 
 class BlockMaxIndex:
-    """Postings by term, cut into blocks of consecutive vectors, with each term's highest weight in each block.
+    """Postings cut into blocks of consecutive vectors, and for each term its blocks with its highest weight in each.
 
     Vector ``i`` is the ``i``-th run of ``sizes`` in ``terms`` and ``weights``. Weights must be positive.
     """
 
     def __init__(self, terms: np.ndarray, weights: np.ndarray, sizes: np.ndarray, n_terms: int):
-        order = np.argsort(terms, kind="stable")
-        self._vectors = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)[order]
-        self._weights = weights[order]
-        self._n_blocks = len(sizes) // BLOCK_SIZE + 1
-        keys = terms[order].astype(np.int64) * self._n_blocks + self._vectors // BLOCK_SIZE
-        runs, self._run_starts, self._run_sizes = np.unique(keys, return_index=True, return_counts=True)
+        self._terms, self._weights, self._offsets = terms.astype(np.int32), weights, offsets_of(sizes)
+        self._n_terms, self._n_blocks = n_terms, len(sizes) // BLOCK_SIZE + 1
+        self._earlier_copies = _earlier_copies(self._terms, weights, self._offsets)
+        keys = terms.astype(np.int64) * self._n_blocks + np.repeat(np.arange(len(sizes)) // BLOCK_SIZE, sizes)
+        order = np.argsort(keys)
+        runs, run_starts = np.unique(keys[order], return_index=True)
         self._run_blocks = runs % self._n_blocks
-        self._run_maxima = np.maximum.reduceat(self._weights, self._run_starts)
+        self._run_maxima = np.maximum.reduceat(weights[order], run_starts)
         self._term_offsets = np.searchsorted(runs // self._n_blocks, np.arange(n_terms + 1))
 
     def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """The up to ``k`` vectors with the highest positive inner products, and those. Ties go to the lower number.
+        """The up to ``k`` vectors with the highest positive inner products, and those. Ties go to the lower number."""
+        return self.nearest_to_each(terms, weights, np.array([len(terms)]), k)[1:]
+
+    def nearest_to_each(
+        self, terms: np.ndarray, weights: np.ndarray, sizes: np.ndarray, k: int
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """``nearest`` for many queries, given like the vectors: each find's query, vector and product, query by query.
+
+        Queries visit a block together, so terms that every vector holds cost a matrix product and no walk per query.
+        """
+        offsets, filled = offsets_of(sizes), np.flatnonzero(sizes)
+        finds = []
+        for group in np.split(filled, range(_QUERIES_AT_ONCE, len(filled), _QUERIES_AT_ONCE)):
+            entries, queries = ranges(offsets[group], sizes[group]), np.zeros((len(group), self._n_terms))
+            queries[np.repeat(np.arange(len(group)), sizes[group]), terms[entries]] = weights[entries]
+            askers, vectors = self._contenders(queries, k)
+            products = self._products(queries, askers, vectors)
+            order = np.lexsort((vectors, -products, askers))
+            top = order[places_in_runs(askers[order]) < k]
+            finds.append((group[askers[top]], vectors[top], products[top]))
+        return tuple(map(np.concatenate, zip(*finds)))
+
+    def _contenders(self, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """The pairs of a query and a vector that does not fall short of its k-th best.
 
-        Blocks are scored in descending order of their bounds, in growing steps, until no other can reach the k-th
-        product. Bounds and products are summed in the same order of terms, so rounding cannot break a bound.
+        A query scores the block with its highest bound first, and then only those that can reach its k-th score.
         """
+        is_asked = queries.any(axis=0)
+        bounds, best = self._bounds(queries, np.flatnonzero(is_asked)), np.zeros((len(queries), k))
+        needed = np.full(len(queries), np.finfo(float).tiny)
+        is_first = np.arange(self._n_blocks) == bounds.argmax(axis=1)[:, None]
+        met = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
+        for waiting in (bounds * is_first, bounds * ~is_first):
+            for block in np.flatnonzero((waiting >= needed[:, None]).any(axis=0)):
+                askers = np.flatnonzero(waiting[:, block] >= needed)
+                vectors, terms, matrix = self._block(block, is_asked, k)
+                scores = queries[askers[:, None], terms] @ matrix
+                gaining = np.flatnonzero(scores.max(axis=1, initial=0) >= needed[askers])
+                askers, scores = askers[gaining], scores[gaining]
+                best[askers] = np.partition(np.hstack([best[askers], scores]), -k, axis=1)[:, -k:]
+                needed[askers] = np.maximum(needed[askers], best[askers, 0] * _CLEARLY_LOWER)
+                rows, columns = np.nonzero(scores >= needed[askers, None])
+                met.append((askers[rows], vectors[columns], scores[rows, columns]))
+        askers, vectors, scores = map(np.concatenate, zip(*met))
+        contending = scores >= needed[askers]
+        return askers[contending], vectors[contending]
+
+    def _bounds(self, queries: np.ndarray, terms: np.ndarray) -> np.ndarray:
+        """Queries by blocks: a product that no vector of the block exceeds."""
         n_runs = self._term_offsets[terms + 1] - self._term_offsets[terms]
-        runs, factors = ranges(self._term_offsets[terms], n_runs), np.repeat(weights, n_runs)
-        blocks = self._run_blocks[runs]
-        bounds = np.bincount(blocks, factors * self._run_maxima[runs], self._n_blocks)
-        waiting = np.argsort(-bounds, kind="stable")[: np.count_nonzero(bounds)]
-        best, products, step = np.zeros(0, np.int64), np.zeros(0), 4
-        while len(waiting):
-            more, more_products = self._score(waiting[:step], runs, factors)
-            best, products = np.append(best, more), np.append(products, more_products)
-            top = np.lexsort((best, -products))[:k]
-            best, products, waiting, step = best[top], products[top], waiting[step:], 4 * step
-            if len(best) == k:
-                waiting = waiting[bounds[waiting] >= products[-1]]
-        return best, products
-
-    def _score(self, blocks: np.ndarray, runs: np.ndarray, factors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        slot_of_block = np.full(self._n_blocks, -1)
-        slot_of_block[blocks] = np.arange(len(blocks))
-        inside = slot_of_block[self._run_blocks[runs]] >= 0
-        sizes = self._run_sizes[runs[inside]]
-        postings = ranges(self._run_starts[runs[inside]], sizes)
-        block, within = np.divmod(self._vectors[postings], BLOCK_SIZE)
-        parts = self._weights[postings] * np.repeat(factors[inside], sizes)
-        products = np.bincount(slot_of_block[block] * BLOCK_SIZE + within, parts)
-        met = np.flatnonzero(products)
-        return blocks[met // BLOCK_SIZE] * BLOCK_SIZE + met % BLOCK_SIZE, products[met]
+        runs, maxima = ranges(self._term_offsets[terms], n_runs), np.zeros((len(terms), self._n_blocks))
+        maxima[np.repeat(np.arange(len(terms)), n_runs), self._run_blocks[runs]] = self._run_maxima[runs]
+        return queries[:, terms] @ maxima
+
+    def _block(self, block: int, is_asked: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """A block's vectors, its terms that are asked for, and their weights as terms by vectors.
+
+        A vector with ``k`` earlier copies loses every tie to them, and is left out.
+        """
+        first = block * BLOCK_SIZE
+        vectors = first + np.flatnonzero(self._earlier_copies[first : first + BLOCK_SIZE] < k)
+        owners, postings = self._postings(vectors)
+        held, is_shared = self._terms[postings], np.zeros(self._n_terms, bool)
+        is_shared[held] = wanted = is_asked[held]
+        terms = np.flatnonzero(is_shared)
+        matrix = np.zeros((len(terms), len(vectors)))
+        matrix[np.cumsum(is_shared)[held[wanted]] - 1, owners[wanted]] = self._weights[postings[wanted]]
+        return vectors, terms, matrix
+
+    def _products(self, queries: np.ndarray, askers: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+        """Each pair's product, summed term by term, so that it does not depend on which queries came along."""
+        products, pairs = np.zeros(len(vectors)), np.arange(len(vectors))
+        postings, ends = self._offsets[vectors], self._offsets[vectors + 1]
+        while len(pairs):
+            products[pairs] += self._weights[postings] * queries[askers[pairs], self._terms[postings]]
+            goes_on = postings + 1 < ends[pairs]
+            pairs, postings = pairs[goes_on], postings[goes_on] + 1
+        return products
+
+    def _postings(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For all postings of ``vectors``: the position of their vector among those, and their own number."""
+        sizes = self._offsets[vectors + 1] - self._offsets[vectors]
+        return np.repeat(np.arange(len(vectors)), sizes), ranges(self._offsets[vectors], sizes)
+
+
+def places_in_runs(ascending: np.ndarray) -> np.ndarray:
+    """For each value, how many equal ones stand before it."""
+    return np.arange(len(ascending)) - np.searchsorted(ascending, ascending)
+
+
+def _earlier_copies(terms: np.ndarray, weights: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    seen, counts = Counter(), np.zeros(len(offsets) - 1, np.int32)
+    for number, own in enumerate(map(slice, offsets, offsets[1:])):
+        vector = terms[own].tobytes(), weights[own].tobytes()
+        counts[number] = seen[vector]
+        seen[vector] += 1
+    return counts

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickgrove.llm.batches import SortedKeys, lists_of, offsets_of, per_text, ranges, run_sums, struct_of, text_slices
-from clickgrove.llm.block_max import BlockMaxIndex
+from clickgrove.llm.block_max import BlockMaxIndex, places_in_runs
 from clickgrove.llm.expressions import or_empty
 from clickgrove.llm.rows import bounded_sample, settle, with_fields
 from clickgrove.llm.words import Words, bare_words, gram_sets, mix
@@ -26,6 +26,7 @@ from clickgrove.llm.words import Words, bare_words, gram_sets, mix
 STEM_BYTES = (4, 5, 6, 7, 8)
 
 _SKETCH_SIZE = 8
+_SLOT_BITS = 17
 _MIN_ODDS_RATIO = 5.0
 # A term explains the label of the examples that hold it if this share of them is toxic.
 _DECISIVE_SHARE = 0.9
@@ -61,13 +62,15 @@ class TermSpace:
 
     def __init__(self, terms: np.ndarray, idf: np.ndarray):
         self._terms, self.idf = SortedKeys(terms), np.append(idf, 1.0)
+        self._is_taken = np.zeros(2**_SLOT_BITS, bool)
+        self._is_taken[_slots(terms)] = True
 
     def vectors(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The term numbers and weights of one text after another, and how many each text has."""
         words = bare_words(texts)
-        text_numbers, hashes = _terms(words)
-        found, width = self._terms.find(hashes), len(self.idf)
-        cells, counts = np.unique(text_numbers[found >= 0] * width + found[found >= 0], return_counts=True)
+        text_numbers, found = map(np.concatenate, zip(*self._occurrences(words)))
+        width = len(self.idf)
+        cells, counts = np.unique(text_numbers * width + found, return_counts=True)
         matched = np.unique(cells // width)
         any_word = matched * width + len(self._terms)
         places = np.searchsorted(cells, any_word)
@@ -76,6 +79,13 @@ class TermSpace:
         norms = np.sqrt(np.bincount(text_numbers, weights**2))
         return terms, weights / norms[text_numbers], np.bincount(text_numbers, minlength=len(texts))
 
+    def _occurrences(self, words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The text and term numbers of the terms among the words and stems. Most others fall into a free slot."""
+        for word_numbers, hashes in _forms(words):
+            likely = np.flatnonzero(self._is_taken.take(_slots(hashes)))
+            found = self._terms.find(hashes[likely])
+            yield np.searchsorted(words.offsets, word_numbers[likely[found >= 0]], "right") - 1, found[found >= 0]
+
 
 class NeighbourClassifier:
     """The indexed examples. A neighbour's vote weighs the square of its cosine.
@@ -102,16 +112,10 @@ class NeighbourClassifier:
         return struct_of(score=scores, evidence=lists_of(evidence, counts))
 
     def _neighbours(self, terms: np.ndarray, weights: np.ndarray, sizes: np.ndarray, leave_out_own: bool = False):
-        offsets, counts = offsets_of(sizes), np.zeros(len(sizes), np.int64)
-        neighbours, cosines = [np.zeros(0, np.int64)], [np.zeros(0)]
-        for number in np.flatnonzero(sizes):
-            own = slice(offsets[number], offsets[number + 1])
-            found, products = self._index.nearest(terms[own], weights[own], self._k + leave_out_own)
-            voting = np.flatnonzero(found != (number if leave_out_own else -1))[: self._k]
-            neighbours.append(found[voting])
-            cosines.append(products[voting])
-            counts[number] = len(voting)
-        return np.concatenate(neighbours), np.concatenate(cosines), counts
+        askers, neighbours, cosines = self._index.nearest_to_each(terms, weights, sizes, self._k + leave_out_own)
+        others = np.flatnonzero(neighbours != (askers if leave_out_own else -1))
+        voting = others[places_in_runs(askers[others]) < self._k]
+        return neighbours[voting], cosines[voting], np.bincount(askers[voting], minlength=len(sizes))
 
     def _vote_logits(self, neighbours: np.ndarray, cosines: np.ndarray, counts: np.ndarray) -> np.ndarray:
         offsets, toxic = offsets_of(counts), self._toxic[neighbours]
@@ -157,12 +161,21 @@ def _verdict(docs: DataFrame, classifier: NeighbourClassifier) -> Column:
 
 def _terms(words: Words) -> tuple[np.ndarray, np.ndarray]:
     """The text number and the hash of every occurrence of a word or a stem."""
-    text_numbers, hashes, lengths = [words.text_numbers], [words.hashes], words.ends - words.starts
+    word_numbers, hashes = map(np.concatenate, zip(*_forms(words)))
+    return words.text_numbers[word_numbers], hashes
+
+
+def _forms(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The numbers and hashes of the whole words, and then of those that have a stem of each length."""
+    lengths, heads = words.ends - words.starts, words.read(words.starts, max(STEM_BYTES))
+    yield np.arange(len(lengths)), words.hashes
     for n_bytes in STEM_BYTES:
         longer = np.flatnonzero(lengths > n_bytes)
-        text_numbers.append(text_numbers[0][longer])
-        hashes.append(mix(words.read(words.starts[longer], n_bytes)))
-    return np.concatenate(text_numbers), np.concatenate(hashes)
+        yield longer, mix(heads.take(longer) & np.uint64(256**n_bytes - 1))
+
+
+def _slots(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> np.uint64(64 - _SLOT_BITS)).view(np.int64)
 
 
 def _sampled_examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
