@@ -72,7 +72,9 @@ def biopsy_adaptive_search(
     """Tune a forest over trials that earlier results steer, rank them, and save the best with their reports."""
     workspace, split = Workspace(spark, work_dir), _stratified(spark, data_dir)
     experiment = Experiment(_trainer(split), split.test, RunLog(workspace))
-    trials = experiment.adaptive_search("biopsy_search", SEARCH_SPACE, n_trials, SEED, n_reported=n_kept)
+    trials = experiment.adaptive_search(
+        "biopsy_search", SEARCH_SPACE, n_trials, SEED, n_reported=n_kept, n_models=n_kept
+    )
     standings = ranked(trials)
     _save_models(workspace, "biopsy_search", standings[:n_kept])
     rows = []

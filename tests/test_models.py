@@ -149,6 +149,13 @@ class TestTuning:
             settings = ForestSettings(**{name: int(value) for name, value in run.parameters.items()})
             assert experiment().run("again", settings).metrics == run.metrics
 
+    def test_a_search_can_free_all_models_but_the_best(self, examples, workspace):
+        trainer = ForestTrainer(examples.where("key < 1200"), ["key"], FEATURES, "target", seed=1)
+        experiment = tuning.Experiment(trainer, examples.where("key >= 1200"), RunLog(workspace))
+        space = {"n_estimators": range(2, 5), "max_depth": range(2, 5)}
+        trials = experiment.adaptive_search("search", space, n_trials=3, seed=1, trials_at_once=2, n_models=1)
+        assert [trial.model is None for trial in tuning.ranked(trials)] == [False, True, True]
+
     def test_ties_go_to_the_earlier_trial_and_an_undefined_auc_comes_last(self):
         trials = [tuning.Trial(name, SMALL, None, {"roc_auc": auc}) for name, auc in zip("abcd", [None, 0.0, 0.9, 0.9])]
         assert [trial.name for trial in tuning.ranked(trials)] == ["c", "d", "b", "a"]
