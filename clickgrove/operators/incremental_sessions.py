@@ -13,6 +13,7 @@ from clickgrove.operators import sessions
 from clickgrove.operators.clicks import TEXT_COLUMNS, clean_clicks
 from clickgrove.operators.joins import MAX_BROADCAST_BYTES
 from clickgrove.operators.sessions import DEFAULT_RULE, SESSION_KEY, SessionRule
+from clickgrove.sources.files import SharedPath
 from clickgrove.sources.keyed_table import KeyedTable
 from clickgrove.sources.scratch import materialize
 from clickgrove.sources.tables import typed
@@ -69,9 +70,13 @@ class IncrementalSessions:
     def _add_to_archive(self, export_no: int, raw_clicks: DataFrame) -> Version:
         """Store an export's clicks in one folder per day, and note which days those are."""
         clicks = clean_clicks(raw_clicks).select(*TEXT_COLUMNS, "click_ts", period_no("click_ts", DAY).alias("day"))
-        by_day = materialize(clicks.hint("rebalance", "day"))
-        note = {"export_no": export_no, "days": sorted(by_day.agg(F.collect_set("day")).first()[0])}
-        return self._archive.add(by_day.write.partitionBy("day").parquet, note)
+        note = {"export_no": export_no}
+
+        def write(uri: str) -> None:
+            clicks.hint("rebalance", "day").write.partitionBy("day").parquet(uri)
+            note["days"] = sorted(int(name.removeprefix("day=")) for name in SharedPath(self._spark, uri).names("day="))
+
+        return self._archive.add(write, note)
 
     def _clicks(self, exports: list[Version], days: Container[int] | None = None) -> DataFrame:
         folders = [
@@ -85,7 +90,9 @@ class IncrementalSessions:
     def _update(self, exports: list[Version]) -> None:
         """Bring the table from all but the last of ``exports`` to all of them."""
         new_clicks = self._clicks(exports[-1:])
-        spans = materialize(self._affected_spans(sessions.click_spans(new_clicks, self._rule)))
+        # The lookup's range, its profiles and the numbering would each reduce the clicks to spans anew.
+        new_spans = materialize(sessions.click_spans(new_clicks, self._rule))
+        spans = materialize(self._affected_spans(new_spans))
         touched = sessions.merge_spans(spans.where("is_touched"))
         clicks = self._with_old_clicks(new_clicks, exports[:-1], spans.where("is_touched AND stored_idx IS NOT NULL"))
         changed = (
@@ -105,9 +112,11 @@ class IncrementalSessions:
         """
         cells = sessions.cells_until_playback(reopened, self._rule)
         last_needed = F.coalesce("first_playback_ts", "last_click")
-        days = reopened.select(F.explode(F.sequence(period_no("first_click", DAY), period_no(last_needed, DAY))))
-        both = cells.select("cell").unionByName(days.toDF("day"), allowMissingColumns=True)
-        n_cells, touched_days = both.agg(F.count("cell"), F.collect_set("day")).first()
+        days = F.sequence(period_no("first_click", DAY), period_no(last_needed, DAY))
+        # A session's first cell brings all of its days, so one pass gives both.
+        is_first = F.col("cell") == self._rule.cell("first_click")
+        both = cells.select(F.posexplode_outer(F.when(is_first, days)).alias("day_no", "day")).fillna(0, ["day_no"])
+        n_cells, touched_days = both.agg(F.count_if(F.col("day_no") == 0), F.collect_set("day")).first()
         if not n_cells:
             return new_clicks
         old_clicks = self._clicks(exports, set(touched_days))

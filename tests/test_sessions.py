@@ -1,6 +1,7 @@
 """Session boundaries, leakage-free features and their incremental upkeep."""
 
 import logging
+import re
 from pathlib import Path
 
 import pytest
@@ -13,9 +14,10 @@ from clickgrove.operators.sessions import SessionRule
 from clickgrove.plans import clickstream, clickstream_sql
 from clickgrove.sources.click_csv import HEADERS
 from clickgrove.sources.keyed_table import KeyedTable
+from clickgrove.sources.scratch import materialize
 from clickgrove.sources.small import from_rows
 from clickgrove.sources.tables import SCHEMAS, read_table
-from tests.support import assert_matches_sql, assert_same_rows, run_sql, tuples
+from tests.support import assert_matches_sql, assert_same_rows, physical_plan, run_sql, tuples
 
 
 def raw_clicks(spark, *clicks):
@@ -151,6 +153,28 @@ class TestIncrementalSessions:
         assert days_read == {"day=20089", "day=20090"}
         assert_same_rows(tuples(table.read()), tuples(clickstream.features_of(old.union(late))))
 
+    def test_clicks_are_reduced_to_spans_once_and_never_checkpointed(self, spark, workspace, monkeypatch):
+        def noting_the_plan(rows):
+            assert "click_ts" not in rows.columns
+            plans.append(physical_plan(rows))
+            return materialize(rows)
+
+        plans, table = [], IncrementalSessions(workspace, "features")
+        table.apply(1, raw_clicks(spark, *self.EXPORTS["three sessions"]))
+        monkeypatch.setattr(incremental_sessions, "materialize", noting_the_plan)
+        table.apply(2, raw_clicks(spark, *self.EXPORTS["a bridge joins two"]))
+        assert len(re.findall(r"FileScan parquet \[[^]]*click_ts", "".join(plans))) == 1
+
+    def test_empty_exports_copies_nulls_and_days_before_1970_are_taken_in(self, spark, workspace):
+        times = ["1969-12-31 23:50:00", "1969-12-31 23:50:00", "1970-01-01 00:10:00", None, "1970-01-01 00:20:00"]
+        rows = [{"source": "", "click_utc_ts": time} for time in times]
+        table = IncrementalSessions(workspace, "features")
+        for export_no, export in enumerate([[], rows[:3], rows[3:4], rows[4:]]):
+            table.apply(export_no, from_rows(spark, export, SCHEMAS["clickstream"]))
+        features = table.read().select("session_id", "source", "n_clicks", "n_distinct_urls", "session_duration_sec")
+        assert tuples(features) == [("1", None, 4, 0, 1800)]
+        assert table.applied_exports() == [0, 1, 2, 3]
+
     def test_training_and_scoring_read_the_incremental_table(self, spark, workspace, tmp_path):
         export = raw_clicks(spark, *self.EXPORTS["three sessions"]).withColumn("export_no", F.lit(1))
         export.write.parquet(str(tmp_path / "clickstream.parquet"))

@@ -205,6 +205,20 @@ class TestKeyedTable:
         assert "LessThanOrEqual(item,c)" in physical_plan(found)
         assert_same_rows(tuples(found), [("a", 6), (None, 5)])
 
+    def test_a_lookup_scans_each_batch_once_and_joins_them_together(self, spark, workspace):
+        schema = f"shelf string, {STOCK}"
+        table = KeyedTable(workspace, "shelves", schema, ["item"])
+        wanted = from_rows(spark, [("top",), ("top",), (None,), (None,)], "shelf string")
+        assert tuples(table.lookup(wanted)) == []
+        table.upsert(from_rows(spark, [("top", "a", 1), (None, "b", 2), ("low", "c", 3)], schema), 0)
+        assert_same_rows(tuples(table.lookup(wanted)), [("top", "a", 1), (None, "b", 2)])
+        gone = from_rows(spark, [("top", "a"), (None, "b")], "shelf string, item string")
+        table.upsert(from_rows(spark, [("top", None, 4)], schema), 1, gone)
+        table.upsert(from_rows(spark, [(None, "b", 5), ("top", None, None)], schema), 2)
+        found = table.lookup(wanted)
+        assert (physical_plan(found).count("FileScan"), physical_plan(found).count("Join")) == (3, 1)
+        assert_same_rows(tuples(found), [(None, "b", 5), ("top", None, None)])
+
     def test_few_scattered_keys_reach_the_scan_singly_and_many_as_a_range(self, spark, workspace):
         table = KeyedTable(workspace, "numbered", "id bigint", ["id"])
         table.upsert(spark.range(1000), 0)
