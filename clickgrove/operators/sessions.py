Shuffle short sessions once in in_session_playback_scores

Symptom: in_session_playback_scores wrote 719 MB of shuffle for 37 MB of input.
Evidence: 573 MB of that came after the clicks had found their sessions. Every session, however short, took the shuffles that spread a huge one over tasks.
Fix: A session of up to 250 clicks gets its running counts from one window. Longer sessions are still summed in ranges, and nothing new is broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 981 -> 584 s, shuffle 7.53 -> 2.13 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 0.68 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 403 -> 344 MB; at 6 GB of input CPU 4172 -> 2527 s, shuffle 45.23 -> 12.76 GB, spill 0.00 -> 0.00 GB, read 4.04 -> 4.10 GB, longest task 14 -> 19 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 883 -> 621 s, shuffle 6.66 -> 2.03 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.62 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 436 -> 344 MB.

@@ -1,6 +1,6 @@
 """Sessions and their leakage-free features, from cleaned clicks.
 
-One profile, or one session, may hold a large share of all clicks, so neither is ever sorted in a single task.
+One profile, or one session, may hold a large share of all clicks, and is then never sorted in a single task.
 Time is cut into *cells* no longer than the inactivity gap: a profile's clicks in one cell always share a
 session. Clicks are first reduced to *spans*, one per profile, cell and source. A profile's spans are bounded by
 the calendar however often it clicks, and only they pass through the window that numbers sessions. Clicks then
@@ -35,6 +35,14 @@ SESSION_KEY = ("profile_name", "session_idx")
 # A session gets one slice per so many clicks, which bounds the sets of distinct pages and actions in a slice.
 CLICKS_PER_SLICE = 10_000
 
+# Running counts of a session of up to so many clicks come from one window. That copies the pages seen so far at
+# every click, so its cost grows with the square of a session's length.
+CLICKS_PER_WINDOW = 250
+
+_SESSION_FACTS = (*SESSION_KEY, "source", "first_click", "first_playback_ts")
+_INSTANT = (*_SESSION_FACTS, "click_ts")
+_DISTINCT_COUNTS = {"n_distinct_actions": "navigation_level", "n_distinct_urls": "webpage_url"}
+
 
 @dataclass(frozen=True)
 class SessionRule:
@@ -80,21 +88,16 @@ def session_features(clicks: DataFrame, rule: SessionRule = DEFAULT_RULE) -> Dat
 def running_features(clicks: DataFrame, rule: SessionRule = DEFAULT_RULE) -> DataFrame:
     """``session_features`` as they stood at each distinct instant of a session, which is the row's ``session_end``.
 
-    A page or an action counts at the instant of its first click, so distinct counts are running sums like all
-    others, and a long session is summed in ranges. ``clicks`` is read twice.
+    A short session is counted in one window, which takes a single shuffle. A long one is summed in ranges, which
+    takes several but never gathers it in one task. ``clicks`` is read twice.
     """
     sessions = find_sessions(clicks, rule).where(precedes_playback("first_click"))
-    members = materialize(_clicks_of(clicks, sessions, rule).where(precedes_playback("click_ts")))
-    action, instant = F.col("navigation_level"), [*sessions.columns, "click_ts"]
-    counted = (action.eqNullSafe(value).cast("int").alias(name) for name, value in rule.counted_actions.items())
-    gains = members.select(*instant, F.lit(1).alias("n_clicks"), *counted)
-    for name, column in {"n_distinct_actions": "navigation_level", "n_distinct_urls": "webpage_url"}.items():
-        alike = members.dropna(subset=column).groupBy(*sessions.columns, column)
-        firsts = alike.agg(F.min("click_ts").alias("click_ts"))
-        gains = gains.unionByName(firsts.select(*instant, F.lit(1).alias(name)), allowMissingColumns=True)
-    steps = gains.groupBy(*instant).agg(*(F.count_if(F.col(name) == 1).alias(name) for name in rule.count_columns))
-    summed = accumulate(steps, SESSION_KEY, ["click_ts"], sums=rule.count_columns)
-    so_far = summed.withColumns({name: F.col(name) + F.col(f"{name}_before") for name in rule.count_columns})
+    joined = _clicks_of(clicks, sessions, rule).where(precedes_playback("click_ts"))
+    is_long = (F.col("n_clicks_total") > CLICKS_PER_WINDOW).alias("is_long")
+    members = materialize(joined.select(*_INSTANT, *_DISTINCT_COUNTS.values(), is_long))
+    in_short = _counts_in_a_window(members.where("NOT is_long"), rule)
+    in_long = _counts_in_ranges(materialize(members.where("is_long")), rule)
+    so_far = in_short.unionByName(in_long)
     return _with_timing(so_far.withColumnRenamed("click_ts", "session_end")).select(*rule.feature_columns)
 
 
@@ -299,6 +302,36 @@ def _count_clicks(members: DataFrame, session_columns: Sequence[str], rule: Sess
     )
 
 
+def _counts_in_a_window(members: DataFrame, rule: SessionRule) -> DataFrame:
+    """The rule's counts up to each instant of a session. Clicks at one instant enter together; the last is kept."""
+    so_far, action = Window.partitionBy(*SESSION_KEY).orderBy("click_ts"), F.col("navigation_level")
+    counts = {
+        "n_clicks": F.count("*").over(so_far),
+        **{name: F.size(F.collect_set(text).over(so_far)).cast("bigint") for name, text in _DISTINCT_COUNTS.items()},
+        **{name: F.count_if(action.eqNullSafe(value)).over(so_far) for name, value in rule.counted_actions.items()},
+    }
+    counted = members.withColumns({**counts, "click_no": F.row_number().over(so_far)})
+    return counted.where("click_no = n_clicks").select(*_INSTANT, *counts)
+
+
+def _counts_in_ranges(members: DataFrame, rule: SessionRule) -> DataFrame:
+    """The rule's counts up to each instant of a session of any length.
+
+    A page or an action counts at the instant of its first click, so distinct counts are running sums like all others.
+    """
+    action = F.col("navigation_level")
+    counted = (action.eqNullSafe(value).cast("int").alias(name) for name, value in rule.counted_actions.items())
+    gains = members.select(*_INSTANT, F.lit(1).alias("n_clicks"), *counted)
+    for name, column in _DISTINCT_COUNTS.items():
+        alike = members.dropna(subset=column).groupBy(*_SESSION_FACTS, column)
+        firsts = alike.agg(F.min("click_ts").alias("click_ts"))
+        gains = gains.unionByName(firsts.select(*_INSTANT, F.lit(1).alias(name)), allowMissingColumns=True)
+    steps = gains.groupBy(*_INSTANT).agg(*(F.count_if(F.col(name) == 1).alias(name) for name in rule.count_columns))
+    summed = accumulate(steps, SESSION_KEY, ["click_ts"], sums=rule.count_columns)
+    so_far = ((F.col(name) + F.col(f"{name}_before")).alias(name) for name in rule.count_columns)
+    return summed.select(*_INSTANT, *so_far)
+
+
 def _continued_profiles(ranged: DataFrame, rule: SessionRule) -> DataFrame:
     """Where each profile that began in an earlier range stood at its end: at most one row per range."""
     pieces = (
